@@ -67,6 +67,12 @@ def custom_classifier(fn: Callable[[str | None], str | None]) -> Callable[[Colum
         return pd.Series([fn(None if t is None or t is pd.NA else t) for t in texts], dtype=object)
 
     def column(c: Column | str) -> Column:
+        from murmur.session import ship_package
+        from pyspark.sql import SparkSession
+
+        active = SparkSession.getActiveSession()
+        if active is not None:
+            ship_package(active)
         return apply(F.col(c) if isinstance(c, str) else c)
 
     return column
