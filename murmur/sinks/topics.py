@@ -97,7 +97,7 @@ def publish_by_key(messages: DataFrame, key: str, connector: TopicConnector, top
     return topic
 
 
-def post_message(posts: DataFrame) -> Column:
+def post_message() -> Column:
     """A fetched post as a post message: nulls kept, time as microsecond ISO-8601 UTC text."""
     return encode_json(
         F.col("post_id").alias("id"),
