@@ -303,3 +303,36 @@ def refresh_rounds(feed: DataFrame, round_size: int = 500) -> DataFrame:
         F.col("timestamp").alias("time"),
         "sentiment",
     )
+
+
+# Reference SQL (DuckDB) for the record-level reports that need no JSON decoding.
+
+PARTITION_OFFSETS_SQL = """
+SELECT kafka_partition, CAST(count(DISTINCT kafka_offset) AS BIGINT) AS records,
+       min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset,
+       CAST(max(kafka_offset) - min(kafka_offset) + 1 - count(DISTINCT kafka_offset) AS BIGINT) AS missing,
+       min(kafka_ts) AT TIME ZONE 'UTC' AS first_ts, max(kafka_ts) AT TIME ZONE 'UTC' AS last_ts
+FROM feed_messages GROUP BY kafka_partition
+"""
+
+RESENT_MESSAGES_SQL = """
+WITH r AS (SELECT DISTINCT record_id, value, kafka_ts FROM feed_messages
+           WHERE value IS NOT NULL AND octet_length(value) > 0)
+SELECT min(record_id) AS first_record_id, CAST(count(DISTINCT record_id) AS BIGINT) AS copies,
+       (epoch_us(max(kafka_ts)) - epoch_us(min(kafka_ts))) / 1000000.0 AS span_seconds
+FROM r GROUP BY value HAVING count(DISTINCT record_id) >= 2
+"""
+
+BATCH_COUNTS_SQL = """
+WITH b AS (SELECT batch_id, count(*) AS rows FROM feed_messages GROUP BY batch_id)
+SELECT batch_id, CAST(rows AS BIGINT) AS rows,
+       CAST(sum(rows) OVER (ORDER BY batch_id) AS BIGINT) AS running_total
+FROM b
+"""
+
+WRITE_BUDGET_SQL = """
+WITH b AS (SELECT batch_id, count(*) AS rows FROM feed_messages GROUP BY batch_id),
+t AS (SELECT batch_id, rows, sum(rows) OVER (ORDER BY batch_id) AS total_after FROM b)
+SELECT batch_id, CAST(rows AS BIGINT) AS rows, CAST(total_after AS BIGINT) AS total_after
+FROM t WHERE total_after < 100
+"""

@@ -170,3 +170,70 @@ def processed_per_minute(ops: DataFrame) -> DataFrame:
     return d.groupBy(F.date_trunc("minute", "ts").alias("minute_start")).agg(
         F.count(F.lit(1)).alias("processed")
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the metrics above.
+
+OPS_COUNTERS_SQL = """
+WITH ops AS (SELECT DISTINCT op_id, stage, ok FROM service_ops)
+SELECT CAST(count(*) FILTER (WHERE stage = 'message' AND ok) AS BIGINT) AS messages_processed,
+       CAST(count(*) FILTER (WHERE stage = 'api') AS BIGINT) AS api_calls,
+       CAST(count(*) FILTER (WHERE stage = 'api' AND NOT ok) AS BIGINT) AS api_errors
+FROM ops
+"""
+
+LATENCY_HISTOGRAM_SQL = """
+WITH obs AS (SELECT DISTINCT op_id, stage, seconds FROM service_ops
+             WHERE stage IN ('message', 'write') AND seconds IS NOT NULL),
+stages AS (SELECT * FROM (VALUES ('message'), ('write')) s(stage)),
+bounds AS (SELECT * FROM (VALUES (0.005), (0.01), (0.025), (0.05), (0.075), (0.1), (0.25), (0.5),
+                                 (0.75), (1.0), (2.5), (5.0), (7.5), (10.0), ('Infinity'::DOUBLE)) b(le)),
+totals AS (SELECT stage, sum(seconds) AS s, count(*) AS n FROM obs GROUP BY stage)
+SELECT st.stage, CAST(b.le AS DOUBLE) AS le,
+       CAST((SELECT count(*) FROM obs o WHERE o.stage = st.stage AND o.seconds <= b.le) AS BIGINT) AS cumulative,
+       CAST(coalesce(t.s, 0) AS DOUBLE) AS sum_seconds, CAST(coalesce(t.n, 0) AS BIGINT) AS observations
+FROM stages st CROSS JOIN bounds b LEFT JOIN totals t ON t.stage = st.stage
+"""
+
+ACTIVE_CONNECTIONS_SQL = """
+WITH ops AS (SELECT DISTINCT op_id, stage, resource, delta FROM service_ops)
+SELECT resource, CAST(sum(delta) AS BIGINT) AS open_connections
+FROM ops GROUP BY resource HAVING count(*) FILTER (WHERE stage = 'connect') > 0
+"""
+
+ACTIVE_CONNECTIONS_HOURLY_SQL = """
+WITH ops AS (SELECT DISTINCT op_id, resource, delta, ts FROM service_ops WHERE stage = 'connect'),
+hourly AS (SELECT resource, date_trunc('hour', ts AT TIME ZONE 'UTC') AS hour_start,
+                  count(*) FILTER (WHERE delta = 1) AS opened, count(*) FILTER (WHERE delta = -1) AS closed,
+                  sum(delta) AS net
+           FROM ops GROUP BY 1, 2)
+SELECT resource, hour_start, CAST(opened AS BIGINT) AS opened, CAST(closed AS BIGINT) AS closed,
+       CAST(sum(net) OVER (PARTITION BY resource ORDER BY hour_start) AS BIGINT) AS gauge_after
+FROM hourly
+"""
+
+OPS_ERROR_RATE_HOURLY_SQL = """
+WITH ops AS (SELECT DISTINCT op_id, stage, ok, ts FROM service_ops),
+g AS (SELECT stage, date_trunc('hour', ts AT TIME ZONE 'UTC') AS hour_start, count(*) AS ops,
+             count(*) FILTER (WHERE ok = false) AS failures, count(*) FILTER (WHERE ok IS NULL) AS unknown
+      FROM ops GROUP BY 1, 2)
+SELECT stage, hour_start, CAST(ops AS BIGINT) AS ops, CAST(failures AS BIGINT) AS failures,
+       CAST(unknown AS BIGINT) AS unknown,
+       CASE WHEN ops - unknown > 0 THEN failures / (ops - unknown) END AS failure_rate
+FROM g
+"""
+
+SLOW_OPERATIONS_TOP_SQL = """
+WITH ops AS (SELECT DISTINCT op_id, stage, resource, ts, ok, seconds FROM service_ops WHERE seconds IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY stage ORDER BY seconds DESC, op_id ASC) AS rank FROM ops)
+SELECT stage, CAST(rank AS INTEGER) AS rank, op_id, resource, ts AT TIME ZONE 'UTC' AS ts, ok, seconds
+FROM r WHERE rank <= 10
+"""
+
+RESOURCE_HEALTH_DAILY_SQL = """
+WITH ops AS (SELECT DISTINCT op_id, resource, ok, seconds, ts FROM service_ops)
+SELECT resource, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, CAST(count(*) AS BIGINT) AS ops,
+       CAST(count(*) FILTER (WHERE ok = false) AS BIGINT) AS failures,
+       avg(seconds) AS mean_seconds, max(seconds) AS max_seconds
+FROM ops GROUP BY 1, 2
+"""

@@ -133,3 +133,50 @@ def sentiment_trend(points: DataFrame) -> DataFrame:
         p, [F.col("time").asc_nulls_last()], F.col("time"), key_kind="timestamp", out="point"
     )
     return numbered.select("point", "time", "sentiment")
+
+
+# Reference SQL (DuckDB) for the per-post queries.
+
+_LABEL_SQL = """CASE WHEN contains(lower(body), 'good') THEN 'positive'
+            WHEN contains(lower(body), 'bad') THEN 'negative' ELSE 'neutral' END"""
+
+LABEL_FETCHED_POSTS_SQL = f"""
+SELECT post_id, any_value({_LABEL_SQL}) AS sentiment FROM fetched_posts GROUP BY post_id
+"""
+
+POST_CREATED_AT_SQL = """
+SELECT post_id, any_value(created_utc) AS created_utc,
+       make_timestamp(CAST(round(any_value(created_utc) * 1000000) AS BIGINT)) AS created_at
+FROM fetched_posts GROUP BY post_id
+"""
+
+SENTIMENT_BY_COMMUNITY_SQL = f"""
+WITH p AS (SELECT post_id, any_value(subreddit) AS subreddit, any_value({_LABEL_SQL}) AS s
+           FROM fetched_posts GROUP BY post_id)
+SELECT subreddit, CAST(count(*) AS BIGINT) AS posts,
+       CAST(count(*) FILTER (WHERE s = 'positive') AS BIGINT) AS positive,
+       CAST(count(*) FILTER (WHERE s = 'negative') AS BIGINT) AS negative,
+       CAST(count(*) FILTER (WHERE s = 'neutral') AS BIGINT) AS neutral,
+       count(*) FILTER (WHERE s = 'positive') / count(*) AS positive_share
+FROM p GROUP BY subreddit
+"""
+
+NEWEST_POSTS_PER_COMMUNITY_SQL = """
+WITH p AS (SELECT DISTINCT post_id, subreddit, title, created_utc FROM fetched_posts),
+r AS (SELECT *, row_number() OVER (PARTITION BY subreddit
+                                   ORDER BY created_utc DESC NULLS LAST, post_id ASC) AS rank FROM p)
+SELECT subreddit, CAST(rank AS INTEGER) AS rank, post_id, title, created_utc FROM r WHERE rank <= 100
+"""
+
+NEWEST_POSTS_SQL = """
+WITH p AS (SELECT DISTINCT post_id, title, created_utc FROM fetched_posts WHERE subreddit = 'coinharbor_talk'),
+r AS (SELECT *, row_number() OVER (ORDER BY created_utc DESC NULLS LAST, post_id ASC) AS rank FROM p)
+SELECT CAST(rank AS INTEGER) AS rank, post_id, title, created_utc FROM r WHERE rank <= 100
+"""
+
+FETCHED_POSTS_UPSERT_SQL = """
+SELECT post_id, subreddit, title, body, author, created_utc, score, num_comments, url,
+       fetched_at AT TIME ZONE 'UTC' AS fetched_at
+FROM fetched_posts
+QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY fetched_at DESC) = 1
+"""

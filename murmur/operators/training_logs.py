@@ -104,3 +104,19 @@ def read_training_logs(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV logs written by :func:`write_training_logs` (``nan`` as NaN, empty as null)."""
     df = spark.read.schema(LOG_SCHEMA + ", run_id BIGINT").options(**CSV_OPTIONS).csv(path)
     return df.select("run_id", *LOG_HEADER)
+
+
+# Reference SQL (DuckDB) for the keep-best checkpoint and the exported logs.
+
+BEST_CHECKPOINT_SQL = """
+WITH latest AS (SELECT * FROM training_history
+                QUALIFY row_number() OVER (PARTITION BY run_id, epoch ORDER BY logged_at DESC) = 1),
+numeric AS (SELECT * FROM latest WHERE val_loss IS NOT NULL AND NOT isnan(val_loss))
+SELECT run_id, CAST(epoch AS INTEGER) AS epoch, val_loss, loss FROM numeric
+QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY val_loss ASC, epoch ASC) = 1
+"""
+
+TRAINING_LOG_EXPORT_SQL = """
+SELECT run_id, CAST(epoch AS INTEGER) AS epoch, loss, mae, val_loss, val_mae FROM training_history
+QUALIFY row_number() OVER (PARTITION BY run_id, epoch ORDER BY logged_at DESC) = 1
+"""

@@ -2,9 +2,33 @@
 
 Each statement lives beside its query's code, named for what it computes; this
 module only maps query names to them. The tables are DuckDB views under their
-own names.
+own names; timestamps are returned as UTC wall-clock values.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from murmur.operators import feed, ops_metrics, posts, prices, training_logs
+
+ORACLE_SQL: dict[str, str] = {
+    "ops_counters": ops_metrics.OPS_COUNTERS_SQL,
+    "latency_histogram": ops_metrics.LATENCY_HISTOGRAM_SQL,
+    "active_connections": ops_metrics.ACTIVE_CONNECTIONS_SQL,
+    "active_connections_hourly": ops_metrics.ACTIVE_CONNECTIONS_HOURLY_SQL,
+    "ops_error_rate_hourly": ops_metrics.OPS_ERROR_RATE_HOURLY_SQL,
+    "slow_operations_top": ops_metrics.SLOW_OPERATIONS_TOP_SQL,
+    "resource_health_daily": ops_metrics.RESOURCE_HEALTH_DAILY_SQL,
+    "best_checkpoint": training_logs.BEST_CHECKPOINT_SQL,
+    "training_log_export": training_logs.TRAINING_LOG_EXPORT_SQL,
+    "price_ticks_clean": prices.PRICE_TICKS_CLEAN_SQL,
+    "latest_price_per_coin": prices.LATEST_PRICE_PER_COIN_SQL,
+    "label_fetched_posts": posts.LABEL_FETCHED_POSTS_SQL,
+    "post_created_at": posts.POST_CREATED_AT_SQL,
+    "sentiment_by_community": posts.SENTIMENT_BY_COMMUNITY_SQL,
+    "newest_posts_per_community": posts.NEWEST_POSTS_PER_COMMUNITY_SQL,
+    "newest_posts": posts.NEWEST_POSTS_SQL,
+    "fetched_posts_upsert": posts.FETCHED_POSTS_UPSERT_SQL,
+    "partition_offsets": feed.PARTITION_OFFSETS_SQL,
+    "resent_messages": feed.RESENT_MESSAGES_SQL,
+    "batch_counts": feed.BATCH_COUNTS_SQL,
+    "write_budget": feed.WRITE_BUDGET_SQL,
+}
