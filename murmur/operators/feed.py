@@ -2,7 +2,8 @@
 
 Each record carries its topic position (``kafka_partition``, ``kafka_offset``),
 broker time ``kafka_ts``, landing ``record_id`` and the message bytes ``value``.
-A record landed twice appears as identical rows with one ``record_id``.
+A record landed twice appears as identical rows with one ``record_id``, so a
+distinct over decoded fields keeps each record once.
 
 Decoding runs map-side first and keeps only the small fields a report needs, so
 deduplication and grouping shuffle those fields, never the message bytes.
@@ -161,7 +162,7 @@ def late_post_report(feed: DataFrame, late_seconds: int = 3600) -> DataFrame:
     d = (
         decoded_feed(feed, "record_id", "kafka_ts")
         .select("record_id", "kafka_ts", "subreddit", "timestamp")
-        .dropDuplicates(["record_id"])
+        .distinct()
         .where(F.col("timestamp").isNotNull())
     )
     delay = (F.unix_micros("kafka_ts") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
@@ -253,7 +254,7 @@ def consumer_outcome(feed: DataFrame) -> DataFrame:
 def dead_letter_summary(feed: DataFrame) -> DataFrame:
     """Dead-lettered records per reason and UTC day of arrival (each record once)."""
     o = consumer_outcome(feed.select("record_id", "kafka_ts", "value")).where(F.col("reason").isNotNull())
-    d = o.select("record_id", "reason", F.to_date("kafka_ts").alias("day")).dropDuplicates(["record_id"])
+    d = o.select("record_id", "reason", F.to_date("kafka_ts").alias("day")).distinct()
     return d.groupBy("reason", "day").agg(F.count(F.lit(1)).alias("dead_letters"))
 
 

@@ -3,7 +3,7 @@
 The log has one row per operation (``op_id``) with its stage, resource, outcome,
 duration and open-connection change; rows sharing an ``op_id`` are identical
 repeats, so every metric first keeps one row per ``op_id``. The deduplication
-shuffles only the columns a metric needs (Catalyst prunes the rest), and every
+shuffles only the columns a metric needs, and every
 grouped metric then aggregates partially before its shuffle, so a hot stage or
 resource does not concentrate rows in one task.
 """
@@ -18,9 +18,14 @@ DEFAULT_LATENCY_BOUNDS = (0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75,
 
 
 def distinct_ops(ops: DataFrame, *cols: str) -> DataFrame:
-    """One row per ``op_id`` with the requested columns."""
+    """One row per ``op_id`` with the requested columns.
+
+    Rows sharing an ``op_id`` are identical copies, so a distinct over the
+    projected columns keeps exactly one per ``op_id``; it runs as a hash
+    aggregate with map-side combining, and only the projected columns shuffle.
+    """
     keep = ["op_id", *[c for c in cols if c != "op_id"]]
-    return ops.select(*keep).dropDuplicates(["op_id"])
+    return ops.select(*keep).distinct()
 
 
 def ops_counters(ops: DataFrame) -> DataFrame:
