@@ -9,9 +9,11 @@ yields a null symbol. Payloads are independent, so all of this is per-row work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from murmur.operators.ordering import global_positions
+
 _ENTRIES = "_entries"
 
 
@@ -78,12 +80,22 @@ def latest_catalog(payloads: DataFrame) -> DataFrame:
 def catalog_changes(payloads: DataFrame) -> DataFrame:
     """Symbols added and removed between consecutive successful payloads.
 
-    Only the ``(payload_id, fetched_at)`` pairs are ordered globally to find each
-    payload's predecessor; the symbol sets are then compared by one join on id.
+    Successful payloads are numbered in ``(fetched_at, payload_id)`` order by the
+    distributed numbering (no single-task sort); each one's predecessor is the
+    payload numbered one lower, found by an equi-join, and the symbol sets are
+    then compared by one join on id.
     """
     s = _successful(payloads)
-    order = Window.orderBy("fetched_at", "payload_id")
-    prev = s.select("payload_id", F.lag("payload_id").over(order).alias("previous_payload_id"))
+    numbered = global_positions(
+        s.select("payload_id", "fetched_at"),
+        [F.col("fetched_at").asc(), F.col("payload_id").asc()],
+        F.col("fetched_at"),
+        key_kind="timestamp",
+    )
+    before_pos = numbered.select(F.col("position").alias("_prev_pos"), F.col("payload_id").alias("previous_payload_id"))
+    prev = numbered.join(before_pos, F.col("_prev_pos") == F.col("position") - 1, "left").select(
+        "payload_id", "previous_payload_id"
+    )
     sets = s.select("payload_id", "symbol_set")
     cur = prev.join(sets, "payload_id")
     before = sets.select(
@@ -103,3 +115,52 @@ def catalog_changes(payloads: DataFrame) -> DataFrame:
         F.lit("removed").alias("change"),
     )
     return added.unionByName(removed)
+
+
+# Reference SQL (DuckDB) for the catalogue queries.
+
+_CATALOG_CTE = """
+WITH ok AS (
+  SELECT payload_id, fetched_at, body FROM exchange_payloads
+  WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.symbols') = 'ARRAY'),
+e AS (
+  SELECT payload_id, fetched_at,
+         CAST(generate_subscripts(json_extract(body, '$.symbols[*]'), 1) AS INTEGER) AS pos,
+         unnest(json_extract(body, '$.symbols[*]')) AS entry
+  FROM ok),
+bad AS (SELECT DISTINCT payload_id FROM e
+        WHERE json_type(entry) <> 'OBJECT' OR NOT list_contains(json_keys(entry), 'symbol')),
+catalog AS (SELECT payload_id, fetched_at, pos, json_extract_string(entry, '$.symbol') AS symbol
+            FROM e WHERE payload_id NOT IN (SELECT payload_id FROM bad)),
+sets AS (SELECT payload_id, any_value(fetched_at) AS fetched_at,
+                list_distinct(list(symbol) FILTER (WHERE symbol IS NOT NULL)) AS s
+         FROM catalog GROUP BY payload_id HAVING count(symbol) > 0)
+"""
+
+SYMBOL_CATALOG_LOAD_SQL = _CATALOG_CTE + "SELECT payload_id, pos, symbol FROM catalog"
+
+SYMBOL_PREVIEW_SQL = _CATALOG_CTE + """
+SELECT p.payload_id, CAST(count(c.pos) AS INTEGER) AS n_symbols,
+       coalesce(list(c.symbol ORDER BY c.pos) FILTER (WHERE c.pos <= 10), []) AS first_ten
+FROM exchange_payloads p LEFT JOIN catalog c ON c.payload_id = p.payload_id
+GROUP BY p.payload_id
+"""
+
+SYMBOL_CATALOG_LATEST_SQL = _CATALOG_CTE + """
+, chosen AS (SELECT payload_id FROM sets ORDER BY fetched_at DESC, payload_id DESC LIMIT 1)
+SELECT symbol, CAST(min(pos) AS INTEGER) AS pos, payload_id FROM catalog
+WHERE payload_id = (SELECT payload_id FROM chosen) AND symbol IS NOT NULL
+GROUP BY symbol, payload_id
+"""
+
+SYMBOL_CATALOG_CHANGES_SQL = _CATALOG_CTE + """
+, o AS (SELECT payload_id, s, lag(payload_id) OVER (ORDER BY fetched_at, payload_id) AS prev FROM sets),
+pairs AS (SELECT o.payload_id, o.prev AS previous_payload_id, o.s, coalesce(q.s, []) AS ps
+          FROM o LEFT JOIN sets q ON q.payload_id = o.prev)
+SELECT payload_id, previous_payload_id, unnest(list_filter(s, lambda x: NOT list_contains(ps, x))) AS symbol,
+       'added' AS change FROM pairs
+UNION ALL
+SELECT payload_id, previous_payload_id, unnest(list_filter(ps, lambda x: NOT list_contains(s, x))) AS symbol,
+       'removed' AS change FROM pairs
+"""

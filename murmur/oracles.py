@@ -7,7 +7,7 @@ own names; timestamps are returned as UTC wall-clock values.
 
 from __future__ import annotations
 
-from murmur.operators import feed, ops_metrics, posts, prices, training_logs
+from murmur.operators import feed, ops_metrics, posts, prices, symbols, training_logs
 
 ORACLE_SQL: dict[str, str] = {
     "ops_counters": ops_metrics.OPS_COUNTERS_SQL,
@@ -31,4 +31,8 @@ ORACLE_SQL: dict[str, str] = {
     "resent_messages": feed.RESENT_MESSAGES_SQL,
     "batch_counts": feed.BATCH_COUNTS_SQL,
     "write_budget": feed.WRITE_BUDGET_SQL,
+    "symbol_catalog_load": symbols.SYMBOL_CATALOG_LOAD_SQL,
+    "symbol_preview": symbols.SYMBOL_PREVIEW_SQL,
+    "symbol_catalog_latest": symbols.SYMBOL_CATALOG_LATEST_SQL,
+    "symbol_catalog_changes": symbols.SYMBOL_CATALOG_CHANGES_SQL,
 }
