@@ -337,3 +337,46 @@ t AS (SELECT batch_id, rows, sum(rows) OVER (ORDER BY batch_id) AS total_after F
 SELECT batch_id, CAST(rows AS BIGINT) AS rows, CAST(total_after AS BIGINT) AS total_after
 FROM t WHERE total_after < 100
 """
+
+_STRICT_JSON_CTE = """
+WITH t AS (SELECT record_id, kafka_ts, value, TRY(decode(value)) AS txt FROM feed_messages),
+j AS (SELECT *, CASE WHEN txt IS NOT NULL AND txt <> '' AND json_valid(txt) THEN txt END AS js FROM t),
+o AS (SELECT *, CASE WHEN js IS NULL THEN 'decode'
+                     WHEN json_type(js) = 'OBJECT' AND coalesce(json_type(js, '$.id'), 'NULL') <> 'NULL' THEN NULL
+                     ELSE 'handler' END AS reason
+      FROM j)
+"""
+
+MESSAGE_KINDS_SQL = _STRICT_JSON_CTE + """
+SELECT record_id,
+       CASE WHEN js IS NULL THEN 'invalid'
+            WHEN json_type(js) = 'OBJECT' THEN 'object' WHEN json_type(js) = 'ARRAY' THEN 'array'
+            WHEN json_type(js) = 'VARCHAR' THEN 'string' WHEN json_type(js) = 'BOOLEAN' THEN 'boolean'
+            WHEN json_type(js) = 'NULL' THEN 'null' ELSE 'number' END AS kind,
+       CASE WHEN json_type(js) = 'OBJECT' THEN list_sort(json_keys(js)) ELSE [] END AS keys
+FROM j
+"""
+
+FEED_PRICE_UPDATES_SQL = _STRICT_JSON_CTE + r"""
+, u AS (SELECT record_id, kafka_ts, json_extract_string(js, '$.coin') AS coin,
+               json_extract_string(js, '$.price') AS price_text
+        FROM j
+        WHERE json_type(js) = 'OBJECT' AND json_type(js, '$.event') = 'VARCHAR'
+          AND lower(trim(json_extract_string(js, '$.event'))) = 'price_update'),
+p AS (SELECT *, replace(trim(price_text), ',', '') AS cleaned FROM u),
+v AS (SELECT *, CASE WHEN regexp_full_match(cleaned, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                     THEN TRY_CAST(cleaned AS DOUBLE) END AS num FROM p)
+SELECT record_id, kafka_ts AT TIME ZONE 'UTC' AS kafka_ts, coin, price_text,
+       CASE WHEN isfinite(num) AND num > 0 THEN num END AS price
+FROM v
+"""
+
+DEAD_LETTER_SUMMARY_SQL = _STRICT_JSON_CTE + """
+SELECT reason, CAST(kafka_ts AT TIME ZONE 'UTC' AS DATE) AS day, CAST(count(DISTINCT record_id) AS BIGINT) AS dead_letters
+FROM o WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
+
+CONSUMER_DEAD_LETTER_SQL = _STRICT_JSON_CTE + """
+SELECT record_id, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'dead_letter' END AS outcome, reason, value
+FROM o
+"""

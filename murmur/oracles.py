@@ -31,6 +31,10 @@ ORACLE_SQL: dict[str, str] = {
     "resent_messages": feed.RESENT_MESSAGES_SQL,
     "batch_counts": feed.BATCH_COUNTS_SQL,
     "write_budget": feed.WRITE_BUDGET_SQL,
+    "message_kinds": feed.MESSAGE_KINDS_SQL,
+    "feed_price_updates": feed.FEED_PRICE_UPDATES_SQL,
+    "dead_letter_summary": feed.DEAD_LETTER_SUMMARY_SQL,
+    "consumer_dead_letter": feed.CONSUMER_DEAD_LETTER_SQL,
     "symbol_catalog_load": symbols.SYMBOL_CATALOG_LOAD_SQL,
     "symbol_preview": symbols.SYMBOL_PREVIEW_SQL,
     "symbol_catalog_latest": symbols.SYMBOL_CATALOG_LATEST_SQL,
