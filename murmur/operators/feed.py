@@ -380,3 +380,39 @@ CONSUMER_DEAD_LETTER_SQL = _STRICT_JSON_CTE + """
 SELECT record_id, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'dead_letter' END AS outcome, reason, value
 FROM o
 """
+
+# Posts decoded from double-quoted JSON objects; single-quoted objects carry no
+# timestamp in the landed data, so reports on posts with a timestamp can use it.
+_TIMED_POSTS_CTE = """
+WITH t AS (SELECT record_id, kafka_ts, TRY(decode(value)) AS txt FROM feed_messages),
+j AS (SELECT *, CASE WHEN txt IS NOT NULL AND txt <> '' AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+                     THEN txt END AS js FROM t),
+posts AS (
+  SELECT record_id, kafka_ts,
+         json_extract_string(js, '$.id') AS id,
+         json_extract_string(js, '$.subreddit') AS subreddit,
+         CASE WHEN json_type(js, '$.timestamp') = 'VARCHAR'
+                   AND regexp_matches(json_extract_string(js, '$.timestamp'), '^[0-9]')
+              THEN TRY_CAST(json_extract_string(js, '$.timestamp') AS TIMESTAMPTZ)
+              WHEN json_type(js, '$.timestamp') IN ('UBIGINT', 'BIGINT')
+              THEN to_timestamp(CAST(json_extract(js, '$.timestamp') AS BIGINT))
+         END AS ts
+  FROM j)
+"""
+
+LATE_POST_REPORT_SQL = _TIMED_POSTS_CTE + """
+, d AS (SELECT DISTINCT record_id, kafka_ts, subreddit, ts FROM posts WHERE ts IS NOT NULL)
+SELECT lower(trim(subreddit)) AS community, CAST(kafka_ts AT TIME ZONE 'UTC' AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS posts,
+       CAST(count(*) FILTER (WHERE epoch_us(kafka_ts) - epoch_us(ts) > 3600000000) AS BIGINT) AS late,
+       max((epoch_us(kafka_ts) - epoch_us(ts)) / 1000000.0) AS max_delay_seconds
+FROM d GROUP BY 1, 2
+"""
+
+COMMUNITY_ACTIVITY_TOP_SQL = _TIMED_POSTS_CTE + """
+, p AS (SELECT lower(trim(subreddit)) AS community, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, id FROM posts
+        WHERE id IS NOT NULL AND ts IS NOT NULL AND subreddit IS NOT NULL),
+g AS (SELECT day, community, count(DISTINCT id) AS posts FROM p GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY posts DESC, community ASC) AS rank FROM g)
+SELECT day, CAST(rank AS INTEGER) AS rank, community, CAST(posts AS BIGINT) AS posts FROM r WHERE rank <= 20
+"""

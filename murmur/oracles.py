@@ -35,6 +35,8 @@ ORACLE_SQL: dict[str, str] = {
     "feed_price_updates": feed.FEED_PRICE_UPDATES_SQL,
     "dead_letter_summary": feed.DEAD_LETTER_SUMMARY_SQL,
     "consumer_dead_letter": feed.CONSUMER_DEAD_LETTER_SQL,
+    "late_post_report": feed.LATE_POST_REPORT_SQL,
+    "community_activity_top": feed.COMMUNITY_ACTIVITY_TOP_SQL,
     "symbol_catalog_load": symbols.SYMBOL_CATALOG_LOAD_SQL,
     "symbol_preview": symbols.SYMBOL_PREVIEW_SQL,
     "symbol_catalog_latest": symbols.SYMBOL_CATALOG_LATEST_SQL,
