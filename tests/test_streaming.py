@@ -98,3 +98,46 @@ def test_fanout_branches_agree(spark, scratch):
     assert read_results(spark, paths.results_table).count() == 2
     topic = spark.read.text(f"{scratch}/out/topics/sentiment_analysis_results").collect()
     assert len(topic) == 4 and sum(r.value == '{"sentiment":"neutral"}' for r in topic) == 2
+
+
+def test_trend_rounds_replace_each_other(spark, scratch):
+    from murmur.streaming.aggregates import read_all_rounds, read_latest_round, start_trend_rounds
+
+    landing = f"{scratch}/landing"
+    for part in range(3):
+        bodies = [_post(part * 10 + i, "good" if i % 2 else "bad", f"2026-02-0{part + 1} 0{i}:00:00") for i in range(5)]
+        _records(spark, part * 100, bodies).coalesce(1).write.mode("append").parquet(landing)
+    src = TopicSource(format="parquet", path=landing, max_files_per_trigger=1)
+    q = start_trend_rounds(src.read_stream(spark), f"{scratch}/rounds", f"{scratch}/c", trigger={"availableNow": True})
+    _run(q)
+    every = read_all_rounds(spark, f"{scratch}/rounds").collect()
+    assert len(every) == 15 and {r.round for r in every} == {0, 1, 2}
+    latest = read_latest_round(spark, f"{scratch}/rounds").orderBy("point").collect()
+    assert [r.point for r in latest] == [1, 2, 3, 4, 5]
+    assert [r.time for r in latest] == sorted(r.time for r in latest)
+
+
+def test_stream_branches_agree_with_batch_decoding(spark, scratch, data_root):
+    import os
+
+    from murmur.functions.messages import decode_posts
+    from murmur.sources.tables import read_table
+
+    feed = read_table(spark, os.path.join(data_root, "sf0.001"), "feed_messages")
+    landing = f"{scratch}/landing"
+    feed.write.option("maxRecordsPerFile", 50).parquet(landing)
+    src = TopicSource(format="parquet", path=landing, max_files_per_trigger=3)
+    report = run_post_stream(spark, src, f"{scratch}/out")
+    assert {v["status"] for v in report.values()} == {"finished"}
+    paths = FanoutPaths(f"{scratch}/out")
+    batch = decode_posts(feed)
+    archive = branches.read_archive(spark, paths.archive)
+    assert archive.exceptAll(batch).count() == 0 and batch.exceptAll(archive).count() == 0
+    table = read_results(spark, paths.results_table)
+    keys = table.select("id", "timestamp")
+    assert keys.count() == keys.distinct().count()
+    want = batch.select("id", "timestamp").distinct()
+    assert keys.exceptAll(want).count() == 0 and want.exceptAll(keys).count() == 0
+    from murmur.functions.sentiment import sentiment_label
+
+    assert table.where(F.col("sentiment") != sentiment_label("body")).count() == 0
