@@ -96,29 +96,31 @@ def strict_post_decode(feed: DataFrame) -> DataFrame:
 def feed_quality_report(feed: DataFrame) -> DataFrame:
     """Counts of junk, price updates, id-less posts, bad timestamps, late posts and repeats.
 
-    Per-record checks are counted over all rows (repeats included); the distinct
-    counts are separate aggregates so that none of them expands the input.
+    Per-record checks are counted over all rows (repeats included). One pass over
+    the decoded records yields every per-record count and the distinct post keys
+    (a single distinct aggregate, so no row expansion); distinct record ids read
+    one column; resent messages group SHA-256 digests of the bytes.
     """
     e = with_envelope(feed.select("record_id", "kafka_ts", "value"))
-    e = e.withColumn("_price", F.col("is_object") & is_price_update("event_raw"))
-    e = e.withColumn("_post", F.col("is_object") & ~F.col("_price"))
-    late = F.col("_post") & (
-        F.unix_micros("kafka_ts") - F.unix_micros("timestamp") > F.lit(3600 * 1_000_000)
-    )
-    counts = e.agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(~F.col("is_object")).alias("not_object"),
-        F.count_if(F.col("_price")).alias("price_updates"),
-        F.count_if(F.col("_post")).alias("posts"),
-        F.count_if(F.col("_post") & F.col("id").isNull()).alias("posts_without_id"),
-        F.count_if(F.col("_post") & F.col("bad_timestamp")).alias("posts_bad_timestamp"),
-        F.count_if(late).alias("posts_late"),
-    )
-    metrics = ["records", "not_object", "price_updates", "posts", "posts_without_id", "posts_bad_timestamp", "posts_late"]
+    price = F.col("is_object") & is_price_update("event_raw")
+    post = F.col("is_object") & ~price
+    late = post & (F.unix_micros("kafka_ts") - F.unix_micros("timestamp") > F.lit(3600 * 1_000_000))
+    key = F.when(post & F.col("id").isNotNull(), F.struct("id", "timestamp"))
+    metrics = {
+        "records": F.count(F.lit(1)),
+        "not_object": F.count_if(~F.col("is_object")),
+        "price_updates": F.count_if(price),
+        "posts": F.count_if(post),
+        "posts_without_id": F.count_if(post & F.col("id").isNull()),
+        "posts_bad_timestamp": F.count_if(post & F.col("bad_timestamp")),
+        "posts_late": F.count_if(late),
+        "distinct_post_keys": F.count_distinct(key),
+    }
+    counts = e.agg(*[agg.alias(name) for name, agg in metrics.items()])
     rows = counts.select(
-        F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("n")) for m in metrics])).alias("r")
+        F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("long").alias("n")) for m in metrics])).alias("r")
     ).select("r.metric", "r.n")
-    distinct_records = feed.agg(F.count_distinct("record_id").alias("n")).select(
+    distinct_records = feed.select("record_id").agg(F.count_distinct("record_id").alias("n")).select(
         F.lit("distinct_records").alias("metric"), "n"
     )
     copies = (
@@ -130,14 +132,7 @@ def feed_quality_report(feed: DataFrame) -> DataFrame:
     resent = copies.agg(
         F.coalesce(F.sum(F.when(F.col("_ids") >= 2, F.col("_ids") - 1)), F.lit(0)).cast("long").alias("n")
     ).select(F.lit("resent").alias("metric"), "n")
-    keys = (
-        e.where(F.col("_post") & F.col("id").isNotNull())
-        .agg(F.count_distinct(F.struct("id", "timestamp")).alias("n"))
-        .select(F.lit("distinct_post_keys").alias("metric"), "n")
-    )
-    return rows.unionByName(distinct_records).unionByName(resent).unionByName(keys).select(
-        "metric", F.col("n").cast("long")
-    )
+    return rows.unionByName(distinct_records).unionByName(resent).select("metric", F.col("n").cast("long"))
 
 
 def post_versions(feed: DataFrame) -> DataFrame:
