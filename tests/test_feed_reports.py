@@ -137,3 +137,48 @@ def test_feed_quality_report(spark, sf001, records):
     }
     got = {r.metric: r.n for r in feed_jobs.feed_quality_report(spark, sf001).collect()}
     assert got == want
+
+
+def test_strict_post_decode_reasons(spark, sf001, records):
+    def reason(r):
+        if r["raw"] is None:
+            return "malformed"
+        v = r["raw"].get("timestamp")
+        if v is not None and r["post"]["timestamp"] is None:
+            return "bad_field"
+        if r["post"]["id"] is None:
+            return "no_id"
+        return None
+
+    want = collections.Counter(reason(r) for r in records)
+    got = collections.Counter(r.reason for r in feed_jobs.strict_post_decode(spark, sf001, publish=False).collect())
+    assert got == want
+
+
+def test_trend_refresh_rounds(spark, sf001, records, data_root):
+    import pyarrow.parquet as pq
+
+    t = pq.read_table(os.path.join(sf001, "feed_messages.parquet")).to_pydict()
+    order = sorted(range(len(records)), key=lambda i: (t["kafka_ts"][i], t["kafka_partition"][i], t["kafka_offset"][i]))
+    full = len(order) // 500 * 500
+
+    def label(body):
+        b = (body or "").lower()
+        return "positive" if "good" in b else "negative" if "bad" in b else "neutral"
+
+    want = collections.Counter()
+    for pos, i in enumerate(order[:full]):
+        p = records[i]["post"]
+        want[(pos // 500, p["timestamp"], label(p["body"]))] += 1
+    rows = feed_jobs.trend_refresh(spark, sf001).collect()
+    got = collections.Counter((r.round, None if r.time is None else _utc(r.time), r.sentiment) for r in rows)
+    assert got == want
+    by_round = collections.defaultdict(list)
+    for r in rows:
+        by_round[r.round].append(r)
+    for rs in by_round.values():
+        rs.sort(key=lambda r: r.point)
+        assert [r.point for r in rs] == list(range(1, 501))
+        times = [r.time for r in rs]
+        known = [x for x in times if x is not None]
+        assert known == sorted(known) and times[: len(known)] == known
