@@ -47,3 +47,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def drain(df) -> None:
+    """Run a micro-batch to completion without writing anything.
+
+    A replayed micro-batch whose output is already committed is skipped, but a
+    stateful query still has to execute it on every partition so that its state
+    store commits the batch.
+    """
+    df.write.format("noop").mode("overwrite").save()

@@ -24,6 +24,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from murmur.functions.messages import PUBLISH_TIMESTAMP_FORMAT, POST_FIELDS, POST_SCHEMA, decode_posts, encode_json
 from murmur.functions.sentiment import label_posts
+from murmur.sinks import files
 from murmur.sinks.tables import append_results, create_results_table
 from murmur.sinks.topics import Topics, TopicConnector
 
@@ -129,7 +130,8 @@ def start_warehouse(
     prefix = run_name or default_run_name(checkpoint)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        append_results(batch, table_path, f"{prefix}-{batch_id:012d}")
+        if not append_results(batch, table_path, f"{prefix}-{batch_id:012d}"):
+            files.drain(batch)
 
     rows = warehouse_rows(records, watermark)
     w = rows.writeStream.queryName(name).option("checkpointLocation", checkpoint).outputMode("append")

@@ -91,7 +91,9 @@ def start_budgeted_archive(
                     f"write budget of {limit} reached: {total} admitted, batch {batch_id} has {rows}"
                 )
             total_after = total + rows
-        if not files.committed(spark, target):
+        if files.committed(spark, target):
+            files.drain(batch)
+        else:
             out = batch.drop(*keep) if keep else batch
             out.write.mode("append").options(**ARCHIVE_OPTIONS).json(target)
         if not admitted_before:

@@ -141,3 +141,96 @@ def test_stream_branches_agree_with_batch_decoding(spark, scratch, data_root):
     from murmur.functions.sentiment import sentiment_label
 
     assert table.where(F.col("sentiment") != sentiment_label("body")).count() == 0
+
+
+def test_replay_after_lost_commit_adds_nothing(spark, scratch):
+    import os
+
+    landing = f"{scratch}/landing"
+    _records(spark, 0, [_post(1), _post(2), _post(2), _post(3)]).coalesce(1).write.mode("append").parquet(landing)
+    src = TopicSource(format="parquet", path=landing)
+    args = (f"{scratch}/table", f"{scratch}/ckpt")
+    _run(branches.start_warehouse(src.read_stream(spark), *args, trigger={"availableNow": True}))
+    # Simulate a crash after the batch was written but before Spark recorded its commit.
+    commits = f"{scratch}/ckpt/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    if os.path.exists(os.path.join(commits, f".{last}.crc")):
+        os.remove(os.path.join(commits, f".{last}.crc"))
+    _run(branches.start_warehouse(src.read_stream(spark), *args, trigger={"availableNow": True}))
+    assert read_results(spark, f"{scratch}/table").count() == 3
+
+
+def test_budget_total_survives_restart_and_refused_batch_is_retried(spark, scratch):
+    landing = f"{scratch}/landing"
+    for i, n in enumerate([30, 30, 50, 10]):
+        _records(spark, i * 1000, [_post(i * 100 + j) for j in range(n)], batch_id=i).coalesce(1).write.mode("append").parquet(landing)
+    src = TopicSource(format="parquet", path=landing, max_files_per_trigger=1)
+    paths = (f"{scratch}/a", f"{scratch}/ledger", f"{scratch}/c")
+    with pytest.raises(StreamingQueryException):
+        start_budgeted_archive(src.read_stream(spark), *paths, limit=100).awaitTermination(120)
+    assert sum(r.rows for r in read_ledger(spark, paths[1]).collect()) == 60
+    q = start_budgeted_archive(src.read_stream(spark), *paths, limit=1000, trigger={"availableNow": True})
+    _run(q)
+    ledger = read_ledger(spark, paths[1]).collect()
+    assert sum(r.rows for r in ledger) == 120 and max(r.total_after for r in ledger) == 120
+    assert branches.read_archive(spark, paths[0]).count() == 120
+
+
+def test_posts_table_merge_is_idempotent(spark, scratch):
+    from murmur.sinks.tables import merge_latest_fetches
+
+    schema = "post_id STRING, score BIGINT, fetched_at TIMESTAMP"
+    late = spark.createDataFrame([("a", 5, T0 + dt.timedelta(hours=2)), ("b", 1, T0)], schema)
+    early = spark.createDataFrame([("a", 3, T0), ("b", 1, T0)], schema)
+    merge_latest_fetches(spark, f"{scratch}/posts", late)
+    merge_latest_fetches(spark, f"{scratch}/posts", early)
+    again = merge_latest_fetches(spark, f"{scratch}/posts", early)
+    assert sorted(tuple(r) for r in again.collect()) == [("a", 5, T0 + dt.timedelta(hours=2)), ("b", 1, T0)]
+
+
+def test_community_counts_follow_latest_version(spark, scratch):
+    from murmur.streaming.aggregates import read_community_sentiment, start_community_sentiment
+
+    landing = f"{scratch}/landing"
+    src = TopicSource(format="parquet", path=landing, max_files_per_trigger=1)
+    ts = "2026-02-01 05:30:00"
+    first = [_post(1, "good", ts).replace('"s"', '"  Coins "'), _post(2, "bad", ts)]
+    _records(spark, 0, first).coalesce(1).write.mode("append").parquet(landing)
+    args = (f"{scratch}/out", f"{scratch}/ckpt")
+    _run(start_community_sentiment(src.read_stream(spark), *args, trigger={"availableNow": True}))
+    # A later record of post 1 (same id and timestamp) edits its body.
+    _records(spark, 100, [_post(1, "meh", ts).replace('"s"', '"coins"')]).coalesce(1).write.mode("append").parquet(landing)
+    _run(start_community_sentiment(src.read_stream(spark), *args, trigger={"availableNow": True}))
+    got = sorted((r.community, r.sentiment, r.posts) for r in read_community_sentiment(spark, args[0]).collect())
+    assert got == [("coins", "neutral", 1), ("s", "negative", 1)]
+
+
+def test_batch_observer_reports_each_batch(spark, scratch):
+    from murmur.streaming.aggregates import start_batch_observer
+
+    landing = f"{scratch}/landing"
+    for i, n in enumerate([3, 5, 2]):
+        _records(spark, i * 10, [_post(j) for j in range(n)]).coalesce(1).write.mode("append").parquet(landing)
+    src = TopicSource(format="parquet", path=landing, max_files_per_trigger=1)
+    q = start_batch_observer(src.read_stream(spark), trigger={"availableNow": True})
+    _run(q)
+    seen = [p["observedMetrics"]["batch_counts"]["rows"] for p in q.recentProgress if p["numInputRows"] > 0]
+    assert sorted(seen) == [2, 3, 5]
+
+
+def test_failing_branch_stops_the_others(spark, scratch):
+    from murmur.streaming.supervisor import supervise
+
+    landing = f"{scratch}/landing"
+    _records(spark, 0, [_post(1)]).write.mode("append").parquet(landing)
+    src = TopicSource(format="parquet", path=landing)
+
+    def fail(batch, batch_id):
+        raise RuntimeError("sink unavailable")
+
+    bad = src.read_stream(spark).writeStream.option("checkpointLocation", f"{scratch}/c1").foreachBatch(fail).start()
+    steady = branches.start_archive(src.read_stream(spark), f"{scratch}/a", f"{scratch}/c2", trigger={"processingTime": "1 second"})
+    report = supervise({"bad": bad, "archive": steady}, timeout=120)
+    assert report["bad"]["status"] == "failed"
+    assert report["archive"]["status"] == "stopped" and not steady.isActive
