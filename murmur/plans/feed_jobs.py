@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmur.functions.messages import POST_FIELDS
+from murmur.functions.sentiment import label_posts
 from murmur.operators import feed
 from murmur.operators.handlers import apply_handler, dead_letters, require_post_id
 from murmur.session import fresh_dir, use_utc
@@ -84,15 +86,18 @@ def topic_snapshot(spark: SparkSession, tables_dir: str, start: int = 0, n: int
 
 
 def strict_post_decode(spark: SparkSession, tables_dir: str, *, publish: bool = True) -> DataFrame:
-    """Strict decoding with a rejection reason; rejected records go to the dead-letter topic.
+    """Strict decoding with a rejection reason.
 
-    The decoded table is written once under the work folder and both the
-    dead-letter delivery and the returned rows read that copy, so decoding runs
-    once however many consumers follow.
+    Rejected records go to the dead-letter topic with their original bytes and
+    reason; accepted posts continue to labelling and are written as a table of
+    labelled posts. The decoded table is written once under the work folder and
+    every consumer reads that copy, so decoding runs once.
     """
     out = fresh_dir(spark, "strict_decode")
     feed.strict_post_decode(_feed(spark, tables_dir)).write.parquet(f"{out}/decoded")
     decoded = spark.read.parquet(f"{out}/decoded")
+    accepted = decoded.where(F.col("reason").isNull()).select("record_id", *POST_FIELDS)
+    label_posts(accepted).write.parquet(f"{out}/accepted_labelled")
     if publish:
         rejected = decoded.where(F.col("reason").isNotNull()).select(
             F.to_json(
