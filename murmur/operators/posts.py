@@ -1,8 +1,10 @@
 """Fetched posts: newest-post rankings, sentiment, counts and the latest fetch.
 
-A post may be fetched many times; fetches of one post share its community, title,
-body and creation time, while score and comment counts change. Queries about
-posts therefore keep one row per ``post_id`` first.
+A post may be fetched many times; its community, title, body and creation time
+should be the same in every fetch, while score and comment counts change.
+Queries about posts therefore keep one row per ``post_id`` first, taking each
+attribute from the most recent fetch where it is not null, so a fetch that lost
+a value does not hide it and the choice never depends on row order.
 """
 
 from __future__ import annotations
@@ -18,9 +20,10 @@ from murmur.operators.ordering import global_positions
 
 
 def distinct_posts(posts: DataFrame, *cols: str) -> DataFrame:
-    """One row per ``post_id`` with the requested columns (constant across fetches)."""
-    keep = ["post_id", *[c for c in cols if c != "post_id"]]
-    return posts.select(*keep).dropDuplicates(["post_id"])
+    """One row per ``post_id``; each column from the latest fetch where it is not null."""
+    wanted = [c for c in cols if c != "post_id"]
+    latest = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col("fetched_at"))).alias(c) for c in wanted]
+    return posts.groupBy("post_id").agg(*latest) if latest else posts.select("post_id").distinct()
 
 
 def _newest_order():
@@ -140,36 +143,45 @@ def sentiment_trend(points: DataFrame) -> DataFrame:
 _LABEL_SQL = """CASE WHEN contains(lower(body), 'good') THEN 'positive'
             WHEN contains(lower(body), 'bad') THEN 'negative' ELSE 'neutral' END"""
 
-LABEL_FETCHED_POSTS_SQL = f"""
-SELECT post_id, any_value({_LABEL_SQL}) AS sentiment FROM fetched_posts GROUP BY post_id
+# One row per post, each attribute from the latest fetch where it is not null.
+_POSTS_CTE = """
+WITH p AS (
+  SELECT post_id,
+         arg_max(subreddit, fetched_at) FILTER (WHERE subreddit IS NOT NULL) AS subreddit,
+         arg_max(title, fetched_at) FILTER (WHERE title IS NOT NULL) AS title,
+         arg_max(body, fetched_at) FILTER (WHERE body IS NOT NULL) AS body,
+         arg_max(created_utc, fetched_at) FILTER (WHERE created_utc IS NOT NULL) AS created_utc
+  FROM fetched_posts GROUP BY post_id)
 """
 
-POST_CREATED_AT_SQL = """
-SELECT post_id, any_value(created_utc) AS created_utc,
-       make_timestamp(CAST(round(any_value(created_utc) * 1000000) AS BIGINT)) AS created_at
-FROM fetched_posts GROUP BY post_id
+LABEL_FETCHED_POSTS_SQL = _POSTS_CTE + f"SELECT post_id, {_LABEL_SQL} AS sentiment FROM p"
+
+POST_CREATED_AT_SQL = _POSTS_CTE + """
+SELECT post_id, created_utc, make_timestamp(CAST(round(created_utc * 1000000) AS BIGINT)) AS created_at FROM p
 """
 
-SENTIMENT_BY_COMMUNITY_SQL = f"""
-WITH p AS (SELECT post_id, any_value(subreddit) AS subreddit, any_value({_LABEL_SQL}) AS s
-           FROM fetched_posts GROUP BY post_id)
+SENTIMENT_BY_COMMUNITY_SQL = _POSTS_CTE + f"""
+, q AS (SELECT subreddit, {_LABEL_SQL} AS s FROM p)
 SELECT subreddit, CAST(count(*) AS BIGINT) AS posts,
        CAST(count(*) FILTER (WHERE s = 'positive') AS BIGINT) AS positive,
        CAST(count(*) FILTER (WHERE s = 'negative') AS BIGINT) AS negative,
        CAST(count(*) FILTER (WHERE s = 'neutral') AS BIGINT) AS neutral,
        count(*) FILTER (WHERE s = 'positive') / count(*) AS positive_share
-FROM p GROUP BY subreddit
+FROM q GROUP BY subreddit
 """
 
-NEWEST_POSTS_PER_COMMUNITY_SQL = """
-WITH p AS (SELECT DISTINCT post_id, subreddit, title, created_utc FROM fetched_posts),
-r AS (SELECT *, row_number() OVER (PARTITION BY subreddit
+NEWEST_POSTS_PER_COMMUNITY_SQL = _POSTS_CTE + """
+, r AS (SELECT *, row_number() OVER (PARTITION BY subreddit
                                    ORDER BY created_utc DESC NULLS LAST, post_id ASC) AS rank FROM p)
 SELECT subreddit, CAST(rank AS INTEGER) AS rank, post_id, title, created_utc FROM r WHERE rank <= 100
 """
 
 NEWEST_POSTS_SQL = """
-WITH p AS (SELECT DISTINCT post_id, title, created_utc FROM fetched_posts WHERE subreddit = 'coinharbor_talk'),
+WITH f AS (SELECT * FROM fetched_posts WHERE subreddit = 'coinharbor_talk'),
+p AS (SELECT post_id,
+             arg_max(title, fetched_at) FILTER (WHERE title IS NOT NULL) AS title,
+             arg_max(created_utc, fetched_at) FILTER (WHERE created_utc IS NOT NULL) AS created_utc
+      FROM f GROUP BY post_id),
 r AS (SELECT *, row_number() OVER (ORDER BY created_utc DESC NULLS LAST, post_id ASC) AS rank FROM p)
 SELECT CAST(rank AS INTEGER) AS rank, post_id, title, created_utc FROM r WHERE rank <= 100
 """

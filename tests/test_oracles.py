@@ -49,18 +49,31 @@ def same(a, b):
     return a == b
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t + '.parquet')}')")
-    return con
+FOLDERS = ("sf0.01", "odd")
 
 
+@pytest.fixture(scope="module")
+def ducks(data_root):
+    cons = {}
+    for folder in FOLDERS:
+        path = os.path.join(data_root, folder)
+        if not os.path.isdir(path):
+            continue
+        con = duckdb.connect()
+        con.execute("SET TimeZone = 'UTC'")
+        for t in TABLES:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(path, t + '.parquet')}')")
+        cons[folder] = (path, con)
+    return cons
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_query_matches_reference_sql(spark, sf001, duck, name):
-    df = job(name)(spark, sf001)
+def test_query_matches_reference_sql(spark, ducks, folder, name):
+    if folder not in ducks:
+        pytest.skip(f"no {folder} tables")
+    path, duck = ducks[folder]
+    df = job(name)(spark, path)
     got = canon(tuple(r) for r in df.collect())
     rel = duck.sql(ORACLE_SQL[name])
     want = canon(rel.fetchall())
