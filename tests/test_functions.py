@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from murmur.functions.messages import decode_posts, json_kind, object_keys, strict_json, with_envelope
 from murmur.functions.prices import price_number

@@ -2,10 +2,8 @@
 
 import datetime as dt
 import json
-import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from murmur.sinks import files
 from murmur.sinks.tables import append_results, create_results_table, read_results
