@@ -411,3 +411,24 @@ g AS (SELECT day, community, count(DISTINCT id) AS posts FROM p GROUP BY 1, 2),
 r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY posts DESC, community ASC) AS rank FROM g)
 SELECT day, CAST(rank AS INTEGER) AS rank, community, CAST(posts AS BIGINT) AS posts FROM r WHERE rank <= 20
 """
+
+
+def community_sentiment_hourly(feed: DataFrame) -> DataFrame:
+    """Batch form of the streaming count: distinct posts per community, post hour and
+    sentiment, each post counted by its latest version (greatest broker time, then
+    partition, then offset). Useful for backfills and to check the stream."""
+    d = decoded_feed(feed, "kafka_ts", "kafka_partition", "kafka_offset").where(
+        F.col("id").isNotNull() & F.col("timestamp").isNotNull()
+    )
+    d = label_posts(d)
+    latest = d.groupBy("id", "timestamp").agg(
+        F.max_by(
+            F.struct(community().alias("community"), "sentiment"),
+            F.struct("kafka_ts", "kafka_partition", "kafka_offset"),
+        ).alias("_v")
+    )
+    return latest.groupBy(
+        F.col("_v.community").alias("community"),
+        F.date_trunc("hour", "timestamp").alias("hour_start"),
+        F.col("_v.sentiment").alias("sentiment"),
+    ).agg(F.count(F.lit(1)).alias("posts"))
