@@ -1 +1 @@
-"""functions."""
+"""Column expressions: message decoding and encoding, sentiment, price parsing."""

@@ -1 +1 @@
-"""sources."""
+"""Reading landed tables by name from a folder."""
