@@ -234,3 +234,19 @@ def test_failing_branch_stops_the_others(spark, scratch):
     report = supervise({"bad": bad, "archive": steady}, timeout=120)
     assert report["bad"]["status"] == "failed"
     assert report["archive"]["status"] == "stopped" and not steady.isActive
+
+
+def test_watermarked_dedup_bounds_state_and_drops_late_posts(spark, scratch):
+    landing = f"{scratch}/landing"
+    src = TopicSource(format="parquet", path=landing, max_files_per_trigger=1)
+    hours = [f"2026-02-0{d} {h:02d}:00:00" for d in (1, 2, 3) for h in (0, 12)]
+    for i, ts in enumerate(hours):
+        _records(spark, i * 10, [_post(i * 10 + j, "ok", ts) for j in range(4)]).coalesce(1).write.mode("append").parquet(landing)
+    # A post from long before the watermark arrives last; a repeat of a recent key too.
+    _records(spark, 900, [_post(999, "late", "2026-01-20 00:00:00"), _post(50, "ok", hours[-1])]).coalesce(1).write.mode("append").parquet(landing)
+    q = branches.start_warehouse(src.read_stream(spark), f"{scratch}/table", f"{scratch}/ckpt", watermark="6 hours", trigger={"availableNow": True})
+    _run(q)
+    ids = [r.id for r in read_results(spark, f"{scratch}/table").collect()]
+    assert "p999" not in ids and ids.count("p50") == 1 and len(ids) == 24
+    state_rows = [p["stateOperators"][0]["numRowsTotal"] for p in q.recentProgress if p["stateOperators"]]
+    assert min(state_rows[-2:]) < 24
