@@ -98,3 +98,25 @@ def test_strict_json_kinds_and_keys(spark):
     assert [r.k for r in rows] == ["object", "array", "string", "number", "boolean", "null"] + ["invalid"] * 5
     assert rows[0]["keys"] == ["B", "a", "b"]
     assert all(r["keys"] == [] for r in rows[1:])
+
+
+@pytest.mark.parametrize(
+    "text,kind",
+    [
+        ('{"x": 1} trailing', "invalid"),
+        ('{"x": 1} {"y": 2}', "invalid"),
+        ("[1] 2", "invalid"),
+        ("1 2", "invalid"),
+        ("1, 2", "invalid"),
+        ('{"x": 1}] [', "invalid"),
+        ('1, "b": 1', "invalid"),
+        ('  {"x": [1, {"y": "]}"}]}  ', "object"),
+        ('"a ] } b"', "string"),
+        ("[]", "array"),
+        ("{}", "object"),
+        (" ", "invalid"),
+    ],
+)
+def test_strict_json_is_one_document(spark, text, kind):
+    df = _values(spark, [text]).select(strict_json("value").alias("v"))
+    assert df.select(json_kind("v")).first()[0] == kind
