@@ -120,3 +120,26 @@ TRAINING_LOG_EXPORT_SQL = """
 SELECT run_id, CAST(epoch AS INTEGER) AS epoch, loss, mae, val_loss, val_mae FROM training_history
 QUALIFY row_number() OVER (PARTITION BY run_id, epoch ORDER BY logged_at DESC) = 1
 """
+
+EARLY_STOPPING_EPOCHS_SQL = """
+WITH latest AS (SELECT run_id, epoch, val_loss FROM training_history
+                QUALIFY row_number() OVER (PARTITION BY run_id, epoch ORDER BY logged_at DESC) = 1),
+marked AS (
+  SELECT *, (val_loss IS NOT NULL AND NOT isnan(val_loss)
+             AND (prev_best IS NULL OR val_loss < prev_best)) AS improves
+  FROM (SELECT *, min(CASE WHEN NOT isnan(val_loss) THEN val_loss END) OVER (
+                   PARTITION BY run_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_best
+        FROM latest)),
+runs AS (
+  SELECT *, coalesce(max(CASE WHEN improves THEN epoch END) OVER (
+                PARTITION BY run_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), -1) AS last_improve
+  FROM marked),
+stops AS (SELECT run_id, min(epoch) FILTER (WHERE epoch - last_improve >= 5) AS stop_epoch, count(*) AS n
+          FROM runs GROUP BY run_id),
+best AS (SELECT r.run_id, arg_max(r.epoch, r.epoch) AS best_epoch, arg_max(r.val_loss, r.epoch) AS best_val_loss
+         FROM runs r JOIN stops s USING (run_id)
+         WHERE r.improves AND (s.stop_epoch IS NULL OR r.epoch <= s.stop_epoch) GROUP BY r.run_id)
+SELECT s.run_id, CAST(s.n AS INTEGER) AS epochs_logged, CAST(b.best_epoch AS INTEGER) AS best_epoch,
+       b.best_val_loss, CAST(s.stop_epoch AS INTEGER) AS stop_epoch
+FROM stops s LEFT JOIN best b USING (run_id)
+"""

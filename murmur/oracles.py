@@ -18,9 +18,11 @@ ORACLE_SQL: dict[str, str] = {
     "slow_operations_top": ops_metrics.SLOW_OPERATIONS_TOP_SQL,
     "resource_health_daily": ops_metrics.RESOURCE_HEALTH_DAILY_SQL,
     "best_checkpoint": training_logs.BEST_CHECKPOINT_SQL,
+    "early_stopping_epochs": training_logs.EARLY_STOPPING_EPOCHS_SQL,
     "training_log_export": training_logs.TRAINING_LOG_EXPORT_SQL,
     "price_ticks_clean": prices.PRICE_TICKS_CLEAN_SQL,
     "latest_price_per_coin": prices.LATEST_PRICE_PER_COIN_SQL,
+    "price_tick_rejections": prices.PRICE_TICK_REJECTIONS_SQL,
     "label_fetched_posts": posts.LABEL_FETCHED_POSTS_SQL,
     "post_created_at": posts.POST_CREATED_AT_SQL,
     "sentiment_by_community": posts.SENTIMENT_BY_COMMUNITY_SQL,
