@@ -41,16 +41,16 @@ def label_posts(df: DataFrame, text: str = "body", out: str = "sentiment") -> Da
 
 
 def keyword_classifier(positive: str, negative: str) -> Callable[[str | None], str]:
-    """A plain Python ``str -> str`` classifier following the keyword rule."""
+    """A plain Python ``str -> str`` classifier following the keyword rule.
+
+    The rules are tried in order on the lower-cased text; the first keyword found
+    decides the label, and text matching none (or no text) is neutral.
+    """
+    rules = ((positive, POSITIVE), (negative, NEGATIVE))
 
     def classify(text: str | None) -> str:
-        if text:
-            lowered = text.lower()
-            if positive in lowered:
-                return POSITIVE
-            if negative in lowered:
-                return NEGATIVE
-        return NEUTRAL
+        lowered = (text or "").lower()
+        return next((label for keyword, label in rules if keyword in lowered), NEUTRAL)
 
     return classify
 
