@@ -23,6 +23,16 @@ def test_global_positions_match_a_sort(spark):
     assert sorted((r.position, r.id) for r in got) == [(i + 1, r[0]) for i, r in enumerate(want)]
 
 
+@pytest.mark.parametrize("first,last", [(1, 5), (37, 80), (390, 400), (399, 450)])
+def test_global_positions_range(spark, first, last):
+    rows = [(i, (i * 7919) % 401) for i in range(400)]
+    df = spark.createDataFrame(rows, "id BIGINT, k BIGINT")
+    got = global_positions(df, [F.col("k"), F.col("id")], F.col("k"), buckets=9, positions=(first, last)).collect()
+    want = sorted(rows, key=lambda r: (r[1], r[0]))
+    expect = [(i + 1, r[0]) for i, r in enumerate(want) if first <= i + 1 <= last]
+    assert sorted((r.position, r.id) for r in got) == expect
+
+
 def test_running_total_matches_a_loop(spark):
     rows = [(b, random.Random(b).randint(1, 9)) for b in range(0, 300, 3)]
     got = running_total(spark.createDataFrame(rows, "b BIGINT, n BIGINT"), "b", "n", buckets=5).collect()
