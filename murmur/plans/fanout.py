@@ -61,19 +61,29 @@ def run_post_stream(
     paths = FanoutPaths(out_root.rstrip("/"))
     conn = connector or TopicConnector(format="text", root=f"{paths.root}/topics")
     trig = trigger or {"availableNow": True}
-    queries = {}
-    if "archive" in branches:
-        if write_limit is None:
-            queries["archive"] = start_archive(source.read_stream(spark), paths.archive, paths.checkpoint("archive"), trigger=trig)
-        else:
-            queries["archive"] = start_budgeted_archive(
+    starters = {
+        "archive": lambda: (
+            start_archive(source.read_stream(spark), paths.archive, paths.checkpoint("archive"), trigger=trig)
+            if write_limit is None
+            else start_budgeted_archive(
                 source.read_stream(spark), paths.archive, paths.ledger, paths.checkpoint("archive"),
                 limit=write_limit, trigger=trig,
             )
-    if "results" in branches:
-        queries["results"] = start_results(source.read_stream(spark), conn, paths.checkpoint("results"), topics=topics, trigger=trig)
-    if "warehouse" in branches:
-        queries["warehouse"] = start_warehouse(source.read_stream(spark), paths.results_table, paths.checkpoint("warehouse"), trigger=trig)
+        ),
+        "results": lambda: start_results(source.read_stream(spark), conn, paths.checkpoint("results"), topics=topics, trigger=trig),
+        "warehouse": lambda: start_warehouse(
+            source.read_stream(spark), paths.results_table, paths.checkpoint("warehouse"), trigger=trig
+        ),
+    }
+    queries = {}
+    try:
+        for name in branches:
+            queries[name] = starters[name]()
+    except Exception:
+        # A branch that cannot start (bad options, missing connector) stops the others.
+        for q in queries.values():
+            q.stop()
+        raise
     return supervise(
         queries,
         timeout=timeout,

@@ -11,6 +11,7 @@ from murmur.plans.fanout import FanoutPaths, run_post_stream
 from murmur.sinks.tables import append_results, create_results_table, read_results
 from murmur.streaming import branches
 from murmur.streaming.budget import read_ledger, refused, start_budgeted_archive
+from murmur.sinks.topics import Topics
 from murmur.streaming.source import LANDED_RECORD_SCHEMA, TopicSource
 
 T0 = dt.datetime(2026, 2, 1)
@@ -250,3 +251,13 @@ def test_watermarked_dedup_bounds_state_and_drops_late_posts(spark, scratch):
     assert "p999" not in ids and ids.count("p50") == 1 and len(ids) == 24
     state_rows = [p["stateOperators"][0]["numRowsTotal"] for p in q.recentProgress if p["stateOperators"]]
     assert min(state_rows[-2:]) < 24
+
+
+def test_branch_that_cannot_start_stops_the_others(spark, scratch):
+    landing = f"{scratch}/landing"
+    _records(spark, 0, [_post(1)]).write.mode("append").parquet(landing)
+    no_results_topic = Topics({"main": "posts", "dlq": "dead"})
+    with pytest.raises(ValueError, match="results"):
+        run_post_stream(spark, TopicSource(format="parquet", path=landing), f"{scratch}/out", topics=no_results_topic,
+                        trigger={"processingTime": "1 second"}, timeout=60)
+    assert not [q for q in spark.streams.active if q.name in ("archive", "results", "warehouse")]
