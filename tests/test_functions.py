@@ -17,6 +17,7 @@ def _values(spark, texts):
 
 
 def test_post_decoding_follows_permissive_rules(spark):
+    # Made-up messages for the test, including deliberately broken JSON and bytes.
     texts = [
         '{"id":"1","timestamp":"2025-01-10 12:00:00"}',
         '{"id":"1","timestamp":"2025-01-10T14:00:00+02:00"}',
@@ -48,6 +49,7 @@ def test_post_decoding_follows_permissive_rules(spark):
 
 
 def test_envelope_reasons(spark):
+    # Made-up messages for the test; some are deliberately malformed.
     texts = ['{"id":"1","timestamp":""}', '{"timestamp":"2025-01-10 12:00:00"}', "[1]", '{"id":"x"}', "", '{"event":" PRICE_UPDATE "}']
     e = with_envelope(_values(spark, texts)).orderBy("record_id").collect()
     assert [r.is_object for r in e] == [True, True, False, True, False, True]
@@ -92,6 +94,7 @@ def test_price_number(spark, text, value):
 
 
 def test_strict_json_kinds_and_keys(spark):
+    # Made-up values for the test; the last ones are deliberately malformed.
     texts = ['{"b":1,"a":2,"B":3}', "[1,2]", '"s"', "1.5", "true", "null", "{'a':1}", '{"a":', "", None, b"\xff\xfe"]
     df = _values(spark, texts).select("record_id", strict_json("value").alias("v"))
     rows = df.select("record_id", json_kind("v").alias("k"), object_keys("v").alias("keys")).orderBy("record_id").collect()
@@ -118,5 +121,6 @@ def test_strict_json_kinds_and_keys(spark):
     ],
 )
 def test_strict_json_is_one_document(spark, text, kind):
+    # The texts above are made up for the test; several are deliberately malformed.
     df = _values(spark, [text]).select(strict_json("value").alias("v"))
     assert df.select(json_kind("v")).first()[0] == kind

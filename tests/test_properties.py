@@ -31,6 +31,7 @@ def test_dedup_is_idempotent(spark, rows):
 @SLOW
 @given(st.lists(st.one_of(st.none(), st.binary(max_size=8), st.sampled_from([b'{"id": 1}', b'{"id": null}', b"[1]", b"{'id': 1}"])), max_size=25))
 def test_outcomes_conserve_records(spark, values):
+    # Values are generated for the test, many deliberately not JSON.
     df = spark.createDataFrame(list(enumerate(values)), "record_id BIGINT, value BINARY")
     out = apply_handler(df).collect()
     assert len(out) == len(values)

@@ -38,6 +38,7 @@ def _run(q):
 def test_archive_resumes_without_loss_or_doubles(spark, scratch):
     landing = f"{scratch}/landing"
     src = TopicSource(format="parquet", path=landing, max_files_per_trigger=1)
+    # Made-up posts for the test, with a deliberately broken message.
     first = [_post(i) for i in range(5)] + ["{oops"]
     second = [_post(1)] + [_post(i) for i in range(5, 8)] + [None]
     _records(spark, 0, first).coalesce(2).write.mode("append").parquet(landing)
@@ -53,6 +54,7 @@ def test_archive_resumes_without_loss_or_doubles(spark, scratch):
 def test_warehouse_dedups_across_restarts(spark, scratch):
     landing = f"{scratch}/landing"
     src = TopicSource(format="parquet", path=landing)
+    # Made-up posts for the test; "[]" and "{}" are deliberately not posts.
     _records(spark, 0, [_post(1, "good"), _post(2), _post(2, "bad"), "[]", "{}"]).write.mode("append").parquet(landing)
     args = (f"{scratch}/table", f"{scratch}/ckpt")
     _run(branches.start_warehouse(src.read_stream(spark), *args, trigger={"availableNow": True}))
@@ -91,6 +93,7 @@ def test_budget_admits_whole_batches_below_limit(spark, scratch):
 
 def test_fanout_branches_agree(spark, scratch):
     landing = f"{scratch}/landing"
+    # Made-up posts for the test, with deliberate junk and a null message.
     _records(spark, 0, [_post(1, "good"), _post(1, "good"), "junk", None]).write.mode("append").parquet(landing)
     report = run_post_stream(spark, TopicSource(format="parquet", path=landing), f"{scratch}/out")
     assert {v["status"] for v in report.values()} == {"finished"}
