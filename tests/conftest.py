@@ -37,6 +37,15 @@ def sf001(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    """Folders of landed tables that brute-force checks run against (odd: nulls and repeats)."""
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 @pytest.fixture
 def scratch(spark):
     from murmur.session import fresh_dir

@@ -56,8 +56,8 @@ def decode(value):
 
 
 @pytest.fixture(scope="module")
-def records(sf001):
-    t = pq.read_table(os.path.join(sf001, "feed_messages.parquet")).to_pydict()
+def records(tables):
+    t = pq.read_table(os.path.join(tables, "feed_messages.parquet")).to_pydict()
     rows = []
     for rid, ts, value in zip(t["record_id"], t["kafka_ts"], t["value"]):
         post, raw = decode(value)
@@ -69,7 +69,7 @@ def _utc(x):
     return x.replace(tzinfo=UTC) if x.tzinfo is None else x.astimezone(UTC)
 
 
-def test_post_versions(spark, sf001, records):
+def test_post_versions(spark, tables, records):
     by_id = collections.defaultdict(list)
     for r in records:
         if r["post"]["id"] is not None:
@@ -79,25 +79,25 @@ def test_post_versions(spark, sf001, records):
         versions = {(r["post"]["timestamp"], r["post"]["body"]) for r in rs}
         if len(versions) >= 2:
             want[i] = (len(versions), len(rs), min(r["kafka_ts"] for r in rs), max(r["kafka_ts"] for r in rs))
-    got = {r.id: (r.versions, r.records, _utc(r.first_seen), _utc(r.last_seen)) for r in feed_jobs.post_versions(spark, sf001).collect()}
+    got = {r.id: (r.versions, r.records, _utc(r.first_seen), _utc(r.last_seen)) for r in feed_jobs.post_versions(spark, tables).collect()}
     assert got == want
 
 
-def test_top_communities_bounds(spark, sf001, records):
+def test_top_communities_bounds(spark, tables, records):
     counts = collections.Counter(r["post"]["subreddit"].strip(" ").lower() for r in records if r["post"]["subreddit"] is not None)
     n = sum(counts.values())
-    got = {r.community: r.records_est for r in feed_jobs.top_communities_approx(spark, sf001).collect()}
+    got = {r.community: r.records_est for r in feed_jobs.top_communities_approx(spark, tables).collect()}
     assert {c for c, k in counts.items() if k >= 0.01 * n} <= set(got)
     assert all(counts[c] >= 0.009 * n and abs(got[c] - counts[c]) <= 0.001 * n for c in got)
 
 
-def test_distinct_posts_daily(spark, sf001, records):
+def test_distinct_posts_daily(spark, tables, records):
     days = collections.defaultdict(list)
     for r in records:
         p = r["post"]
         if p["id"] is not None and p["timestamp"] is not None:
             days[p["timestamp"].date()].append(p["id"])
-    got = {r.day: (r.records, r.posts_est) for r in feed_jobs.distinct_posts_daily_approx(spark, sf001).collect()}
+    got = {r.day: (r.records, r.posts_est) for r in feed_jobs.distinct_posts_daily_approx(spark, tables).collect()}
     assert set(got) == set(days)
     for day, ids in days.items():
         exact = len(set(ids))
@@ -105,7 +105,7 @@ def test_distinct_posts_daily(spark, sf001, records):
         assert abs(got[day][1] - exact) <= max(2, 0.05 * exact)
 
 
-def test_feed_quality_report(spark, sf001, records):
+def test_feed_quality_report(spark, tables, records):
     def is_price(raw):
         return raw is not None and isinstance(raw.get("event"), str) and raw["event"].strip(" ").lower() == "price_update"
 
@@ -135,11 +135,11 @@ def test_feed_quality_report(spark, sf001, records):
         "resent": sum(len(s) - 1 for s in copies.values() if len(s) >= 2),
         "distinct_post_keys": len({(r["post"]["id"], r["post"]["timestamp"]) for r in posts if r["post"]["id"] is not None}),
     }
-    got = {r.metric: r.n for r in feed_jobs.feed_quality_report(spark, sf001).collect()}
+    got = {r.metric: r.n for r in feed_jobs.feed_quality_report(spark, tables).collect()}
     assert got == want
 
 
-def test_strict_post_decode_reasons(spark, sf001, records):
+def test_strict_post_decode_reasons(spark, tables, records):
     def reason(r):
         if r["raw"] is None:
             return "malformed"
@@ -151,14 +151,14 @@ def test_strict_post_decode_reasons(spark, sf001, records):
         return None
 
     want = collections.Counter(reason(r) for r in records)
-    got = collections.Counter(r.reason for r in feed_jobs.strict_post_decode(spark, sf001, publish=False).collect())
+    got = collections.Counter(r.reason for r in feed_jobs.strict_post_decode(spark, tables, publish=False).collect())
     assert got == want
 
 
-def test_trend_refresh_rounds(spark, sf001, records, data_root):
+def test_trend_refresh_rounds(spark, tables, records, data_root):
     import pyarrow.parquet as pq
 
-    t = pq.read_table(os.path.join(sf001, "feed_messages.parquet")).to_pydict()
+    t = pq.read_table(os.path.join(tables, "feed_messages.parquet")).to_pydict()
     order = sorted(range(len(records)), key=lambda i: (t["kafka_ts"][i], t["kafka_partition"][i], t["kafka_offset"][i]))
     full = len(order) // 500 * 500
 
@@ -170,7 +170,7 @@ def test_trend_refresh_rounds(spark, sf001, records, data_root):
     for pos, i in enumerate(order[:full]):
         p = records[i]["post"]
         want[(pos // 500, p["timestamp"], label(p["body"]))] += 1
-    rows = feed_jobs.trend_refresh(spark, sf001).collect()
+    rows = feed_jobs.trend_refresh(spark, tables).collect()
     got = collections.Counter((r.round, None if r.time is None else _utc(r.time), r.sentiment) for r in rows)
     assert got == want
     by_round = collections.defaultdict(list)

@@ -25,8 +25,8 @@ def label(text, pos="good", neg="bad"):
     return "positive" if pos in t else "negative" if neg in t else "neutral"
 
 
-def test_early_stopping_epochs(spark, sf001):
-    h = table(sf001, "training_history").sort_values("logged_at").groupby(["run_id", "epoch"]).tail(1)
+def test_early_stopping_epochs(spark, tables):
+    h = table(tables, "training_history").sort_values("logged_at").groupby(["run_id", "epoch"]).tail(1)
     want = {}
     for run, g in h.groupby("run_id"):
         best, last_improve, stop, best_epoch = None, -1, None, None
@@ -37,15 +37,15 @@ def test_early_stopping_epochs(spark, sf001):
                 stop = e
                 break
         want[run] = (g.epoch.nunique(), best_epoch, best, stop)
-    got = {r.run_id: (r.epochs_logged, r.best_epoch, r.best_val_loss, r.stop_epoch) for r in ops_jobs.early_stopping_epochs(spark, sf001).collect()}
+    got = {r.run_id: (r.epochs_logged, r.best_epoch, r.best_val_loss, r.stop_epoch) for r in ops_jobs.early_stopping_epochs(spark, tables).collect()}
     assert got == want
 
 
-def test_latency_quantiles_rank_bounds(spark, sf001):
-    ops = table(sf001, "service_ops").drop_duplicates("op_id")
+def test_latency_quantiles_rank_bounds(spark, tables):
+    ops = table(tables, "service_ops").drop_duplicates("op_id")
     ops = ops[ops.seconds.notna()]
     ops["day"] = ops.ts.dt.tz_convert("UTC").dt.date
-    got = {(r.stage, r.day): r for r in ops_jobs.latency_quantiles_approx(spark, sf001).collect()}
+    got = {(r.stage, r.day): r for r in ops_jobs.latency_quantiles_approx(spark, tables).collect()}
     assert len(got) == ops.groupby(["stage", "day"]).ngroups
     for (stage, day), g in ops.groupby(["stage", "day"]):
         v = np.sort(g.seconds.values)
@@ -58,47 +58,47 @@ def test_latency_quantiles_rank_bounds(spark, sf001):
             assert lo <= est <= hi
 
 
-def test_distinct_authors_bounds(spark, sf001):
-    p = table(sf001, "fetched_posts")
-    got = {r.subreddit: (r.posts, r.authors_est) for r in post_jobs.distinct_authors_approx(spark, sf001).collect()}
+def test_distinct_authors_bounds(spark, tables):
+    p = table(tables, "fetched_posts")
+    got = {r.subreddit: (r.posts, r.authors_est) for r in post_jobs.distinct_authors_approx(spark, tables).collect()}
     for sub, g in p.groupby("subreddit"):
         exact = g.author.dropna().nunique()
         assert got[sub][0] == g.post_id.nunique()
         assert abs(got[sub][1] - exact) <= max(2, 0.1 * exact)
 
 
-def test_keyword_sentiment_custom(spark, sf001):
-    p = table(sf001, "fetched_posts")
+def test_keyword_sentiment_custom(spark, tables):
+    p = table(tables, "fetched_posts")
     want = collections.Counter((i, label(t, "moon", "dump")) for i, t in zip(p.post_id, p.title))
-    got = collections.Counter((r.post_id, r.label) for r in post_jobs.keyword_sentiment_custom(spark, sf001).collect())
+    got = collections.Counter((r.post_id, r.label) for r in post_jobs.keyword_sentiment_custom(spark, tables).collect())
     assert got == want
 
 
-def test_publish_round_trips(spark, sf001):
-    p = table(sf001, "fetched_posts")
-    msgs = [json.loads(r.value) for r in post_jobs.fetched_posts_publish(spark, sf001).collect()]
+def test_publish_round_trips(spark, tables):
+    p = table(tables, "fetched_posts")
+    msgs = [json.loads(r.value) for r in post_jobs.fetched_posts_publish(spark, tables).collect()]
     assert len(msgs) == len(p)
     want = collections.Counter((i, s, t, b) for i, s, t, b in zip(p.post_id, p.subreddit, p.title, p.body.where(p.body.notna(), None)))
     assert collections.Counter((m["id"], m["subreddit"], m["title"], m["body"]) for m in msgs) == want
     for m in msgs[:200]:
         assert set(m) == {"id", "subreddit", "title", "body", "timestamp"}
-    ticks = table(sf001, "price_ticks")
-    got = collections.Counter(tuple(json.loads(r.value).get(k) for k in ("event", "coin", "price")) for r in market_jobs.price_updates_publish(spark, sf001).collect())
+    ticks = table(tables, "price_ticks")
+    got = collections.Counter(tuple(json.loads(r.value).get(k) for k in ("event", "coin", "price")) for r in market_jobs.price_updates_publish(spark, tables).collect())
     ticks = ticks.astype(object).where(ticks.notna(), None)
     assert got == collections.Counter(zip(ticks.event, ticks.coin, ticks.price))
 
 
-def test_results_batch_insert_keeps_every_row(spark, sf001):
-    p = table(sf001, "fetched_posts")
-    rows = post_jobs.results_batch_insert(spark, sf001).collect()
+def test_results_batch_insert_keeps_every_row(spark, tables):
+    p = table(tables, "fetched_posts")
+    rows = post_jobs.results_batch_insert(spark, tables).collect()
     assert len(rows) == len(p)
     want = collections.Counter((i, label(b if isinstance(b, str) else None)) for i, b in zip(p.post_id, p.body))
     assert collections.Counter((r.id, r.sentiment) for r in rows) == want
 
 
-def test_sentiment_trend_points(spark, sf001):
-    p = table(sf001, "fetched_posts").sort_values("fetched_at").groupby("post_id").last()
-    rows = sorted(post_jobs.sentiment_trend(spark, sf001).collect(), key=lambda r: r.point)
+def test_sentiment_trend_points(spark, tables):
+    p = table(tables, "fetched_posts").sort_values("fetched_at").groupby("post_id").last()
+    rows = sorted(post_jobs.sentiment_trend(spark, tables).collect(), key=lambda r: r.point)
     assert [r.point for r in rows] == list(range(1, len(p) + 1))
     times = [r.time for r in rows]
     known = [t for t in times if t is not None]
@@ -106,8 +106,8 @@ def test_sentiment_trend_points(spark, sf001):
     assert collections.Counter(r.sentiment for r in rows) == collections.Counter(label(b if isinstance(b, str) else None) for b in p.body)
 
 
-def test_price_sequences_against_a_loop(spark, sf001):
-    t = table(sf001, "price_ticks").drop_duplicates("tick_id")
+def test_price_sequences_against_a_loop(spark, tables):
+    t = table(tables, "price_ticks").drop_duplicates("tick_id")
     t = t[t.event.str.strip().str.lower() == "price_update"].copy()
     t["coin"] = t.coin.str.strip().str.upper()
     cleaned = t.price.str.strip().str.replace(",", "", regex=False)
@@ -123,15 +123,15 @@ def test_price_sequences_against_a_loop(spark, sf001):
             split = "train" if ts[k] < cut else "validation" if ts[k - 9] >= cut else None
             if split:
                 want[(coin, int(ids[k]))] = (split, r[k - 9 : k - 1], r[k - 8 : k])
-    got = {(r.coin, r.end_tick_id): r for r in market_jobs.price_sequences_build(spark, sf001).collect()}
+    got = {(r.coin, r.end_tick_id): r for r in market_jobs.price_sequences_build(spark, tables).collect()}
     assert set(got) == set(want)
     for key, (split, x, y) in want.items():
         assert got[key].split == split
         assert np.allclose([v[0] for v in got[key].x], x, rtol=1e-12) and np.allclose(got[key].y, y, rtol=1e-12)
 
 
-def test_topic_snapshot_first_hundred(spark, sf001):
-    f = table(sf001, "feed_messages").sort_values(["kafka_ts", "kafka_partition", "kafka_offset"], kind="stable").head(100)
+def test_topic_snapshot_first_hundred(spark, tables):
+    f = table(tables, "feed_messages").sort_values(["kafka_ts", "kafka_partition", "kafka_offset"], kind="stable").head(100)
     want = collections.Counter()
     for pos, v in enumerate(f.value, start=1):
         try:
@@ -143,6 +143,6 @@ def test_topic_snapshot_first_hundred(spark, sf001):
                 want[(pos, k, json.dumps(val, sort_keys=True))] += 1
         else:
             want[(pos, None, None)] += 1
-    rows = feed_jobs.topic_snapshot(spark, sf001).collect()
+    rows = feed_jobs.topic_snapshot(spark, tables).collect()
     got = collections.Counter((r.position, r.field, None if r.value_json is None else json.dumps(json.loads(r.value_json), sort_keys=True)) for r in rows)
     assert got == want
