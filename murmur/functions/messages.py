@@ -117,15 +117,15 @@ def strict_json(value: str | Column = "value") -> Column:
 
     Null for a null value, empty bytes, invalid UTF-8 or text that is not JSON
     (single-quoted and truncated documents included). Spark's parser stops after
-    the first document, so text with anything after it is caught by also parsing
-    it wrapped as ``[text]`` (must be one element) and as ``{"a": text}``: content
-    after a document breaks at least one of the two.
+    the first document, so the text is parsed wrapped as ``{"a": text}`` (whose
+    member is the value returned) and checked wrapped as ``[text]`` (must be one
+    element): content after a document breaks at least one of the two.
     """
     text = value_text(value)
+    member = F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit("}")))
     one_element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    as_member = F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit("}"))).isNotNull()
-    single = F.coalesce(one_element & as_member, F.lit(False))
-    return F.when(F.is_valid_utf8(text) & single, F.try_parse_json(text))
+    single = F.coalesce(one_element & member.isNotNull(), F.lit(False))
+    return F.when(F.is_valid_utf8(text) & single, F.variant_get(member, "$.a", "variant"))
 
 
 def json_kind(variant: str | Column) -> Column:
