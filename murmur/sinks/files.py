@@ -1,9 +1,15 @@
-"""File-system helpers for commit markers, through the cluster's Hadoop file system."""
+"""File-system helpers through the cluster's Hadoop file system: existence checks,
+small text files, and write-once folders for replay-safe batch outputs."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
+STAGING = "_staging"
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -49,6 +55,35 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def rename(spark: SparkSession, source: str, target: str) -> bool:
+    fs, src = _fs_path(spark, source)
+    _, dst = _fs_path(spark, target)
+    parent = dst.getParent()
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    return bool(fs.rename(src, dst))
+
+
+def write_once(spark: SparkSession, target: str, write: Callable[[str], None]) -> bool:
+    """Write a folder exactly once: ``write(path)`` goes to a hidden staging folder
+    that is then renamed to ``target``.
+
+    Returns ``False`` without writing when ``target`` already exists (a replay).
+    Readers never see a partial folder: names starting with ``_`` are hidden from
+    Spark's file sources, and the rename publishes the folder whole on file
+    systems with atomic directory rename. A staging folder left by a crashed
+    attempt stays hidden and is not reused.
+    """
+    if exists(spark, target):
+        return False
+    root, name = target.rstrip("/").rsplit("/", 1)
+    staging = f"{root}/{STAGING}/{name}-{uuid.uuid4().hex[:12]}"
+    write(staging)
+    if exists(spark, target):
+        return False
+    return rename(spark, staging, target)
+
+
 def drain(df) -> None:
     """Run a micro-batch to completion without writing anything.
 

@@ -5,7 +5,7 @@ counts the rows of batches already admitted. When it holds the batch is refused,
 the refusal is recorded and the query stops; otherwise the batch is archived and
 recorded in a ledger. Admitted rows therefore never exceed ``limit - 1``.
 
-The ledger is durable (one committed folder per admitted batch id), so the total
+The ledger is durable (one folder per admitted batch id, written once), so the total
 survives restarts and a replayed batch is not counted twice. A refused batch
 raises inside ``foreachBatch``, so Spark does not commit it: raising the limit
 later and restarting on the same checkpoint processes it again.
@@ -77,7 +77,7 @@ def start_budgeted_archive(
         rows, source = int(stats["n"]), stats["src"]
         if rows == 0:
             return
-        if files.committed(spark, entry):
+        if files.exists(spark, entry):
             admitted_before = True
             total_after = None
         else:
@@ -91,15 +91,12 @@ def start_budgeted_archive(
                     f"write budget of {limit} reached: {total} admitted, batch {batch_id} has {rows}"
                 )
             total_after = total + rows
-        if files.committed(spark, target):
+        out = batch.drop(*keep) if keep else batch
+        if not files.write_once(spark, target, lambda staging: out.write.options(**ARCHIVE_OPTIONS).json(staging)):
             files.drain(batch)
-        else:
-            out = batch.drop(*keep) if keep else batch
-            out.write.mode("append").options(**ARCHIVE_OPTIONS).json(target)
         if not admitted_before:
-            spark.createDataFrame(
-                [(batch_id, source, rows, total_after)], LEDGER_SCHEMA
-            ).coalesce(1).write.mode("append").parquet(entry)
+            entry_row = spark.createDataFrame([(batch_id, source, rows, total_after)], LEDGER_SCHEMA).coalesce(1)
+            files.write_once(spark, entry, lambda staging: entry_row.write.parquet(staging))
 
     w = posts.writeStream.queryName(name).option("checkpointLocation", checkpoint).outputMode("append")
     if trigger:
