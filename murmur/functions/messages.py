@@ -69,10 +69,23 @@ def parse_post(value: str | Column = "value") -> Column:
     return F.from_json(value_text(value), POST_SCHEMA, _UTC)
 
 
+def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add ``parsed`` as column ``name``, computed once per row.
+
+    A plain projection lets the optimizer copy the expression into any later
+    filter on its result (pushing the filter down), so a JSON parse would run
+    twice. Producing the column through a one-element generator keeps later
+    filters above it; the row count is unchanged (a null value gives a null).
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def decode_posts(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per message: the ``keep`` columns followed by the five post fields."""
-    parsed = df.select(*keep, parse_post(value).alias("_post"))
-    return parsed.select(*keep, *[F.col(f"_post.{f}").alias(f) for f in POST_FIELDS])
+    """One row per message: the ``keep`` columns followed by the five post fields.
+
+    The message is parsed once even when later steps filter on decoded fields.
+    """
+    return df.select(*keep, F.inline(F.array(parse_post(value))))
 
 
 def with_envelope(df: DataFrame, value: str = "value") -> DataFrame:
@@ -85,7 +98,8 @@ def with_envelope(df: DataFrame, value: str = "value") -> DataFrame:
     """
     text = value_text(value)
     env = F.from_json(text, ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    out = df.withColumn("_post", F.from_json(text, POST_SCHEMA, _UTC)).withColumn("_env", env)
+    both = F.struct(F.from_json(text, POST_SCHEMA, _UTC).alias("_post"), env.alias("_env"))
+    out = df.select("*", F.inline(F.array(both)))
     is_object = (
         F.col(value).isNotNull()
         & (F.length(text) > 0)

@@ -23,6 +23,7 @@ from murmur.functions.messages import (
     object_keys,
     strict_json,
     with_envelope,
+    with_parsed,
 )
 from murmur.functions.prices import price_number
 from murmur.functions.sentiment import label_posts
@@ -220,7 +221,7 @@ def message_kinds(feed: DataFrame) -> DataFrame:
 
 def feed_price_updates(feed: DataFrame) -> DataFrame:
     """Price-update objects in the post topic with their price read as a number."""
-    v = feed.select("record_id", "kafka_ts", strict_json("value").alias("_v"))
+    v = with_parsed(feed.select("record_id", "kafka_ts", "value"), "_v", strict_json("value")).drop("value")
     obj = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
     event = F.try_variant_get("_v", "$.event", "string")
     is_text = F.coalesce(F.schema_of_variant(F.try_variant_get("_v", "$.event", "variant")) == "STRING", F.lit(False))
@@ -241,7 +242,7 @@ def consumer_outcome(feed: DataFrame) -> DataFrame:
     ``decode`` when the value is not valid UTF-8 holding one standard JSON
     document; ``handler`` when it is not an object with a non-null ``id``.
     """
-    v = feed.withColumn("_v", strict_json("value"))
+    v = with_parsed(feed, "_v", strict_json("value"))
     reason = F.when(F.col("_v").isNull(), "decode").when(~has_json_id("_v"), "handler")
     return v.withColumn("reason", reason).drop("_v")
 

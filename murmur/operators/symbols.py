@@ -12,13 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from murmur.functions.messages import with_parsed
 from murmur.operators.ordering import global_positions
 
 _ENTRIES = "_entries"
 
 
 def _entries(payloads: DataFrame) -> DataFrame:
-    v = F.try_parse_json("body")
+    parsed = with_parsed(payloads, "_body", F.try_parse_json("body"))
+    v = F.col("_body")
     is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     arr = F.try_variant_get(v, "$.symbols", "array<variant>")
     good = F.forall(
@@ -28,9 +30,9 @@ def _entries(payloads: DataFrame) -> DataFrame:
     )
     valid = (F.col("http_status") == 200) & is_obj & F.coalesce(good, F.lit(False))
     symbols = F.transform(arr, lambda e: F.try_variant_get(e, "$.symbol", "string"))
-    return payloads.withColumn(
+    return parsed.withColumn(
         "symbols", F.coalesce(F.when(valid, symbols), F.array().cast("array<string>"))
-    )
+    ).drop("_body")
 
 
 def payload_symbols(payloads: DataFrame) -> DataFrame:
