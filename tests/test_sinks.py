@@ -65,3 +65,15 @@ def test_failed_attempt_leaves_nothing_visible(spark, scratch):
     assert append_results(df, table, "run-1") is True
     assert append_results(df, table, "run-1") is False
     assert read_results(spark, table).count() == 1
+
+
+def test_kafka_paths_need_the_connector(spark):
+    from murmur.streaming.source import TopicSource
+
+    # The Kafka connector is not on this classpath: both paths stop at the data source lookup.
+    source = TopicSource(options={"kafka.bootstrap.servers": "localhost:9092", "subscribe": "t"})
+    with pytest.raises(Exception, match="(?i)kafka"):
+        source.read_stream(spark)
+    df = spark.createDataFrame([("{}",)], "value STRING")
+    with pytest.raises(Exception, match="(?i)kafka"):
+        TopicConnector(options={"kafka.bootstrap.servers": "localhost:9092"}).write(df, "t")
