@@ -109,3 +109,12 @@ def test_sentiment_trend_without_columns_warns(spark):
     df = spark.createDataFrame([(1.0,)], "created_utc DOUBLE")
     with pytest.warns(UserWarning):
         assert sentiment_trend(df).count() == 0
+
+
+def test_ordering_on_empty_and_all_null_keys(spark):
+    empty = spark.createDataFrame([], "id BIGINT, k BIGINT")
+    assert global_positions(empty, [F.col("k")], F.col("k")).count() == 0
+    assert running_total(empty.withColumnRenamed("id", "n"), "k", "n").count() == 0
+    nulls = spark.createDataFrame([(i, None) for i in range(5)], "id BIGINT, k BIGINT")
+    got = global_positions(nulls, [F.col("k").asc_nulls_last(), F.col("id")], F.col("k")).collect()
+    assert sorted((r.position, r.id) for r in got) == [(i + 1, i) for i in range(5)]
