@@ -264,3 +264,11 @@ def test_branch_that_cannot_start_stops_the_others(spark, scratch):
         run_post_stream(spark, TopicSource(format="parquet", path=landing), f"{scratch}/out", topics=no_results_topic,
                         trigger={"processingTime": "1 second"}, timeout=60)
     assert not [q for q in spark.streams.active if q.name in ("archive", "results", "warehouse")]
+
+
+def test_fanout_on_an_empty_topic(spark, scratch):
+    landing = f"{scratch}/landing"
+    spark.createDataFrame([], LANDED_RECORD_SCHEMA).write.parquet(landing)
+    report = run_post_stream(spark, TopicSource(format="parquet", path=landing), f"{scratch}/out", timeout=120)
+    assert {v["status"] for v in report.values()} == {"finished"}
+    assert read_results(spark, FanoutPaths(f"{scratch}/out").results_table).count() == 0
