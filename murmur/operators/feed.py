@@ -11,7 +11,7 @@ deduplication and grouping shuffle those fields, never the message bytes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmur.functions.messages import (
@@ -32,7 +32,7 @@ from murmur.operators.ordering import global_positions, running_total
 TOPIC_ORDER = ("kafka_ts", "kafka_partition", "kafka_offset")
 
 
-def community(subreddit: str = "subreddit"):
+def community(subreddit: str = "subreddit") -> Column:
     """Community name with case and outer white space ignored (null stays null)."""
     return F.lower(F.trim(F.col(subreddit)))
 

@@ -9,7 +9,6 @@ import os
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
-import pytest
 
 from murmur.plans import feed_jobs, market_jobs, ops_jobs, post_jobs
 
