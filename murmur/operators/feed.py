@@ -436,3 +436,7 @@ def community_sentiment_hourly(feed: DataFrame) -> DataFrame:
         F.date_trunc("hour", "timestamp").alias("hour_start"),
         F.col("_v.sentiment").alias("sentiment"),
     ).agg(F.count(F.lit(1)).alias("posts"))
+
+RAW_ARCHIVE_PARTITIONED_SQL = _TIMED_POSTS_CTE + """
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, CAST(count(*) AS BIGINT) AS records FROM posts GROUP BY 1
+"""

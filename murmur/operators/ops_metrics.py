@@ -242,3 +242,9 @@ SELECT resource, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, CAST(count(*) AS BI
        avg(seconds) AS mean_seconds, max(seconds) AS max_seconds
 FROM ops GROUP BY 1, 2
 """
+
+THROUGHPUT_PER_MINUTE_SQL = """
+WITH ops AS (SELECT DISTINCT op_id, stage, ok, ts FROM service_ops)
+SELECT date_trunc('minute', ts AT TIME ZONE 'UTC') AS minute_start, CAST(count(*) AS BIGINT) AS processed
+FROM ops WHERE stage = 'message' AND ok GROUP BY 1
+"""

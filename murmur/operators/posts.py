@@ -192,3 +192,16 @@ SELECT post_id, subreddit, title, body, author, created_utc, score, num_comments
 FROM fetched_posts
 QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY fetched_at DESC) = 1
 """
+
+RESULTS_BATCH_INSERT_SQL = f"""
+SELECT post_id AS id, subreddit, title, body, {_LABEL_SQL} AS sentiment,
+       make_timestamp(CAST(round(created_utc * 1000000) AS BIGINT)) AS timestamp
+FROM fetched_posts
+"""
+
+KEYWORD_SENTIMENT_CUSTOM_SQL = """
+SELECT post_id, fetched_at AT TIME ZONE 'UTC' AS fetched_at,
+       CASE WHEN contains(lower(title), 'moon') THEN 'positive'
+            WHEN contains(lower(title), 'dump') THEN 'negative' ELSE 'neutral' END AS label
+FROM fetched_posts
+"""

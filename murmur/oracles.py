@@ -39,6 +39,10 @@ ORACLE_SQL: dict[str, str] = {
     "consumer_dead_letter": feed.CONSUMER_DEAD_LETTER_SQL,
     "late_post_report": feed.LATE_POST_REPORT_SQL,
     "community_activity_top": feed.COMMUNITY_ACTIVITY_TOP_SQL,
+    "raw_archive_partitioned": feed.RAW_ARCHIVE_PARTITIONED_SQL,
+    "throughput_per_minute_stream": ops_metrics.THROUGHPUT_PER_MINUTE_SQL,
+    "results_batch_insert": posts.RESULTS_BATCH_INSERT_SQL,
+    "keyword_sentiment_custom": posts.KEYWORD_SENTIMENT_CUSTOM_SQL,
     "symbol_catalog_load": symbols.SYMBOL_CATALOG_LOAD_SQL,
     "symbol_preview": symbols.SYMBOL_PREVIEW_SQL,
     "symbol_catalog_latest": symbols.SYMBOL_CATALOG_LATEST_SQL,
