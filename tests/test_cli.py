@@ -18,3 +18,12 @@ def test_runs_a_job_to_parquet(spark, scratch, data_root):
     assert main(["ops_counters", folder, "--out", f"{scratch}/out"]) == 0
     written = spark.read.parquet(f"{scratch}/out")
     assert sorted(map(tuple, written.collect())) == sorted(map(tuple, ops_jobs.ops_counters(spark, folder).collect()))
+
+
+def test_unknown_job_is_an_error(capsys):
+    import pytest
+
+    with pytest.raises(SystemExit) as exit_info:
+        main(["no_such_job", "/nowhere"])
+    assert exit_info.value.code == 2
+    assert "unknown job" in capsys.readouterr().err
