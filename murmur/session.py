@@ -29,20 +29,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     registered as the checkpoint directory; on a cluster the setting is required,
     because a machine-local folder is not visible to other executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; a shared folder is required on a cluster"
         )
-    root = tempfile.mkdtemp(prefix="murmur-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    # spark.checkpoint.dir itself cannot be changed once the session runs.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="murmur-"))
+    return _context_checkpoint_dir(spark).rstrip("/")
+
+
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The folder given to ``setCheckpointDir``, if any."""
+    found = spark.sparkContext._jsc.sc().getCheckpointDir()
+    return found.get() if found.isDefined() else None
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
