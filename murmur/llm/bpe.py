@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from murmur.llm.common import documents, free_name, stored
+from murmur.llm.common import documents, free_name, send_small_batches, stored
 from murmur.session import ship_package
 
 #: Contractions, then runs of letters, digits or other signs with at most one leading
@@ -56,8 +56,8 @@ def _vocabulary(ranks: bytes):
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
-    values = np.concatenate(arrays) if arrays else np.empty(0)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.astype(np.int32)))
+    values = np.concatenate(arrays) if arrays else np.empty(0, np.uint32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(np.int32)))
 
 
 def encode(text: Column, ranks: bytes) -> Column:
@@ -173,6 +173,7 @@ def encode_documents(
     Texts longer than ``chunk_chars`` are encoded in pieces, copies of one only once.
     """
     ship_package(docs.sparkSession)
+    send_small_batches(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     long = F.char_length(text) > chunk_chars
     digest = free_name(docs, "digest")

@@ -42,6 +42,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def send_small_batches(spark: SparkSession, size: str = "8m") -> None:
+    """Limit what Spark hands to Python at a time in this session.
+
+    Texts vary in length; batches are counted in rows by default and may be large.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

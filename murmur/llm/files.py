@@ -21,4 +21,5 @@ def new_file(uri: str, suffix: str):
     store, folder = open_folder(uri)
     store.create_dir(folder, recursive=True)
     name = f"{uuid.uuid4().hex}{suffix}"
-    return name, store.open_output_stream(f"{folder}/{name}")
+    # Names such as .zst must not make Arrow compress what is written.
+    return name, store.open_output_stream(f"{folder}/{name}", compression=None)

@@ -18,26 +18,40 @@ side and read together. Documents with a null id are stored first and have no ke
 
 from __future__ import annotations
 
+import functools
 import io
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm.common import documents, stored
+from murmur.llm.common import documents, send_small_batches, stored
 from murmur.llm.files import new_file, open_folder
 from murmur.session import fresh_dir, ship_package
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SHARDS = "name string, first_key long, n_docs long, n_ids long"
-#: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+#: Words whose ids a worker remembers from its latest texts, and as many from before.
+REMEMBERED_WORDS = 400_000
 
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
+#: Latin letters, then ASCII punctuation; an apostrophe may start a contraction.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+#: The vocabulary writes bytes that are no visible Latin-1 character as characters from
+#: 256 on, in order, and all others as the Latin-1 character.
+_HIDDEN = [b for b in range(256) if b <= 32 or 127 <= b <= 160 or b == 173]
+_BYTE_SYMBOLS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
+
+
+@functools.lru_cache(maxsize=1)
+def _word_ids(tokenizer: str) -> WordIds:
+    """One memory of words per Python worker, kept from task to task."""
+    return WordIds(tokenizer)
 
 
 class WordIds(dict):
@@ -50,30 +64,63 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
-        self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.dtype = np.dtype(f"<{self.code}")
         self.model = self.tokenizer.model
-        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.older: dict[str, bytes] = {}
+        self.punctuation: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
+        found = self[word] = self.older.get(word) or self._tokenize(word)
+        return found
+
+    def _tokenize(self, word: str) -> bytes:
         plain = _PLAIN_WORD.fullmatch(word)
-        if plain and plain[2]:
-            found = self[plain[1]] + self[plain[2]]
-        elif plain:
-            symbols = self.as_bytes(word.lower())[0][0]
-            found = np.array([t.id for t in self.model.tokenize(symbols)], self.dtype).tobytes()
+        if not plain:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        elif plain[2]:
+            return self[plain[1]] + self._marks(plain[2])
+        elif word.isascii():
+            return self._pack(self.model.tokenize(word.lower()))
         else:
-            found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
-        self[word] = found
-        return found
+            symbols = word.lower().encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+            return self._pack(self.model.tokenize(symbols))
+        return array(self.code, ids).tobytes()
+
+    def _marks(self, marks: str) -> bytes:
+        if marks not in self.punctuation:
+            self.punctuation[marks] = self._pack(self.model.tokenize(marks))
+        return self.punctuation[marks]
+
+    def _pack(self, tokens: list) -> bytes:
+        return array(self.code, [t.id for t in tokens]).tobytes()
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, each with an end id, and their counts.
 
-    def encode(self, text: str) -> bytes:
+        Each distinct word of the batch is looked up once.
+        """
         if len(self) > REMEMBERED_WORDS:
+            self.older = dict(self)
             self.clear()
-        return b"".join(map(self.__getitem__, text.split()))
+            self.punctuation.clear()
+        # A space before the mark that ends a word changes no id but leaves fewer distinct words.
+        apart = pc.replace_substring_regex(pc.fill_null(texts, ""), r"([a-z])([.,])([ \n])", r"\1 \2\3")
+        split = pc.ascii_split_whitespace(apart)
+        words = split.flatten().dictionary_encode()
+        known = [self[w] for w in words.dictionary.to_pylist()]
+        ids = np.frombuffer(b"".join(known), self.dtype)
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // self.dtype.itemsize
+        firsts = np.cumsum(sizes) - sizes
+        at = words.indices.to_numpy()
+        ends = np.cumsum(sizes[at])
+        # Position of every id of every word: the word's first id, then the next ones.
+        places = np.repeat(firsts[at] - ends + sizes[at], sizes[at]) + np.arange(ends[-1] if at.size else 0)
+        behind = np.concatenate([[0], ends])[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        return np.insert(ids[places], behind[1:], end_id), np.diff(behind) + 1
 
 
 def _mixed(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -130,7 +177,7 @@ def _write_index(uri: str, name: str, keys: np.ndarray, starts: np.ndarray, coun
     packed = io.BytesIO()
     np.savez(packed, sizes=np.array([b.size for b in index.levels], np.int64), **levels, **columns)
     store, folder = open_folder(uri)
-    with store.open_output_stream(f"{folder}/{name}.index") as f:
+    with store.open_output_stream(f"{folder}/{name}.index", compression=None) as f:
         f.write(packed.getvalue())
 
 
@@ -168,24 +215,23 @@ def write_token_files(docs: DataFrame, tokenizer: str, uri: str, end_id: int) ->
     ``tokenizer`` is the content of a tokenizer file. Returns the table of shards.
     """
     ship_package(docs.sparkSession)
+    send_small_batches(docs.sparkSession)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, name, out = None, None, None
         keys, counts = [], []
         for batch in batches:
             if out is None:
-                words = WordIds(tokenizer)
+                words = _word_ids(tokenizer)
                 name, out = new_file(uri, ".ids")
-                end = np.array([end_id], words.dtype).tobytes()
             keys += batch["doc_id"].to_pylist()
-            for text in batch["text"]:
-                ids = words.encode(text.as_py() or "") + end
-                counts.append(len(ids) // len(end))
-                out.write(ids)
+            ids, sizes = words.encode(batch["text"], end_id)
+            counts.append(sizes)
+            out.write(ids.tobytes())
         if out is None:
             return
         out.close()
-        sizes = np.array(counts, np.int64)
+        sizes = np.concatenate(counts)
         starts = np.cumsum(sizes) - sizes
         without = keys.count(None)
         # Rows that share a key are neighbours: one entry covers them.
