@@ -145,7 +145,7 @@ def learn_insults(labelled: DataFrame) -> tuple[tuple[str, float], ...]:
     words = F.split(F.lower("text"), r"[^\p{L}]+")
     rows = stored(labelled.select("toxic", words.alias("words")), "labelled-words")
     near = F.transform("words", lambda w, i: F.struct(w.alias("word"), F.pmod(F.xxhash64(F.get("words", i - 1)), F.lit(64)).cast("int").alias("left")))
-    pairs = rows.select("toxic", F.inline(F.array_distinct(near))).where("word != ''")
+    pairs = rows.select("toxic", F.inline(near)).where("word != ''")
     toxic = F.col("toxic") == 1
     seen = stored(
         pairs.groupBy("word").agg(
