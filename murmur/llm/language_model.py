@@ -54,10 +54,10 @@ class Model:
     burn_in: int = 2
     samples: int = 4
     seed: int = 11
-    bucket_chars: int = 48_000_000
+    bucket_chars: int = 16_000_000
 
 
-BLOCKS = "block string, bucket int, words binary, contexts binary, counts binary, doc_ids array<long>, ends binary, tokens binary"
+BLOCKS = "block string, bucket int, words binary, repeats binary, contexts binary, counts binary, doc_ids array<long>, ends binary, tokens binary"
 
 
 def _describe(word: str) -> tuple[int, int]:
@@ -68,6 +68,12 @@ def _describe(word: str) -> tuple[int, int]:
     return xxh64_intdigest(word) | 2, last % LETTERS * LETTERS + before % LETTERS
 
 
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each run of equal values as one value and its length."""
+    firsts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+    return values[firsts], np.diff(np.append(firsts, values.size)).astype(np.uint16)
+
+
 def _block(batch: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     """One row per bucket with the pairs of a batch of documents, and one with its tokens."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(batch["text"], "")))
@@ -96,11 +102,19 @@ def _block(batch: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     found, firsts = np.unique(bucket[order], return_index=True)
     parts = np.split(order, firsts[1:])
     none = [None] * len(parts)
+    # The pairs of a word are neighbours: its hash is stored once.
+    runs = [_runs(words[p]) for p in parts]
+    packed = {
+        "words": [w.tobytes() for w, _ in runs],
+        "repeats": [n.tobytes() for _, n in runs],
+        "contexts": [contexts[p].tobytes() for p in parts],
+        "counts": [counts[p].tobytes() for p in parts],
+    }
     return pa.RecordBatch.from_pydict(
         {
             "block": [uuid.uuid4().hex] * (len(parts) + 1),
             "bucket": pa.array([*found.tolist(), -1], pa.int32()),
-            **{name: pa.array([*(v[p].tobytes() for p in parts), None], pa.binary()) for name, v in (("words", words), ("contexts", contexts), ("counts", counts))},
+            **{name: pa.array([*values, None], pa.binary()) for name, values in packed.items()},
             "doc_ids": pa.array([*none, batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
             "ends": pa.array([*none, ends.astype(np.int64).tobytes()], pa.binary()),
             "tokens": pa.array([*none, place[tokens].tobytes()], pa.binary()),
@@ -176,10 +190,13 @@ class Restaurants:
         return chance(leaf, self.customers, at_leaf, parents[self.up]), sums
 
 
+def _joined(rows: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(rows[name].to_pylist()), kind)
+
+
 def _restaurants(rows: pa.Table) -> Restaurants:
-    return Restaurants(
-        *(np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in (("words", np.uint64), ("contexts", np.uint16), ("counts", np.uint32)))
-    )
+    words = np.repeat(_joined(rows, "words", np.uint64), _joined(rows, "repeats", np.uint16))
+    return Restaurants(words, _joined(rows, "contexts", np.uint16), _joined(rows, "counts", np.uint32))
 
 
 def _totals(pairs: DataFrame, model: Model) -> tuple[np.ndarray, int, int]:
@@ -214,7 +231,7 @@ def score_documents(docs: DataFrame, model: Model = Model()) -> DataFrame:
     ``train_tokens``, ``base_score`` (add-one unigrams) and ``score``, both log10.
     """
     ship_package(docs.sparkSession)
-    send_small_batches(docs.sparkSession, "16m")
+    send_small_batches(docs.sparkSession, "12m")
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce("train", F.lit(False)).alias("train"))
     buckets = 1 + int(rows.agg(F.sum(F.length("text"))).first()[0] or 0) // model.bucket_chars
 
@@ -222,7 +239,7 @@ def score_documents(docs: DataFrame, model: Model = Model()) -> DataFrame:
         return (_block(batch, buckets) for batch in batches if batch.num_rows)
 
     made = stored(rows.mapInArrow(blocks, BLOCKS), "text-blocks")
-    pairs = made.where("bucket >= 0").select("block", "bucket", "words", "contexts", "counts")
+    pairs = made.where("bucket >= 0").select("block", "bucket", "words", "repeats", "contexts", "counts")
     totals, types, tokens = _totals(pairs.drop("block"), model)
 
     def answer(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
@@ -233,27 +250,30 @@ def score_documents(docs: DataFrame, model: Model = Model()) -> DataFrame:
             chances = part.latest
             if sweep >= model.burn_in:
                 mean += found / model.samples
-        ends = np.cumsum([len(w) // 8 for w in rows["words"].to_pylist()])[:-1]
+        ends = np.cumsum([len(c) // 2 for c in rows["contexts"].to_pylist()])[:-1]
+        word_ends = np.cumsum([len(w) // 8 for w in rows["words"].to_pylist()])[:-1]
+        firsts = np.append(0, np.cumsum(_joined(rows, "repeats", np.uint16), dtype=np.int64)[:-1])
         logs = np.split(np.log10(mean)[part.requests].astype(np.float32), ends)
-        known = np.split(part.of_word[part.word][part.requests], ends)
+        known = np.split(part.of_word[part.word[part.requests[firsts]]], word_ends)
         return pa.table(
             {
                 "block": rows["block"],
                 "bucket": rows["bucket"],
                 "logs": pa.array([x.tobytes() for x in logs], pa.binary()),
+                "repeats": rows["repeats"],
                 "known": pa.array([x.astype(np.int64).tobytes() for x in known], pa.binary()),
             }
         )
 
-    answers = pairs.groupBy("bucket").applyInArrow(answer, "block string, bucket int, logs binary, known binary")
+    answers = pairs.groupBy("bucket").applyInArrow(answer, "block string, bucket int, logs binary, repeats binary, known binary")
 
     def add_up(texts: pa.Table, found: pa.Table) -> pa.Table:
         found = found.sort_by("bucket")
         at = np.frombuffer(texts["tokens"][0].as_py(), np.uint32)
         ends = np.frombuffer(texts["ends"][0].as_py(), np.int64)
         firsts = np.append(0, ends[:-1])
-        logs = np.frombuffer(b"".join(found["logs"].to_pylist()), np.float32)[at].astype(float)
-        counts = np.frombuffer(b"".join(found["known"].to_pylist()), np.int64)[at]
+        logs = _joined(found, "logs", np.float32)[at].astype(float)
+        counts = np.repeat(_joined(found, "known", np.int64), _joined(found, "repeats", np.uint16))[at]
         base = np.log10((counts + 1) / (tokens + types + 1))
         return pa.table(
             {

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm.common import documents, row_folds, send_small_batches, stored
+from murmur.llm.common import documents, let, row_folds, send_small_batches, stored
 from murmur.session import ship_package
 from murmur.sources.tables import read_table
 
@@ -143,9 +143,12 @@ def learn_insults(labelled: DataFrame) -> tuple[tuple[str, float], ...]:
     vocabulary over the bar.
     """
     words = F.split(F.lower("text"), r"[^\p{L}]+")
-    rows = stored(labelled.select("toxic", words.alias("words")), "labelled-words")
-    near = F.transform("words", lambda w, i: F.struct(w.alias("word"), F.pmod(F.xxhash64(F.get("words", i - 1)), F.lit(64)).cast("int").alias("left")))
-    pairs = rows.select("toxic", F.inline(near)).where("word != ''")
+
+    def group(word: Column) -> Column:
+        return F.pmod(F.xxhash64(word), F.lit(64)).cast("int")
+
+    near = let(words, lambda ws: F.transform(ws, lambda w, i: F.struct(w.alias("word"), group(F.get(ws, i - 1)).alias("left"))))
+    pairs = labelled.select("toxic", F.inline(near)).where("word != ''")
     toxic = F.col("toxic") == 1
     seen = stored(
         pairs.groupBy("word").agg(
@@ -191,7 +194,8 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, training_rows: int = TRAIN
     usable = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
     share = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, usable.count()))) < training_rows
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    labelled = stored(texts.join(usable.where(share), "doc_id").select("text", "toxic"), "labelled-texts")
+    # The sample is of bounded size; broadcasting it keeps the texts where they are.
+    labelled = stored(texts.join(F.broadcast(usable.where(share)), "doc_id").select("text", "toxic"), "labelled-texts")
     grammar = Grammar(learn_insults(labelled))
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
