@@ -58,6 +58,10 @@ RESULTS_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 PUBLISH_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+# A timestamp member whose text starts with a time of day instead of a date.
+_TIME_ONLY = r"""["']timestamp["']\s*:\s*["']\s*T?\d{1,2}:"""
+
+
 def value_text(value: str | Column = "value") -> Column:
     """Message bytes as text (bytes are not validated)."""
     c = F.col(value) if isinstance(value, str) else value
@@ -65,8 +69,19 @@ def value_text(value: str | Column = "value") -> Column:
 
 
 def parse_post(value: str | Column = "value") -> Column:
-    """Struct of the five post fields parsed permissively from message bytes."""
-    return F.from_json(value_text(value), POST_SCHEMA, _UTC)
+    """Struct of the five post fields parsed permissively from message bytes.
+
+    A timestamp that is only a time of day gives null: Spark would read it as a time
+    on the day the job runs.
+    """
+    text = value_text(value)
+    time_only = F.coalesce(text.rlike(_TIME_ONLY), F.lit(False))
+    # Inside transform the parsed struct is a variable, so the text is parsed once.
+    checked = F.transform(
+        F.array(F.from_json(text, POST_SCHEMA, _UTC)),
+        lambda p: F.when(time_only, p.withField("timestamp", F.lit(None).cast("timestamp"))).otherwise(p),
+    )
+    return F.element_at(checked, 1)
 
 
 def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
@@ -98,13 +113,15 @@ def with_envelope(df: DataFrame, value: str = "value") -> DataFrame:
     """
     text = value_text(value)
     env = F.from_json(text, ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    both = F.struct(F.from_json(text, POST_SCHEMA, _UTC).alias("_post"), env.alias("_env"))
+    both = F.struct(parse_post(value).alias("_post"), env.alias("_env"))
     out = df.select("*", F.inline(F.array(both)))
     is_object = (
         F.col(value).isNotNull()
         & (F.length(text) > 0)
         & F.col("_env").isNotNull()
         & F.col(f"_env.{_CORRUPT}").isNull()
+        # The parser stops after the first document; text behind it makes two elements or none.
+        & F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
     )
     out = out.select(
         "*",

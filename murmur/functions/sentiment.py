@@ -40,21 +40,6 @@ def label_posts(df: DataFrame, text: str = "body", out: str = "sentiment") -> Da
     return df.withColumn(out, sentiment_label(text))
 
 
-def keyword_classifier(positive: str, negative: str) -> Callable[[str | None], str]:
-    """A plain Python ``str -> str`` classifier following the keyword rule.
-
-    The rules are tried in order on the lower-cased text; the first keyword found
-    decides the label, and text matching none (or no text) is neutral.
-    """
-    rules = ((positive, POSITIVE), (negative, NEGATIVE))
-
-    def classify(text: str | None) -> str:
-        lowered = (text or "").lower()
-        return next((label for keyword, label in rules if keyword in lowered), NEUTRAL)
-
-    return classify
-
-
 def custom_classifier(fn: Callable[[str | None], str | None]) -> Callable[[Column], Column]:
     """Wrap a caller's ``str -> str`` function as an Arrow-batched column function.
 

@@ -33,25 +33,17 @@ def _reject_constant(name: str) -> Any:
     raise ValueError(f"not standard JSON: {name}")
 
 
-def _unique_members(pairs: list[tuple[str, Any]]) -> dict[str, Any]:
-    names = [k for k, _ in pairs]
-    if len(set(names)) != len(names):
-        raise ValueError("duplicate member names")
-    return dict(pairs)
-
-
 def parse_strict(value: bytes | None) -> Any:
     """Parse bytes as strict UTF-8 standard JSON; raises ``ValueError`` otherwise.
 
-    NaN and Infinity are rejected, and so are objects with repeated member names,
-    matching the column-expression reading used by the dead-letter reports.
+    NaN and Infinity are rejected. Of repeated member names the last value counts.
     """
     if value is None:
         raise ValueError("null value")
     text = bytes(value).decode("utf-8")
     if not text:
         raise ValueError("empty value")
-    return json.loads(text, parse_constant=_reject_constant, object_pairs_hook=_unique_members)
+    return json.loads(text, parse_constant=_reject_constant)
 
 
 def require_post_id(message: Any) -> None:
@@ -76,12 +68,12 @@ def apply_handler(
                 try:
                     message = parse_strict(raw)
                 except (ValueError, UnicodeDecodeError, TypeError) as exc:
-                    outcome.append(DEAD_LETTER), reason.append(DECODE), error.append(str(exc)[:500])
+                    outcome.append(DEAD_LETTER), reason.append(DECODE), error.append(str(exc))
                     continue
                 try:
                     handler(message)
                 except Exception as exc:
-                    outcome.append(DEAD_LETTER), reason.append(HANDLER), error.append(str(exc)[:500])
+                    outcome.append(DEAD_LETTER), reason.append(HANDLER), error.append(str(exc))
                     continue
                 outcome.append(ACCEPTED), reason.append(None), error.append(None)
             yield pd.DataFrame(

@@ -66,15 +66,21 @@ def post_created_at(posts: DataFrame) -> DataFrame:
     return c.select("post_id", "created_utc", epoch_to_timestamp("created_utc").alias("created_at"))
 
 
+def _labelled(posts: DataFrame) -> DataFrame:
+    """Add each body's label, null without a body: labels are cheaper to shuffle than bodies."""
+    return posts.withColumn("label", F.when(F.col("body").isNotNull(), sentiment_label("body")))
+
+
 def label_posts_by_id(posts: DataFrame) -> DataFrame:
     """Sentiment of each distinct post from its body; the title is ignored."""
-    c = distinct_posts(posts, "body")
-    return c.select("post_id", sentiment_label("body").alias("sentiment"))
+    c = distinct_posts(_labelled(posts), "label")
+    return c.select("post_id", F.coalesce("label", F.lit(NEUTRAL)).alias("sentiment"))
 
 
 def sentiment_by_community(posts: DataFrame) -> DataFrame:
     """Per community: distinct posts by sentiment and the positive share."""
-    c = distinct_posts(posts, "subreddit", "body").select("subreddit", sentiment_label("body").alias("s"))
+    c = distinct_posts(_labelled(posts), "subreddit", "label")
+    c = c.select("subreddit", F.coalesce("label", F.lit(NEUTRAL)).alias("s"))
     g = c.groupBy("subreddit").agg(
         F.count(F.lit(1)).alias("posts"),
         F.count_if(F.col("s") == POSITIVE).alias("positive"),
@@ -87,14 +93,14 @@ def sentiment_by_community(posts: DataFrame) -> DataFrame:
 def distinct_authors(posts: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per community: exact distinct posts and an HyperLogLog++ estimate of distinct authors.
 
-    With a single distinct aggregate Spark aggregates by (community, post_id)
-    first, so a hot community is spread over many tasks before the final merge.
+    The two are aggregated apart: together, Spark would shuffle one sketch per post.
     """
-    g = posts.groupBy("subreddit").agg(
-        F.count_distinct("post_id").alias("posts"),
-        F.approx_count_distinct("author", rsd).alias("authors_est"),
+    exact = posts.groupBy("subreddit").agg(F.count_distinct("post_id").alias("posts"))
+    authors = posts.groupBy(F.col("subreddit").alias("_community")).agg(
+        F.approx_count_distinct("author", rsd).alias("authors_est")
     )
-    return g.select("subreddit", "posts", F.col("authors_est").cast("long"))
+    joined = exact.join(authors, F.col("subreddit").eqNullSafe(F.col("_community")))
+    return joined.select("subreddit", "posts", F.col("authors_est").cast("long"))
 
 
 def latest_fetches(posts: DataFrame) -> DataFrame:
@@ -108,8 +114,8 @@ def latest_fetches(posts: DataFrame) -> DataFrame:
 
 def trend_points(posts: DataFrame) -> DataFrame:
     """Labelled points of distinct posts: ``created_utc`` and ``sentiment`` of the body."""
-    c = distinct_posts(posts, "created_utc", "body")
-    return c.select("created_utc", sentiment_label("body").alias("sentiment"))
+    c = distinct_posts(_labelled(posts), "created_utc", "label")
+    return c.select("created_utc", F.coalesce("label", F.lit(NEUTRAL)).alias("sentiment"))
 
 
 def sentiment_trend(points: DataFrame) -> DataFrame:

@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from murmur.functions.messages import with_parsed
+from murmur.functions.messages import strict_json, with_parsed
 from murmur.operators.ordering import global_positions
 
 _ENTRIES = "_entries"
 
 
 def _entries(payloads: DataFrame) -> DataFrame:
-    parsed = with_parsed(payloads, "_body", F.try_parse_json("body"))
+    parsed = with_parsed(payloads, "_body", strict_json("body"))
     v = F.col("_body")
     is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     arr = F.try_variant_get(v, "$.symbols", "array<variant>")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.functions.messages import epoch_to_timestamp
-from murmur.functions.sentiment import custom_classifier, keyword_classifier, sentiment_label
+from murmur.functions.sentiment import custom_classifier, sentiment_label
 from murmur.operators import posts
 from murmur.session import fresh_dir, use_utc
 from murmur.sinks.tables import append_results, create_results_table, merge_latest_fetches, read_results
@@ -44,13 +44,17 @@ def label_fetched_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return posts.label_posts_by_id(_posts(spark, tables_dir))
 
 
-# Keywords of the caller-supplied title classifier used by this job.
-TITLE_POSITIVE, TITLE_NEGATIVE = "moon", "dump"
+def title_mood(title: str | None) -> str:
+    """The classifier that this job supplies: hopes to the moon, fear of a dump."""
+    words = (title or "").lower()
+    if "moon" in words:
+        return "positive"
+    return "negative" if "dump" in words else "neutral"
 
 
 def keyword_sentiment_custom(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A caller-supplied Python classifier applied to titles, in Arrow batches."""
-    classify = custom_classifier(keyword_classifier(TITLE_POSITIVE, TITLE_NEGATIVE))
+    classify = custom_classifier(title_mood)
     p = _posts(spark, tables_dir)
     return p.select("post_id", "fetched_at", classify("title").alias("label"))
 

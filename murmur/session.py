@@ -17,7 +17,12 @@ UTC = "UTC"
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC, so day and hour truncation are UTC."""
+    """Pin the session time zone to UTC, so day and hour truncation are UTC.
+
+    Also lets JSON objects repeat a member name, the last value counting, as JSON
+    parsers commonly do.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone", None) != UTC:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 

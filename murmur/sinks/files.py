@@ -68,7 +68,8 @@ def write_once(spark: SparkSession, target: str, write: Callable[[str], None]) -
     """Write a folder exactly once: ``write(path)`` goes to a hidden staging folder
     that is then renamed to ``target``.
 
-    Returns ``False`` without writing when ``target`` already exists (a replay).
+    Raises ``OSError`` when the file system refuses the rename, so that a caller never
+    takes a lost write for a replay. Returns ``False`` without writing when ``target`` already exists (a replay).
     Readers never see a partial folder: names starting with ``_`` are hidden from
     Spark's file sources, and the rename publishes the folder whole on file
     systems with atomic directory rename. A staging folder left by a crashed
@@ -79,9 +80,11 @@ def write_once(spark: SparkSession, target: str, write: Callable[[str], None]) -
     root, name = target.rstrip("/").rsplit("/", 1)
     staging = f"{root}/{STAGING}/{name}-{uuid.uuid4().hex[:12]}"
     write(staging)
-    if exists(spark, target):
+    if not exists(spark, target) and rename(spark, staging, target):
+        return True
+    if exists(spark, target):  # another attempt published it meanwhile
         return False
-    return rename(spark, staging, target)
+    raise OSError(f"could not publish {staging} as {target}")
 
 
 def drain(df) -> None:

@@ -40,7 +40,7 @@ def supervise(
                 report[name] = {"status": BUDGET, "reason": "write budget reached"}
                 trouble = trouble or name
             else:
-                report[name] = {"status": FAILED, "reason": str(err).split("\n", 1)[0][:500]}
+                report[name] = {"status": FAILED, "reason": str(err)}
                 trouble = trouble or name
         if trouble is not None or (deadline is not None and time.monotonic() > deadline):
             status = STOPPED if trouble is not None else TIMEOUT

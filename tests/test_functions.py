@@ -6,7 +6,7 @@ import pytest
 
 from murmur.functions.messages import decode_posts, json_kind, object_keys, strict_json, with_envelope
 from murmur.functions.prices import price_number
-from murmur.functions.sentiment import custom_classifier, keyword_classifier, sentiment_label
+from murmur.functions.sentiment import custom_classifier, sentiment_label
 
 NOON = dt.datetime(2025, 1, 10, 12, 0, 0)
 
@@ -78,9 +78,9 @@ def test_sentiment_rule(spark, text, label):
 
 
 def test_custom_classifier_sees_nulls_and_unicode(spark):
-    classify = custom_classifier(keyword_classifier("moon", "dump"))
-    df = spark.createDataFrame([("To the MOON",), ("dump it",), (None,), ("café",)], "title STRING")
-    assert [r[0] for r in df.select(classify("title")).collect()] == ["positive", "negative", "neutral", "neutral"]
+    classify = custom_classifier(lambda t: "none" if t is None else t.upper())
+    df = spark.createDataFrame([("moon",), (None,), ("café",)], "title STRING")
+    assert [r[0] for r in df.select(classify("title")).collect()] == ["MOON", "none", "CAFÉ"]
 
 
 @pytest.mark.parametrize(
@@ -124,3 +124,18 @@ def test_strict_json_is_one_document(spark, text, kind):
     # The texts above are made up for the test; several are deliberately malformed.
     df = _values(spark, [text]).select(strict_json("value").alias("v"))
     assert df.select(json_kind("v")).first()[0] == kind
+
+
+@pytest.mark.parametrize(
+    "value,accepted,timed",
+    [
+        ('{"id": "1", "timestamp": "12:30"}', True, False),  # a time without a date
+        ('{"id": "1", "timestamp": "2026-02-03 12:30:00"}', True, True),
+        ('{"id": "1"} junk', False, False),
+        ("{'id': '1'}", True, False),
+        ('{"id": "1", "id": "2"}', True, False),
+    ],
+)
+def test_envelope_wants_one_document_and_a_date(spark, value, accepted, timed):
+    row = with_envelope(spark.createDataFrame([(value.encode(),)], "value BINARY")).first()
+    assert (row.is_object, row.timestamp is not None) == (accepted, timed)

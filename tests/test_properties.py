@@ -3,7 +3,7 @@
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from murmur.functions.sentiment import keyword_classifier, sentiment_label
+from murmur.functions.sentiment import sentiment_label
 from murmur.operators.handlers import apply_handler
 
 TEXT = st.one_of(st.none(), st.text(alphabet=st.sampled_from("goodbadGOODBAD xyzé ｇ"), max_size=12))
@@ -15,8 +15,8 @@ SLOW = settings(max_examples=15, deadline=None, suppress_health_check=[HealthChe
 def test_labels_are_never_null_and_follow_the_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "body STRING")
     got = [r[0] for r in df.select(sentiment_label("body")).collect()]
-    rule = keyword_classifier("good", "bad")
-    assert got == [rule(t) for t in texts]
+    lower = [(t or "").lower() for t in texts]
+    assert got == ["positive" if "good" in t else "negative" if "bad" in t else "neutral" for t in lower]
 
 
 @SLOW

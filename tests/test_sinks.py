@@ -12,14 +12,28 @@ from murmur.sinks.topics import TopicConnector, Topics, post_message, price_upda
 T0 = dt.datetime(2026, 2, 3, 4, 5, 6, 123456)
 
 
-def test_unknown_key_fails_before_writing(spark, scratch):
+def test_posts_reach_only_configured_topics(spark, scratch, sf001):
     conn = TopicConnector(format="text", root=f"{scratch}/topics")
-    df = spark.createDataFrame([('{"key": "value"}',)], "value STRING")
-    with pytest.raises(ValueError, match="invalid_topic"):
-        publish_by_key(df, "invalid_topic", conn)
+    posts = spark.read.parquet(f"{sf001}/fetched_posts.parquet").limit(50).select(post_message().alias("value"))
+    with pytest.raises(ValueError, match="archive"):
+        publish_by_key(posts, "archive", conn)
     assert not files.exists(spark, f"{scratch}/topics")
-    assert publish_by_key(df, "main", conn) == Topics().resolve("main")
-    assert [r.value for r in conn.read(spark, "cryptocurrency_events").collect()] == ['{"key": "value"}']
+    topic = publish_by_key(posts, "main", conn)
+    assert topic == Topics().resolve("main")
+    assert conn.read(spark, topic).count() == 50
+
+
+def test_refused_rename_is_an_error(spark, scratch, monkeypatch):
+    table = f"{scratch}/results"
+    create_results_table(spark, table)
+    rows = spark.createDataFrame([("1", "s", "t", "b", "neutral", T0)], "id STRING, subreddit STRING, title STRING, body STRING, sentiment STRING, timestamp TIMESTAMP")
+    with monkeypatch.context() as m:
+        m.setattr(files, "rename", lambda *_: False)
+        with pytest.raises(OSError, match="could not publish"):
+            append_results(rows, table, "load-1")
+    assert append_results(rows, table, "load-1")
+    assert not append_results(rows, table, "load-1")
+    assert read_results(spark, table).count() == 1
 
 
 def test_post_message_keeps_nulls_and_microseconds(spark):
