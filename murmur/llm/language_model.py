@@ -68,6 +68,21 @@ def _describe(word: str) -> tuple[int, int]:
     return xxh64_intdigest(word) | 2, last % LETTERS * LETTERS + before % LETTERS
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """An array as compressed bytes, all first bytes first: high bytes are mostly zero."""
+    from zstandard import ZstdCompressor
+
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    from zstandard import ZstdDecompressor
+
+    planes = np.frombuffer(ZstdDecompressor().decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each run of equal values as one value and its length."""
     firsts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
@@ -105,10 +120,10 @@ def _block(batch: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     # The pairs of a word are neighbours: its hash is stored once.
     runs = [_runs(words[p]) for p in parts]
     packed = {
-        "words": [w.tobytes() for w, _ in runs],
-        "repeats": [n.tobytes() for _, n in runs],
-        "contexts": [contexts[p].tobytes() for p in parts],
-        "counts": [counts[p].tobytes() for p in parts],
+        "words": [_pack(w) for w, _ in runs],
+        "repeats": [_pack(n) for _, n in runs],
+        "contexts": [_pack(contexts[p]) for p in parts],
+        "counts": [_pack(counts[p]) for p in parts],
     }
     return pa.RecordBatch.from_pydict(
         {
@@ -116,8 +131,8 @@ def _block(batch: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
             "bucket": pa.array([*found.tolist(), -1], pa.int32()),
             **{name: pa.array([*values, None], pa.binary()) for name, values in packed.items()},
             "doc_ids": pa.array([*none, batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
-            "ends": pa.array([*none, ends.astype(np.int64).tobytes()], pa.binary()),
-            "tokens": pa.array([*none, place[tokens].tobytes()], pa.binary()),
+            "ends": pa.array([*none, _pack(ends.astype(np.int64))], pa.binary()),
+            "tokens": pa.array([*none, _pack(place[tokens])], pa.binary()),
         }
     )
 
@@ -191,7 +206,11 @@ class Restaurants:
 
 
 def _joined(rows: pa.Table, name: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(rows[name].to_pylist()), kind)
+    return np.concatenate(_split(rows, name, kind))
+
+
+def _split(rows: pa.Table, name: str, kind: type) -> list[np.ndarray]:
+    return [_unpack(packed.as_py(), kind) for packed in rows[name]]
 
 
 def _restaurants(rows: pa.Table) -> Restaurants:
@@ -231,7 +250,7 @@ def score_documents(docs: DataFrame, model: Model = Model()) -> DataFrame:
     ``train_tokens``, ``base_score`` (add-one unigrams) and ``score``, both log10.
     """
     ship_package(docs.sparkSession)
-    send_small_batches(docs.sparkSession, "12m")
+    send_small_batches(docs.sparkSession, "8m")
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce("train", F.lit(False)).alias("train"))
     buckets = 1 + int(rows.agg(F.sum(F.length("text"))).first()[0] or 0) // model.bucket_chars
 
@@ -250,8 +269,8 @@ def score_documents(docs: DataFrame, model: Model = Model()) -> DataFrame:
             chances = part.latest
             if sweep >= model.burn_in:
                 mean += found / model.samples
-        ends = np.cumsum([len(c) // 2 for c in rows["contexts"].to_pylist()])[:-1]
-        word_ends = np.cumsum([len(w) // 8 for w in rows["words"].to_pylist()])[:-1]
+        ends = np.cumsum([len(c) for c in _split(rows, "contexts", np.uint16)])[:-1]
+        word_ends = np.cumsum([len(w) for w in _split(rows, "words", np.uint64)])[:-1]
         firsts = np.append(0, np.cumsum(_joined(rows, "repeats", np.uint16), dtype=np.int64)[:-1])
         logs = np.split(np.log10(mean)[part.requests].astype(np.float32), ends)
         known = np.split(part.of_word[part.word[part.requests[firsts]]], word_ends)
@@ -259,9 +278,9 @@ def score_documents(docs: DataFrame, model: Model = Model()) -> DataFrame:
             {
                 "block": rows["block"],
                 "bucket": rows["bucket"],
-                "logs": pa.array([x.tobytes() for x in logs], pa.binary()),
+                "logs": pa.array([_pack(x) for x in logs], pa.binary()),
                 "repeats": rows["repeats"],
-                "known": pa.array([x.astype(np.int64).tobytes() for x in known], pa.binary()),
+                "known": pa.array([_pack(x.astype(np.int64)) for x in known], pa.binary()),
             }
         )
 
@@ -269,8 +288,8 @@ def score_documents(docs: DataFrame, model: Model = Model()) -> DataFrame:
 
     def add_up(texts: pa.Table, found: pa.Table) -> pa.Table:
         found = found.sort_by("bucket")
-        at = np.frombuffer(texts["tokens"][0].as_py(), np.uint32)
-        ends = np.frombuffer(texts["ends"][0].as_py(), np.int64)
+        at = _unpack(texts["tokens"][0].as_py(), np.uint32)
+        ends = _unpack(texts["ends"][0].as_py(), np.int64)
         firsts = np.append(0, ends[:-1])
         logs = _joined(found, "logs", np.float32)[at].astype(float)
         counts = np.repeat(_joined(found, "known", np.int64), _joined(found, "repeats", np.uint16))[at]
