@@ -56,7 +56,7 @@ def test_handler_dead_letters_keep_bytes(spark):
     out = apply_handler(spark.createDataFrame(msgs, "record_id BIGINT, value BINARY"), require_post_id)
     rows = {r.record_id: r for r in out.collect()}
     assert [rows[i].outcome for i in range(1, 7)] == ["accepted", "dead_letter", "accepted", "dead_letter", "dead_letter", "accepted"]
-    assert [rows[i].reason for i in range(1, 7)] == [None, "handler", None, "decode", "decode", "decode"]
+    assert [rows[i].reason for i in range(1, 7)] == [None, "handler", None, "decode", "decode", None]
     assert bytes(rows[2].value) == b'{"other": 1}'
 
 
