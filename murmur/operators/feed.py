@@ -28,6 +28,7 @@ from murmur.functions.messages import (
 from murmur.functions.prices import price_number
 from murmur.functions.sentiment import label_posts
 from murmur.operators.ordering import global_positions, running_total
+from murmur.session import checkpoint_root
 
 TOPIC_ORDER = ("kafka_ts", "kafka_partition", "kafka_offset")
 
@@ -288,13 +289,14 @@ def refresh_rounds(feed: DataFrame, round_size: int = 500) -> DataFrame:
 
     Each round's points are numbered by post time (nulls last); a final partial
     round is not shown. Rounds are independent, so each is ordered by its own
-    window task of ``round_size`` rows.
+    window task of ``round_size`` rows. Records are decoded and labelled once, before
+    anything is sorted, and only times, labels and positions move.
     """
-    numbered = numbered_records(feed, "value")
-    total = feed.select(F.count(F.lit(1))).scalar()
-    full = F.floor(total / F.lit(round_size)) * round_size
-    kept = numbered.where(F.col("position") <= full)
-    d = label_posts(decode_posts(kept, "value", keep=("position",)))
+    checkpoint_root(feed.sparkSession)
+    labels = label_posts(decode_posts(feed, "value", keep=TOPIC_ORDER))
+    labels = labels.select(*TOPIC_ORDER, "timestamp", "sentiment").checkpoint()
+    full = labels.count() // round_size * round_size
+    d = numbered_records(labels, "timestamp", "sentiment").where(F.col("position") <= full)
     d = d.withColumn("round", F.floor((F.col("position") - 1) / round_size).cast("long"))
     w = Window.partitionBy("round").orderBy(F.col("timestamp").asc_nulls_last(), F.col("position"))
     return d.select(

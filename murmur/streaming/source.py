@@ -3,8 +3,8 @@
 Records from Kafka and from a landing folder are normalised to one layout:
 ``topic, kafka_partition, kafka_offset, kafka_ts, record_key, value`` plus, for
 landed records, ``record_id`` and ``batch_id``. Back-pressure is a per-trigger
-cap: offsets for Kafka (``maxOffsetsPerTrigger``), files for a landing folder
-(``maxFilesPerTrigger``; files are landed with a bounded number of records each).
+cap: offsets for Kafka (``maxOffsetsPerTrigger``), files or bytes for a landing folder
+(``maxFilesPerTrigger``, ``maxBytesPerTrigger``).
 """
 
 from __future__ import annotations
@@ -49,7 +49,8 @@ class TopicSource:
     ``format="kafka"`` reads a Kafka topic (``options`` carry ``kafka.*`` settings and
     ``subscribe``; the first start begins at ``startingOffsets``, default latest).
     Any other format reads landed record files under ``path`` with the landed
-    layout, ``max_files_per_trigger`` files per micro-batch.
+    layout, ``max_files_per_trigger`` files per micro-batch or, when it is set,
+    ``max_bytes_per_trigger`` bytes of files.
     """
 
     format: str = "kafka"
@@ -57,6 +58,7 @@ class TopicSource:
     path: str | None = None
     max_offsets_per_trigger: int | None = DEFAULT_MAX_PER_TRIGGER
     max_files_per_trigger: int | None = 1
+    max_bytes_per_trigger: int | None = None
     schema: StructType = LANDED_RECORD_SCHEMA
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
@@ -76,7 +78,9 @@ class TopicSource:
         if not self.path:
             raise ValueError("a landing-folder topic source needs a path")
         r = spark.readStream.format(self.format).schema(self.schema).options(**self.options)
-        if self.max_files_per_trigger:
+        if self.max_bytes_per_trigger:
+            r = r.option("maxBytesPerTrigger", str(self.max_bytes_per_trigger))
+        elif self.max_files_per_trigger:
             r = r.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
         return r.load(self.path)
 
