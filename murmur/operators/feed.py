@@ -384,13 +384,14 @@ FROM o
 
 # Posts decoded from double-quoted JSON objects; single-quoted objects carry no
 # timestamp in the landed data, so reports on posts with a timestamp can use it.
-_TIMED_POSTS_CTE = """
-WITH t AS (SELECT record_id, kafka_ts, TRY(decode(value)) AS txt FROM feed_messages),
+TIMED_POSTS_CTE = """
+WITH t AS (SELECT record_id, kafka_ts, kafka_partition, kafka_offset, TRY(decode(value)) AS txt FROM feed_messages),
 j AS (SELECT *, CASE WHEN txt IS NOT NULL AND txt <> '' AND json_valid(txt) AND json_type(txt) = 'OBJECT'
                      THEN txt END AS js FROM t),
 posts AS (
-  SELECT record_id, kafka_ts,
+  SELECT record_id, kafka_ts, kafka_partition, kafka_offset,
          json_extract_string(js, '$.id') AS id,
+         json_extract_string(js, '$.body') AS body,
          json_extract_string(js, '$.subreddit') AS subreddit,
          CASE WHEN json_type(js, '$.timestamp') = 'VARCHAR'
                    AND regexp_matches(json_extract_string(js, '$.timestamp'), '^[0-9]')
@@ -401,7 +402,7 @@ posts AS (
   FROM j)
 """
 
-LATE_POST_REPORT_SQL = _TIMED_POSTS_CTE + """
+LATE_POST_REPORT_SQL = TIMED_POSTS_CTE + """
 , d AS (SELECT DISTINCT record_id, kafka_ts, subreddit, ts FROM posts WHERE ts IS NOT NULL)
 SELECT lower(trim(subreddit)) AS community, CAST(kafka_ts AT TIME ZONE 'UTC' AS DATE) AS day,
        CAST(count(*) AS BIGINT) AS posts,
@@ -410,7 +411,7 @@ SELECT lower(trim(subreddit)) AS community, CAST(kafka_ts AT TIME ZONE 'UTC' AS
 FROM d GROUP BY 1, 2
 """
 
-COMMUNITY_ACTIVITY_TOP_SQL = _TIMED_POSTS_CTE + """
+COMMUNITY_ACTIVITY_TOP_SQL = TIMED_POSTS_CTE + """
 , p AS (SELECT lower(trim(subreddit)) AS community, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, id FROM posts
         WHERE id IS NOT NULL AND ts IS NOT NULL AND subreddit IS NOT NULL),
 g AS (SELECT day, community, count(DISTINCT id) AS posts FROM p GROUP BY 1, 2),
@@ -439,6 +440,6 @@ def community_sentiment_hourly(feed: DataFrame) -> DataFrame:
         F.col("_v.sentiment").alias("sentiment"),
     ).agg(F.count(F.lit(1)).alias("posts"))
 
-RAW_ARCHIVE_PARTITIONED_SQL = _TIMED_POSTS_CTE + """
+RAW_ARCHIVE_PARTITIONED_SQL = TIMED_POSTS_CTE + """
 SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, CAST(count(*) AS BIGINT) AS records FROM posts GROUP BY 1
 """

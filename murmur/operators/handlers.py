@@ -67,7 +67,7 @@ def apply_handler(
             for raw in pdf[value_col]:
                 try:
                     message = parse_strict(raw)
-                except (ValueError, UnicodeDecodeError, TypeError) as exc:
+                except (ValueError, TypeError, RecursionError) as exc:
                     outcome.append(DEAD_LETTER), reason.append(DECODE), error.append(str(exc))
                     continue
                 try:

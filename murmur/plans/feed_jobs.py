@@ -15,7 +15,7 @@ from murmur.functions.sentiment import label_posts
 from murmur.operators import feed
 from murmur.operators.handlers import apply_handler, dead_letters, require_post_id
 from murmur.session import fresh_dir, use_utc
-from murmur.sinks.topics import TopicConnector, Topics
+from murmur.sinks.topics import TopicConnector, Topics, dead_letter_message
 from murmur.sources.tables import FEED_MESSAGES, read_table
 from murmur.streaming.budget import DEFAULT_WRITE_LIMIT, budget_admissions
 
@@ -119,9 +119,7 @@ def consumer_dead_letter(spark: SparkSession, tables_dir: str) -> DataFrame:
     outcomes = apply_handler(_feed(spark, tables_dir).select("record_id", "value"), require_post_id)
     outcomes.write.parquet(f"{out}/outcomes")
     stored = spark.read.parquet(f"{out}/outcomes")
-    letters = dead_letters(stored).select(
-        F.to_json(F.struct("record_id", "reason", "error", F.base64("value").alias("value_base64"))).alias("value")
-    )
+    letters = dead_letters(stored).select(dead_letter_message().alias("value"))
     TopicConnector(format="text", root=f"{out}/topics").write(letters, Topics().resolve("dlq"))
     return stored.select("record_id", "outcome", "reason", "value")
 

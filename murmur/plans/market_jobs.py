@@ -9,9 +9,10 @@ from murmur.forecast.model import load_weights, score
 from murmur.forecast.sequences import build_sequences, check_training_data, latest_windows, validate_training_data
 from murmur.forecast.train import TrainConfig, train
 from murmur.operators import prices, symbols
+from murmur.operators.market_mood import hourly_prices_and_mood
 from murmur.session import fresh_dir, use_utc
 from murmur.sinks.topics import TopicConnector, Topics, price_update_message, publish_by_key
-from murmur.sources.tables import EXCHANGE_PAYLOADS, PRICE_TICKS, read_table
+from murmur.sources.tables import EXCHANGE_PAYLOADS, FEED_MESSAGES, PRICE_TICKS, read_table
 
 
 def _ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,6 +40,11 @@ def latest_price_per_coin(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.latest_price_per_coin(_ticks(spark, tables_dir))
 
 
+def price_sentiment_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly prices of every coin beside the sentiment of the posts written in that hour."""
+    return hourly_prices_and_mood(_ticks(spark, tables_dir), read_table(spark, tables_dir, FEED_MESSAGES))
+
+
 def price_updates_publish(spark: SparkSession, tables_dir: str, key: str = "main") -> DataFrame:
     """Publish each tick as a price-update message to the topic of ``key``; read it back."""
     topic = Topics().resolve(key)

@@ -69,10 +69,14 @@ class TopicConnector:
                 **self.options
             ).text(self.topic_path(topic))
 
-    def write_stream(self, messages: DataFrame, topic: str, checkpoint: str):
+    def write_stream(self, messages: DataFrame, topic: str, checkpoint: str, *, trigger: dict | None = None, name: str | None = None):
         """Start a streaming append of ``messages`` (a ``value`` column) to ``topic``."""
         w = messages.select(F.col("value").cast("string").alias("value")).writeStream.outputMode("append")
         w = w.option("checkpointLocation", checkpoint).options(**self.options)
+        if name:
+            w = w.queryName(name)
+        if trigger:
+            w = w.trigger(**trigger)
         if self.is_kafka:
             return w.format("kafka").option("topic", topic).start()
         return w.format("text").option("path", self.topic_path(topic)).start()
@@ -113,3 +117,15 @@ def post_message() -> Column:
 def price_update_message() -> Column:
     """A price tick as a price-update message with its stored text unchanged (nulls kept)."""
     return encode_json("event", "coin", "price", keep_nulls=True)
+
+
+def dead_letter_message() -> Column:
+    """A dead letter as JSON: its record, reason and error, and its original bytes in base64."""
+    return F.to_json(F.struct("record_id", "reason", "error", F.base64("value").alias("value_base64")))
+
+
+def read_dead_letters(spark: SparkSession, connector: TopicConnector, topics: Topics | None = None) -> DataFrame:
+    """The dead-letter topic as rows (``record_id``, ``reason``, ``value``, ``error``)."""
+    letters = connector.read(spark, (topics or Topics()).resolve("dlq"))
+    fields = F.from_json("value", "record_id BIGINT, reason STRING, error STRING, value_base64 STRING")
+    return letters.select(fields.alias("m")).select("m.record_id", "m.reason", F.unbase64("m.value_base64").alias("value"), "m.error")

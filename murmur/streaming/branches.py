@@ -86,14 +86,7 @@ def start_results(
 ) -> StreamingQuery:
     """Publish every labelled record to the topic of logical key ``results``."""
     topic = (topics or Topics()).resolve("results")
-    msgs = results_messages(records)
-    w = msgs.select(F.col("value").cast("string").alias("value")).writeStream.queryName(name)
-    w = w.option("checkpointLocation", checkpoint).outputMode("append").options(**connector.options)
-    if trigger:
-        w = w.trigger(**trigger)
-    if connector.is_kafka:
-        return w.format("kafka").option("topic", topic).start()
-    return w.format("text").option("path", connector.topic_path(topic)).start()
+    return connector.write_stream(results_messages(records), topic, checkpoint, trigger=trigger, name=name)
 
 
 def default_run_name(checkpoint: str) -> str:

@@ -272,3 +272,29 @@ def test_fanout_on_an_empty_topic(spark, scratch):
     report = run_post_stream(spark, TopicSource(format="parquet", path=landing), f"{scratch}/out", timeout=120)
     assert {v["status"] for v in report.values()} == {"finished"}
     assert read_results(spark, FanoutPaths(f"{scratch}/out").results_table).count() == 0
+
+
+def test_consumer_sets_failures_aside_across_a_restart(spark, scratch):
+    from murmur.sinks.topics import TopicConnector, read_dead_letters
+    from murmur.streaming.consumer import start_consumer
+
+    landing, conn = f"{scratch}/landing", TopicConnector(format="text", root=f"{scratch}/topics")
+    src = TopicSource(format="parquet", path=landing)
+    # Made-up messages: deliberately broken, nested too deeply, without an id, null and empty.
+    parts = [[_post(1), "{oops", "[" * 200_000], [_post(2), '{"id":null}', None, ""]]
+    for i, bodies in enumerate(parts):
+        _records(spark, i * 10, bodies).coalesce(1).write.mode("append").parquet(landing)
+        _run(start_consumer(src.read_stream(spark), conn, f"{scratch}/c", trigger={"availableNow": True}))
+    got = {r.record_id: (r.reason, r.value) for r in read_dead_letters(spark, conn).collect()}
+    assert got == {1: ("decode", b"{oops"), 2: ("decode", b"[" * 200_000), 11: ("handler", b'{"id":null}'), 12: ("decode", None), 13: ("decode", b"")}
+
+
+def test_every_micro_batch_size_is_kept(spark, scratch):
+    from murmur.streaming.aggregates import read_batch_sizes, start_batch_sizes
+
+    landing, batches = f"{scratch}/landing", 105
+    _records(spark, 0, [_post(i) for i in range(batches)]).coalesce(1).write.option("maxRecordsPerFile", 1).parquet(landing)
+    src = TopicSource(format="parquet", path=landing, max_files_per_trigger=1)
+    _run(start_batch_sizes(src.read_stream(spark), f"{scratch}/sizes", f"{scratch}/c", trigger={"availableNow": True}))
+    got = sorted(tuple(r) for r in read_batch_sizes(spark, f"{scratch}/sizes").collect())
+    assert got == [(i, 1) for i in range(batches)]
