@@ -89,11 +89,15 @@ def exact_groups(docs: DataFrame, index: DigestIndex) -> DataFrame:
 
 def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """The documents that stay, one row for each distinct text, with all their columns."""
-    key, digest, owner = (free_name(docs, n) for n in ("_id", "_digest", "_keep"))
-    keep = exact_groups(docs, index).where("kept").select(F.col("doc_id").alias(owner), "digest").distinct()
-    marked = docs.withColumn(key, F.col("doc_id").cast("long")).withColumn(digest, text_digest("text"))
-    same = marked[key].eqNullSafe(keep[owner]) & (marked[digest] == keep["digest"])
-    return marked.join(keep, same, "left_semi").dropDuplicates([key, digest]).select(*docs.columns)
+    key = free_name(docs, "_text_of_id")
+
+    def text_of_id(digest: Column) -> Column:
+        """One value for text and id, so that the join and the reduction share a shuffle."""
+        return F.concat_ws(":", F.hex(digest), F.col("doc_id").cast("long")).alias(key)
+
+    keep = exact_groups(docs, index).where("kept").select(text_of_id(F.col("digest")))
+    marked = docs.select("*", text_of_id(text_digest("text")))
+    return marked.join(keep, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
 
 
 def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
