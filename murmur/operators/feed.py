@@ -84,15 +84,18 @@ def decoded_feed(feed: DataFrame, *keep: str) -> DataFrame:
     return decode_posts(feed, "value", keep=tuple(keep))
 
 
-def strict_post_decode(feed: DataFrame) -> DataFrame:
-    """Decoded posts with a rejection reason: malformed, bad_field, no_id or null (accepted)."""
-    e = with_envelope(feed.select("record_id", "value"))
+def strict_post_decode(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decoded posts with a rejection reason: malformed, bad_field, no_id or null (accepted).
+
+    The ``keep`` columns of ``feed`` come first.
+    """
+    e = with_envelope(feed.select(*keep, "record_id", "value"))
     reason = (
         F.when(~F.col("is_object"), "malformed")
         .when(F.col("bad_timestamp"), "bad_field")
         .when(F.col("id").isNull(), "no_id")
     )
-    return e.select("record_id", "id", "subreddit", "title", "body", "timestamp", reason.alias("reason"), "value")
+    return e.select(*keep, "record_id", "id", "subreddit", "title", "body", "timestamp", reason.alias("reason"), "value")
 
 
 def feed_quality_report(feed: DataFrame) -> DataFrame:

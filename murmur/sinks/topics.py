@@ -81,6 +81,13 @@ class TopicConnector:
             return w.format("kafka").option("topic", topic).start()
         return w.format("text").option("path", self.topic_path(topic)).start()
 
+    def read_stream(self, spark: SparkSession, topic: str) -> DataFrame:
+        """Read a topic from its start as a stream of ``value`` texts."""
+        if self.is_kafka:
+            r = spark.readStream.format("kafka").option("startingOffsets", "earliest").options(**self.options)
+            return r.option("subscribe", topic).load().select(F.col("value").cast("string").alias("value"))
+        return spark.readStream.text(self.topic_path(topic))
+
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         """Read a topic back as a batch of ``(topic, value)`` rows."""
         if self.is_kafka:
@@ -126,6 +133,10 @@ def dead_letter_message() -> Column:
 
 def read_dead_letters(spark: SparkSession, connector: TopicConnector, topics: Topics | None = None) -> DataFrame:
     """The dead-letter topic as rows (``record_id``, ``reason``, ``value``, ``error``)."""
-    letters = connector.read(spark, (topics or Topics()).resolve("dlq"))
+    return parse_dead_letters(connector.read(spark, (topics or Topics()).resolve("dlq")))
+
+
+def parse_dead_letters(letters: DataFrame) -> DataFrame:
+    """What :func:`dead_letter_message` wrote, as rows again."""
     fields = F.from_json("value", "record_id BIGINT, reason STRING, error STRING, value_base64 STRING")
     return letters.select(fields.alias("m")).select("m.record_id", "m.reason", F.unbase64("m.value_base64").alias("value"), "m.error")

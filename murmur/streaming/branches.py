@@ -10,12 +10,14 @@
   nothing twice.
 
 Each branch reads the source on its own and recovers on its own from its own
-checkpoint.
+checkpoint. In strict mode the branches take only well-formed posts, and a fourth
+branch sends every other record to the dead-letter topic.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,22 +26,31 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from murmur.functions.messages import PUBLISH_TIMESTAMP_FORMAT, POST_FIELDS, POST_SCHEMA, decode_posts, encode_json
 from murmur.functions.sentiment import label_posts
+from murmur.operators.feed import strict_post_decode
 from murmur.sinks import files
-from murmur.sinks.tables import append_results, create_results_table
-from murmur.sinks.topics import Topics, TopicConnector
+from murmur.sinks.tables import RESULT_COLUMNS, append_results, create_results_table
+from murmur.sinks.topics import Topics, TopicConnector, dead_letter_message
 
 # JSON archive files keep timestamps to the microsecond, in UTC.
 ARCHIVE_OPTIONS = {"timestampFormat": PUBLISH_TIMESTAMP_FORMAT, "timeZone": "UTC"}
 
 
-def decoded(records: DataFrame) -> DataFrame:
-    """Records decoded as posts (five columns; junk as all-null rows)."""
+def decoded(records: DataFrame, strict: bool = False) -> DataFrame:
+    """Records decoded as posts: five columns, junk as all-null rows or, if ``strict``, left out."""
+    if strict:
+        return strict_post_decode(records).where(F.col("reason").isNull()).select(*POST_FIELDS)
     return decode_posts(records, "value")
 
 
-def labelled(records: DataFrame) -> DataFrame:
+def labelled(records: DataFrame, strict: bool = False) -> DataFrame:
     """Decoded posts with ``sentiment`` appended."""
-    return label_posts(decoded(records))
+    return label_posts(decoded(records, strict))
+
+
+def rejected(records: DataFrame) -> DataFrame:
+    """Dead-letter messages of the records that strict decoding refuses."""
+    refused = strict_post_decode(records).where(F.col("reason").isNotNull())
+    return refused.withColumn("error", F.lit(None).cast("string")).select(dead_letter_message().alias("value"))
 
 
 def _writer(df: DataFrame, name: str, checkpoint: str, trigger: dict | None):
@@ -53,11 +64,12 @@ def start_archive(
     checkpoint: str,
     *,
     partition_by_day: bool = False,
+    strict: bool = False,
     trigger: dict | None = None,
     name: str = "archive",
 ) -> StreamingQuery:
     """Append decoded posts to a JSON folder; with ``partition_by_day`` under ``day=YYYY-MM-DD``."""
-    posts = decoded(records)
+    posts = decoded(records, strict)
     w = _writer(posts.withColumn("day", F.to_date("timestamp")) if partition_by_day else posts, name, checkpoint, trigger)
     if partition_by_day:
         w = w.partitionBy("day")
@@ -70,9 +82,9 @@ def read_archive(spark: SparkSession, path: str, *, partitioned: bool = False) -
     return spark.read.schema(schema).options(**ARCHIVE_OPTIONS).json(path)
 
 
-def results_messages(records: DataFrame) -> DataFrame:
+def results_messages(records: DataFrame, strict: bool = False) -> DataFrame:
     """Labelled posts as results-topic messages: null fields left out, millisecond UTC time."""
-    return labelled(records).select(encode_json(*POST_FIELDS, "sentiment").alias("value"))
+    return labelled(records, strict).select(encode_json(*POST_FIELDS, "sentiment").alias("value"))
 
 
 def start_results(
@@ -81,12 +93,27 @@ def start_results(
     checkpoint: str,
     *,
     topics: Topics | None = None,
+    strict: bool = False,
     trigger: dict | None = None,
     name: str = "results",
 ) -> StreamingQuery:
     """Publish every labelled record to the topic of logical key ``results``."""
     topic = (topics or Topics()).resolve("results")
-    return connector.write_stream(results_messages(records), topic, checkpoint, trigger=trigger, name=name)
+    return connector.write_stream(results_messages(records, strict), topic, checkpoint, trigger=trigger, name=name)
+
+
+def start_dead_letters(
+    records: DataFrame,
+    connector: TopicConnector,
+    checkpoint: str,
+    *,
+    topics: Topics | None = None,
+    trigger: dict | None = None,
+    name: str = "dead_letters",
+) -> StreamingQuery:
+    """Send what strict decoding refuses to the dead-letter topic, with its bytes and reason."""
+    topic = (topics or Topics()).resolve("dlq")
+    return connector.write_stream(rejected(records), topic, checkpoint, trigger=trigger, name=name)
 
 
 def default_run_name(checkpoint: str) -> str:
@@ -94,14 +121,14 @@ def default_run_name(checkpoint: str) -> str:
     return "run" + hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
 
 
-def warehouse_rows(records: DataFrame, watermark: str | None = None) -> DataFrame:
+def warehouse_rows(records: DataFrame, watermark: str | None = None, strict: bool = False) -> DataFrame:
     """Labelled posts deduplicated on ``(id, timestamp)`` across the stream.
 
     Without ``watermark`` the dedup is exact and its state keeps every key; with a
     watermark delay (such as ``"2 days"``) state is bounded and posts whose
     timestamp is older than the watermark are dropped.
     """
-    rows = labelled(records)
+    rows = labelled(records, strict)
     if watermark:
         return rows.withWatermark("timestamp", watermark).dropDuplicates(["id", "timestamp"])
     return rows.dropDuplicates(["id", "timestamp"])
@@ -114,6 +141,7 @@ def start_warehouse(
     *,
     run_name: str | None = None,
     watermark: str | None = None,
+    strict: bool = False,
     trigger: dict | None = None,
     name: str = "warehouse",
 ) -> StreamingQuery:
@@ -126,8 +154,29 @@ def start_warehouse(
         if not append_results(batch, table_path, f"{prefix}-{batch_id:012d}"):
             files.drain(batch)
 
-    rows = warehouse_rows(records, watermark)
-    w = rows.writeStream.queryName(name).option("checkpointLocation", checkpoint).outputMode("append")
-    if trigger:
-        w = w.trigger(**trigger)
-    return w.foreachBatch(write_batch).start()
+    rows = warehouse_rows(records, watermark, strict)
+    return _writer(rows, name, checkpoint, trigger).foreachBatch(write_batch).start()
+
+
+def start_connector_warehouse(
+    records: DataFrame,
+    target: str,
+    checkpoint: str,
+    *,
+    format: str,
+    options: Mapping[str, str],
+    watermark: str | None = None,
+    trigger: dict | None = None,
+    name: str = "connector_warehouse",
+) -> StreamingQuery:
+    """Append deduplicated labelled posts to ``target`` through any Spark connector.
+
+    ``format`` and ``options`` go to the connector unchanged. A refused write fails the
+    query, and the batch is written after a restart. Connectors cannot tell a replayed
+    batch from a new one, so rows arrive at least once.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.select(*RESULT_COLUMNS).write.format(format).options(**options).mode("append").save(target)
+
+    return _writer(warehouse_rows(records, watermark), name, checkpoint, trigger).foreachBatch(write_batch).start()

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from murmur.functions.messages import decode_posts
+from murmur.functions.messages import POST_FIELDS, decode_posts
+from murmur.operators.feed import strict_post_decode
 from murmur.operators.ordering import running_total
 from murmur.sinks import files
 from murmur.streaming.branches import ARCHIVE_OPTIONS
@@ -32,6 +33,11 @@ class BudgetExceeded(RuntimeError):
     """Raised from a micro-batch that the write budget refuses."""
 
 
+def is_budget_stop(error: Exception) -> bool:
+    """True when a query failed because its write budget refused a batch."""
+    return BudgetExceeded.__name__ in str(error)
+
+
 def ledger_total(spark: SparkSession, ledger: str) -> int:
     if not any(n.startswith("batch=") for n in files.child_names(spark, ledger)):
         return 0
@@ -59,12 +65,16 @@ def start_budgeted_archive(
     *,
     limit: int = DEFAULT_WRITE_LIMIT,
     source_batch_col: str | None = "batch_id",
+    strict: bool = False,
     trigger: dict | None = None,
     name: str = "archive",
 ) -> StreamingQuery:
     """Archive decoded posts under a write budget; see the module docstring."""
     keep = (source_batch_col,) if source_batch_col and source_batch_col in records.columns else ()
-    posts = decode_posts(records, "value", keep=keep)
+    if strict:
+        posts = strict_post_decode(records, keep).where(F.col("reason").isNull()).select(*keep, *POST_FIELDS)
+    else:
+        posts = decode_posts(records, "value", keep=keep)
     spark = records.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

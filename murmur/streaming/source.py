@@ -38,6 +38,9 @@ LANDED_RECORD_SCHEMA = StructType(
     ]
 )
 
+# Kafka numbers records within a partition only; this id follows from a record's position.
+RECORD_ID = "xxhash64(topic, partition, offset) AS record_id"
+
 # Micro-batch cap of the main job: 100 messages per trigger.
 DEFAULT_MAX_PER_TRIGGER = 100
 
@@ -68,6 +71,7 @@ class TopicSource:
                 r = r.option("maxOffsetsPerTrigger", str(self.max_offsets_per_trigger))
             df = r.load()
             return df.select(
+                F.expr(RECORD_ID),
                 "topic",
                 F.col("partition").alias("kafka_partition"),
                 F.col("offset").alias("kafka_offset"),
@@ -89,6 +93,7 @@ class TopicSource:
         if self.format == "kafka":
             df = spark.read.format("kafka").option("startingOffsets", "earliest").options(**self.options).load()
             return df.select(
+                F.expr(RECORD_ID),
                 "topic",
                 F.col("partition").alias("kafka_partition"),
                 F.col("offset").alias("kafka_offset"),

@@ -18,7 +18,7 @@ def supervise(
     queries: Mapping[str, StreamingQuery],
     *,
     timeout: float | None = None,
-    is_budget_stop: Callable[[str], bool] = lambda name: False,
+    is_budget_stop: Callable[[Exception], bool] = lambda error: False,
     poll_seconds: float = 0.2,
 ) -> dict[str, dict]:
     """Wait for the queries; on the first failure or budget stop, stop the rest.
@@ -36,7 +36,7 @@ def supervise(
             err = q.exception()
             if err is None:
                 report[name] = {"status": FINISHED, "reason": None}
-            elif is_budget_stop(name):
+            elif is_budget_stop(err):
                 report[name] = {"status": BUDGET, "reason": "write budget reached"}
                 trouble = trouble or name
             else:

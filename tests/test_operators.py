@@ -118,3 +118,36 @@ def test_ordering_on_empty_and_all_null_keys(spark):
     nulls = spark.createDataFrame([(i, None) for i in range(5)], "id BIGINT, k BIGINT")
     got = global_positions(nulls, [F.col("k").asc_nulls_last(), F.col("id")], F.col("k")).collect()
     assert sorted((r.position, r.id) for r in got) == [(i + 1, i) for i in range(5)]
+
+
+def test_relabelling_counts_whole_words(spark, scratch):
+    from murmur.operators import relabel
+    from murmur.sinks.tables import read_results
+
+    # Made-up posts for the test.
+    bodies = ["goodbye", "GOOD-ish", "bad start, good end", "a badge", "bad", "été_good", "égood", "", None]
+    rows = [(str(i), "s", "t", body, None) for i, body in enumerate([*bodies, "bad"])]
+    rows[-1] = ("4", *rows[-1][1:])  # the same post again
+    posts = spark.createDataFrame(rows, "id STRING, subreddit STRING, title STRING, body STRING, timestamp TIMESTAMP")
+    relabelled = relabel.relabel(posts, relabel.whole_word_label)
+    assert {(r.old_sentiment, r.new_sentiment): r.records for r in relabel.label_changes(relabelled).collect()} == {
+        ("positive", "neutral"): 2, ("positive", "positive"): 3, ("negative", "neutral"): 1, ("negative", "negative"): 2, ("neutral", "neutral"): 2,
+    }
+    relabel.rebuild_results(relabelled, f"{scratch}/table")
+    stored = {r.id: r.sentiment for r in read_results(spark, f"{scratch}/table").collect()}
+    assert len(stored) == len(bodies) and stored["0"] == "neutral" and stored["1"] == "positive"
+
+
+def test_delivery_audit_shows_lost_doubled_and_altered_messages(spark):
+    from murmur.operators.delivery_audit import compare_deliveries
+
+    def rows(*values):
+        return spark.createDataFrame([(v, None) for v in values], "a STRING, b STRING")
+
+    def audit(source, messages):
+        return tuple(compare_deliveries(rows(*source), rows(*messages)).first())
+
+    assert audit(["x", "x", None], [None, "x", "x"]) == (3, 3, 0, 0)
+    assert audit(["x", "x", "y"], ["x", "y", "y"]) == (3, 3, 1, 1)
+    assert audit(["x", ""], ["X", None]) == (2, 2, 2, 2)
+    assert audit([], []) == (0, 0, 0, 0)

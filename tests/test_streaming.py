@@ -11,7 +11,9 @@ from murmur.plans.fanout import FanoutPaths, run_post_stream
 from murmur.sinks.tables import append_results, create_results_table, read_results
 from murmur.streaming import branches
 from murmur.streaming.budget import read_ledger, refused, start_budgeted_archive
-from murmur.sinks.topics import Topics
+from murmur.sinks.topics import TopicConnector, Topics, read_dead_letters
+from murmur.streaming import aggregates
+from murmur.streaming.consumer import replay_report, start_consumer, start_replay
 from murmur.streaming.source import LANDED_RECORD_SCHEMA, TopicSource
 
 T0 = dt.datetime(2026, 2, 1)
@@ -298,3 +300,59 @@ def test_every_micro_batch_size_is_kept(spark, scratch):
     _run(start_batch_sizes(src.read_stream(spark), f"{scratch}/sizes", f"{scratch}/c", trigger={"availableNow": True}))
     got = sorted(tuple(r) for r in read_batch_sizes(spark, f"{scratch}/sizes").collect())
     assert got == [(i, 1) for i in range(batches)]
+
+
+def test_strict_fanout_accounts_for_every_record(spark, scratch):
+    landing = f"{scratch}/landing"
+    source = TopicSource(format="parquet", path=landing)
+    # Made-up posts for the test, with deliberately broken messages.
+    parts = [[_post(1, "good"), _post(1, "good"), "junk", None], ['{"title":"no id"}', _post(2, ts="soon"), _post(1, "good"), _post(3)]]
+    for i, part in enumerate(parts):
+        _records(spark, i * 100, part).write.mode("append").parquet(landing)
+        report = run_post_stream(spark, source, f"{scratch}/out", strict=True)
+        assert {name: r["status"] for name, r in report.items()} == dict.fromkeys(["archive", "results", "warehouse", "dead_letters"], "finished")
+    letters = {r.record_id: r.reason for r in read_dead_letters(spark, TopicConnector(format="text", root=f"{scratch}/out/topics")).collect()}
+    assert letters == {2: "malformed", 3: "malformed", 100: "no_id", 101: "bad_field"}
+    paths = FanoutPaths(f"{scratch}/out")
+    assert branches.read_archive(spark, paths.archive).count() + len(letters) == 8
+    assert sorted(r.id for r in read_results(spark, paths.results_table).collect()) == ["p1", "p3"]
+
+
+def test_connector_refusing_a_write_gets_the_rows_after_a_restart(spark, scratch):
+    landing, args = f"{scratch}/landing", (f"{scratch}/table", f"{scratch}/ckpt")
+    stream = lambda: TopicSource(format="parquet", path=landing).read_stream(spark)
+    # Made-up posts for the test.
+    _records(spark, 0, [_post(1), _post(1), _post(2, "two\\nlines")]).write.parquet(landing)
+    refused = branches.start_connector_warehouse(stream(), *args, format="orc", options={"compression": "no such codec"}, trigger={"availableNow": True})
+    with pytest.raises(StreamingQueryException):
+        refused.awaitTermination()
+    _run(branches.start_connector_warehouse(stream(), *args, format="orc", options={}, trigger={"availableNow": True}))
+    rows = spark.read.orc(args[0]).collect()
+    assert sorted((r.id, r.body) for r in rows) == [("p1", "ok"), ("p2", "two\nlines")]
+
+
+def test_replay_publishes_recovered_letters_once(spark, scratch):
+    topics = TopicConnector(format="text", root=f"{scratch}/topics")
+    # Made-up messages for the test: single quotes, a price without an id, and deliberate junk.
+    messages = ["{'id':'a','n':1}", '{"event":" PRICE_UPDATE","coin":"x"}', "{oops", '{"title":"t"}', '{"id":"b"}', None]
+    _records(spark, 0, messages).write.parquet(f"{scratch}/landing")
+    stream = TopicSource(format="parquet", path=f"{scratch}/landing").read_stream(spark)
+    _run(start_consumer(stream, topics, f"{scratch}/c1", trigger={"availableNow": True}))
+    for _ in range(2):
+        _run(start_replay(spark, topics, f"{scratch}/c2", trigger={"availableNow": True}))
+    assert sorted(r.value for r in topics.read(spark, Topics().resolve("main")).collect()) == [
+        '{"coin":"x","event":" PRICE_UPDATE"}', '{"id":"a","n":1}',
+    ]
+    outcomes = {r.record_id: r.outcome for r in replay_report(spark, topics).collect()}
+    assert outcomes == {0: "recovered", 1: "recovered", 2: "kept", 3: "kept", 5: "kept"}
+
+
+def test_hourly_sentiment_ignores_posts_from_the_future(spark, scratch):
+    landing, args = f"{scratch}/landing", (f"{scratch}/out", f"{scratch}/ckpt")
+    stream = lambda: TopicSource(format="parquet", path=landing).read_stream(spark)
+    # Made-up posts for the test; the second is dated long after its arrival.
+    for start, posts in ((0, [_post(1), _post(2, ts="2027-01-01 00:00:00")]), (3600, [_post(3, "good"), _post(4, ts="2026-02-01 01:00:00")])):
+        _records(spark, start, posts).write.mode("append").parquet(landing)
+        _run(aggregates.start_hourly_sentiment(stream(), *args, trigger={"availableNow": True}))
+    rows = {(r.hour_start, r.sentiment): r.records for r in aggregates.read_hourly_sentiment(spark, args[0]).collect()}
+    assert rows == {(T0, "neutral"): 1, (T0, "positive"): 1, (T0 + dt.timedelta(hours=1), "neutral"): 1}
