@@ -192,6 +192,7 @@ def test_posts_table_merge_is_idempotent(spark, scratch):
     merge_latest_fetches(spark, f"{scratch}/posts", late)
     merge_latest_fetches(spark, f"{scratch}/posts", early)
     again = merge_latest_fetches(spark, f"{scratch}/posts", early)
+    assert spark.read.parquet(f"{scratch}/posts/merge=*").count() == 2
     assert sorted(tuple(r) for r in again.collect()) == [("a", 5, T0 + dt.timedelta(hours=2)), ("b", 1, T0)]
 
 
