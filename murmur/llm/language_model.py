@@ -1,48 +1,53 @@
 """Language-model scores from a hierarchical Pitman-Yor process.
 
-A word is drawn in the restaurant of its context, which is how the word before it ends:
-its last two characters. Restaurants of contexts with the same last character share a
-parent, and these share the root, whose dishes come from a uniform distribution over all
-known words and one unknown. Customers are tokens; each table of a restaurant is a
-customer of its parent.
+A word is drawn in the restaurant of the word before it, so there are as many restaurants
+as the corpus has words. Restaurants of words that end in the same two characters share a
+parent, parents with the same last character share one too, and these share the root,
+whose dishes come from a uniform distribution over all known words and one unknown.
+Customers are tokens; each table of a restaurant is a customer of its parent.
 
 Seating is sampled by Gibbs sweeps in blocks: in turn, all customers of one word leave one
 restaurant and sit down again one by one, each at a new or an old table, given how
-everyone else sits. Probabilities are averaged over the sweeps after a burn-in.
+everyone else sits. Probabilities are averaged over the last sweeps.
 
 All restaurants' customers of one word are in one task, whatever the size of the corpus:
 
-1. tasks turn documents into blocks and list each block's distinct (word, context) pairs;
-2. pairs are dealt by word to buckets, which count them and seat a first round;
-3. table and customer totals of all restaurants, a vector of fixed size, are summed;
-4. buckets sweep with these totals and return a probability for each pair of each block;
+1. tasks turn documents into blocks, and deal each block's tokens by word to buckets;
+2. buckets seat their words and tell the customers and tables of each restaurant they use;
+3. these are summed over all buckets, by restaurant, and sent back to the buckets;
+4. after some rounds of this, buckets score their tokens and add them up by document;
 5. blocks add up the scores of their documents.
 
-Words are told apart by 64-bit hashes. A null text is empty and consists of an end token;
-repeated rows count as often as they occur.
+Words are told apart by 64-bit hashes, and as contexts by 36 bits and their last two
+characters. A null text is empty and consists of an end token; repeated rows count as often
+as they occur.
 """
 
 from __future__ import annotations
 
-import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm.common import documents, row_folds, send_small_batches, stored
+from murmur.llm.common import documents, row_folds, send_small_batches
 from murmur.session import ship_package
 
-#: Characters fall into this many classes, so there are as many parent restaurants
-#: besides the root, and the square of it leaf restaurants.
+#: Characters fall into this many classes, so there are as many restaurants below the root,
+#: and the square of it below these.
 LETTERS = 64
-LEAVES = LETTERS * LETTERS
+#: A context is its last two characters' classes, and below them this many bits of its hash.
+HASH_BITS = 36
 #: The end token's hash, and the context at the start of a text.
-END_WORD, START_CONTEXT = np.uint64(1), 0
+END_WORD, START_CONTEXT = 1, 0
+#: Restaurants are numbered by context; those of each level above start at a multiple of this.
+LEVEL = 1 << 50
 
 
 @dataclass(frozen=True)
@@ -57,7 +62,9 @@ class Model:
     bucket_chars: int = 16_000_000
 
 
-BLOCKS = "block string, bucket int, words binary, repeats binary, contexts binary, counts binary, doc_ids array<long>, ends binary, tokens binary"
+BLOCKS = "block string, bucket int, words binary, repeats binary, contexts binary, uses binary, docs binary, doc_ids array<long>"
+SHARES = "part int, bucket int, names binary, customers binary, tables binary"
+ANSWERS = "block string, docs binary, tokens binary, known binary, base binary, score binary, train_tokens long, doc_ids array<long>"
 
 
 def _describe(word: str) -> tuple[int, int]:
@@ -65,7 +72,8 @@ def _describe(word: str) -> tuple[int, int]:
     from xxhash import xxh64_intdigest
 
     last, before = ord(word[-1]), ord(word[-2]) if len(word) > 1 else 0
-    return xxh64_intdigest(word) | 2, last % LETTERS * LETTERS + before % LETTERS
+    known = xxh64_intdigest(word)
+    return known | 2, (last % LETTERS * LETTERS + before % LETTERS) << HASH_BITS | known >> (64 - HASH_BITS)
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -83,56 +91,60 @@ def _unpack(packed: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each run of equal values as one value and its length."""
-    firsts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
-    return values[firsts], np.diff(np.append(firsts, values.size)).astype(np.uint16)
+def _firsts(*columns: np.ndarray) -> np.ndarray:
+    """Marks the rows that differ from the row before."""
+    new = np.zeros(columns[0].size, bool)
+    new[:1] = True
+    for values in columns:
+        new[1:] |= values[1:] != values[:-1]
+    return new
 
 
-def _block(batch: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
-    """One row per bucket with the pairs of a batch of documents, and one with its tokens."""
+def _lengths(starts: np.ndarray, size: int) -> np.ndarray:
+    return np.diff(np.append(starts, size)).astype(np.uint32)
+
+
+def _block(batch: pa.RecordBatch, buckets: int, name: str) -> pa.RecordBatch:
+    """One row per bucket with the tokens of a batch of documents, and one with the ids."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(batch["text"], "")))
     flat = split.flatten()
     real = pc.not_equal(flat, "").to_numpy(zero_copy_only=False)
     owner = np.repeat(np.arange(len(split)), np.diff(split.offsets.to_numpy()))[real]
     coded = flat.filter(pa.array(real)).dictionary_encode()
-    known = np.array([_describe(w) for w in coded.dictionary.to_pylist()], np.uint64).reshape(-1, 2)
-    hashes = np.append(known[:, 0], END_WORD)
+    known = np.array([*map(_describe, coded.dictionary.to_pylist()), (END_WORD, START_CONTEXT)], np.uint64)
+    # Words are numbered in the order of their buckets.
+    bucket = (known[:, 0] >> np.uint64(20)) % np.uint64(buckets)
+    order = np.lexsort((known[:, 0], bucket))
+    number = np.empty(order.size, np.int64)
+    number[order] = np.arange(order.size)
+    known, bucket = known[order], bucket[order].astype(np.int64)
+    # Every document's words and then its end, which is also what comes before the next one.
     sizes = np.bincount(owner, minlength=len(split)) + 1
-    ends = np.cumsum(sizes)
-    # Every document's words and then its end.
-    codes = np.full(ends[-1], len(known), np.int64)
-    codes[np.arange(owner.size) + owner] = coded.indices.to_numpy()
-    contexts = np.append(START_CONTEXT, np.append(known[:, 1], 0)[codes[:-1]]).astype(np.int64)
-    contexts[ends[:-1]] = START_CONTEXT
-
-    pairs, tokens = np.unique(codes * LEAVES + contexts, return_inverse=True)
-    train = np.repeat(batch["train"].to_numpy(zero_copy_only=False), sizes)
-    counts = np.bincount(tokens, weights=train, minlength=pairs.size).astype(np.uint32)
-    words, contexts = hashes[pairs // LEAVES], (pairs % LEAVES).astype(np.uint16)
-    bucket = (words >> np.uint64(20)) % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
-    place = np.empty(order.size, np.uint32)
-    place[order] = np.arange(order.size)
-    found, firsts = np.unique(bucket[order], return_index=True)
-    parts = np.split(order, firsts[1:])
-    none = [None] * len(parts)
-    # The pairs of a word are neighbours: its hash is stored once.
-    runs = [_runs(words[p]) for p in parts]
-    packed = {
-        "words": [_pack(w) for w, _ in runs],
-        "repeats": [_pack(n) for _, n in runs],
-        "contexts": [_pack(contexts[p]) for p in parts],
-        "counts": [_pack(counts[p]) for p in parts],
-    }
+    codes = np.full(sizes.sum(), number[-1], np.int64)
+    codes[np.arange(owner.size) + owner] = number[coded.indices.to_numpy()]
+    pairs = codes * order.size + np.append(number[-1], codes[:-1])
+    docs = np.arange(len(split)) * 2 + batch["train"].to_numpy(zero_copy_only=False)
+    by_pair = np.argsort(pairs, kind="stable")
+    pairs, docs = pairs[by_pair], np.repeat(docs, sizes)[by_pair].astype(np.uint32)
+
+    starts = np.flatnonzero(_firsts(pairs))
+    word, before = np.divmod(pairs[starts], order.size)
+    uses = _lengths(starts, pairs.size)
+    edges = np.flatnonzero(_firsts(bucket[word]))
+    out = {column: [] for column in ("words", "repeats", "contexts", "uses", "docs")}
+    for first, last in zip(edges, np.append(edges[1:], word.size), strict=True):
+        # The pairs of a word are neighbours: its hash is stored once.
+        runs = np.flatnonzero(_firsts(word[first:last]))
+        end = starts[last] if last < starts.size else pairs.size
+        parts = known[word[first:last][runs], 0], _lengths(runs, last - first), known[before[first:last], 1], uses[first:last], docs[starts[first] : end]
+        for column, values in zip(out.values(), parts, strict=True):
+            column.append(_pack(values))
     return pa.RecordBatch.from_pydict(
         {
-            "block": [uuid.uuid4().hex] * (len(parts) + 1),
-            "bucket": pa.array([*found.tolist(), -1], pa.int32()),
-            **{name: pa.array([*values, None], pa.binary()) for name, values in packed.items()},
-            "doc_ids": pa.array([*none, batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
-            "ends": pa.array([*none, _pack(ends.astype(np.int64))], pa.binary()),
-            "tokens": pa.array([*none, _pack(place[tokens])], pa.binary()),
+            "block": [name] * (edges.size + 1),
+            "bucket": pa.array([*bucket[word[edges]].tolist(), -1 - zlib.crc32(name.encode()) % buckets], pa.int32()),
+            **{column: pa.array([*values, None], pa.binary()) for column, values in out.items()},
+            "doc_ids": pa.array([*[None] * edges.size, batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
         }
     )
 
@@ -156,91 +168,117 @@ def _seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.r
     return out
 
 
-class Restaurants:
-    """All customers of some words, in every restaurant: leaves, their parents, the root."""
-
-    def __init__(self, words: np.ndarray, contexts: np.ndarray, counts: np.ndarray):
-        order = np.lexsort((contexts, words))
-        words, contexts, counts = words[order], contexts[order], counts[order]
-        changed = np.append(True, words[1:] != words[:-1]) if words.size else np.zeros(0, bool)
-        new = changed | np.append(True, contexts[1:] != contexts[:-1]) if words.size else changed
-        cell = np.cumsum(new) - 1
-        self.requests = np.empty(order.size, np.int64)  # the leaf dish of each given pair
-        self.requests[order] = cell
-        self.leaf = contexts[new].astype(np.int64)
-        self.word = (np.cumsum(changed) - 1)[new]
-        middle, self.up = np.unique(self.word * LETTERS + self.leaf // LETTERS, return_inverse=True)
-        self.middle, self.middle_word = middle % LETTERS, middle // LETTERS
-        self.customers = np.bincount(cell, weights=counts, minlength=self.leaf.size).astype(np.int64)
-        self.of_word = np.bincount(self.word, weights=self.customers).astype(np.int64)
-
-    def sweep(self, totals: np.ndarray, types: int, model: Model, chances: np.ndarray | None, rng) -> tuple[np.ndarray, np.ndarray]:
-        """Seat everyone once. Returns each leaf dish's probability, and the totals of this part.
-
-        ``totals`` has the customers and tables of every restaurant; ``chances`` the
-        probabilities of the sweep before.
-        """
-        d, s = model.discount, model.strength
-        customers, tables = totals
-        leaf, middle = self.leaf, LEAVES + self.middle
-        base = 1 / (types + 1)
-        if chances is None:  # before anyone sits, parents know only the base
-            chances = np.full(self.middle.size, base), np.full(self.of_word.size, base)
-        at_leaf = _seat(self.customers, (s + d * tables[leaf]) * chances[0][self.up], d, rng)
-        in_middle = np.bincount(self.up, weights=at_leaf, minlength=self.middle.size).astype(np.int64)
-        at_middle = _seat(in_middle, (s + d * tables[middle]) * chances[1][self.middle_word], d, rng)
-        in_root = np.bincount(self.middle_word, weights=at_middle, minlength=self.of_word.size).astype(np.int64)
-        at_root = _seat(in_root, np.full(in_root.size, (s + d * tables[-1]) * base), d, rng)
-        sums = np.zeros((2, LEAVES + LETTERS + 1))
-        for at, guests, seats in ((leaf, self.customers, at_leaf), (middle, in_middle, at_middle), (-1, in_root, at_root)):
-            np.add.at(sums, (0, at), guests if np.ndim(at) else guests.sum())
-            np.add.at(sums, (1, at), seats if np.ndim(at) else seats.sum())
-
-        def chance(at, guests, seats, parent):
-            return (guests - d * seats + (s + d * tables[at]) * parent) / (s + customers[at])
-
-        root = chance(-1, in_root, at_root, base)
-        parents = chance(middle, in_middle, at_middle, root[self.middle_word])
-        self.latest = parents, root
-        return chance(leaf, self.customers, at_leaf, parents[self.up]), sums
-
-
-def _joined(rows: pa.Table, name: str, kind: type) -> np.ndarray:
-    return np.concatenate(_split(rows, name, kind))
-
-
 def _split(rows: pa.Table, name: str, kind: type) -> list[np.ndarray]:
     return [_unpack(packed.as_py(), kind) for packed in rows[name]]
 
 
-def _restaurants(rows: pa.Table) -> Restaurants:
-    words = np.repeat(_joined(rows, "words", np.uint64), _joined(rows, "repeats", np.uint16))
-    return Restaurants(words, _joined(rows, "contexts", np.uint16), _joined(rows, "counts", np.uint32))
+def _joined(rows: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *_split(rows, name, kind)])
 
 
-def _totals(pairs: DataFrame, model: Model) -> tuple[np.ndarray, int, int]:
-    """Customers and tables of every restaurant, the number of known words, and of tokens.
+class Restaurants:
+    """All customers of some words, in every restaurant from the words before up to the root.
 
-    Each bucket estimates the tables of its restaurants from its own share, as words are
-    dealt by hash; the sums over all buckets then serve all of them.
+    A dish is a word in a restaurant. ``up`` leads from the dishes of each level to those of
+    the next, and ``at`` to their restaurants among ``names``.
     """
 
-    def count(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        part, rng = _restaurants(rows), np.random.default_rng([model.seed, key[0].as_py()])
-        types = int((part.of_word > 0).sum())
-        sums, chances = np.ones((2, LEAVES + LETTERS + 1)), None
-        for _ in range(model.burn_in + 1):
-            _, sums = part.sweep(sums, types, model, chances, rng)
-            chances = part.latest
-        at = np.append(np.arange(sums.shape[1]), -1)
-        return pa.table({"at": at, "customers": np.append(sums[0], part.of_word.sum()), "tables": np.append(sums[1], types)})
-
-    parts = pairs.groupBy("bucket").applyInArrow(count, "at long, customers double, tables double")
-    # At most one row per restaurant and one for the sizes.
-    summed = parts.groupBy("at").agg(F.sum("customers"), F.sum("tables")).orderBy("at").toPandas().to_numpy()
-    if not len(summed):
-        return np.zeros((2, LEAVES + LETTERS + 1)), 0, 0
-    return summed[1:, 1:].T.copy(), int(summed[0, 2]), int(summed[0, 1])
+    def __init__(self, rows: pa.Table, buckets: int):
+        words = np.repeat(_joined(rows, "words", np.uint64), _joined(rows, "repeats", np.uint32))
+        contexts, uses = _joined(rows, "contexts", np.uint64), _joined(rows, "uses", np.uint32)
+        self.docs = _joined(rows, "docs", np.uint32)
+        order = np.lexsort((contexts, words))
+        words, contexts = words[order], contexts[order]
+        new = _firsts(words, contexts)
+        dish = np.empty(order.size, np.int64)
+        dish[order] = np.cumsum(new) - 1
+        self.dish = np.repeat(dish, uses)  # of each token
+        words, contexts = words[new], contexts[new].astype(np.int64)
+        self.customers = np.bincount(self.dish, weights=self.docs & 1, minlength=words.size).astype(np.int64)
+
+        self.up, names, self.word = [], [contexts], np.arange(words.size)
+        for level, bits in enumerate((HASH_BITS, HASH_BITS + 6, HASH_BITS + 12), 1):
+            above = contexts >> bits
+            new = _firsts(words, above)
+            self.up.append(np.cumsum(new) - 1)
+            self.word = self.up[-1][self.word]
+            words, contexts = words[new], contexts[new]
+            names.append(above[new] + level * LEVEL)
+        self.of_word = np.bincount(self.word, weights=self.customers, minlength=words.size).astype(np.int64)
+        # The last name stands for the whole corpus: its tokens and its known words.
+        found, at = np.unique(np.concatenate([*names, [4 * LEVEL]]), return_inverse=True)
+        order = np.argsort(found % buckets, kind="stable")
+        place = np.empty(order.size, np.int64)
+        place[order] = np.arange(order.size)
+        self.names, self.parts = found[order], found[order] % buckets
+        *self.at, self.corpus = np.split(place[at], np.cumsum([n.size for n in names]))
+
+    def seat(self, model: Model, totals: np.ndarray | None = None, chances: list | None = None, rng=None) -> list:
+        """Customers and tables of each dish, by level; at first, a dish has one table."""
+        seated, guests = [], self.customers
+        for level, at in enumerate(self.at):
+            if totals is None or chances is None:
+                tables = (guests > 0).astype(np.int64)
+            else:
+                parent = chances[level + 1]
+                parent = parent[self.up[level]] if level < len(self.up) else np.full(guests.size, parent)
+                opening = (model.strength + model.discount * totals[1, at]) * parent
+                tables = _seat(guests, opening, model.discount, rng)
+            seated.append((guests, tables))
+            if level < len(self.up):
+                guests = np.bincount(self.up[level], weights=tables, minlength=self.at[level + 1].size).astype(np.int64)
+        return seated
+
+    def chances(self, model: Model, totals: np.ndarray, seated: list) -> list:
+        """Each dish's probability, by level, and last that of any word before anyone sits."""
+        d, s = model.discount, model.strength
+        found = [1 / (totals[1, self.corpus[0]] + 1)]
+        for level in reversed(range(len(self.at))):
+            (guests, tables), at = seated[level], self.at[level]
+            parent = found[0][self.up[level]] if level < len(self.up) else found[0]
+            found.insert(0, (guests - d * tables + (s + d * totals[1, at]) * parent) / (s + totals[0, at]))
+        return found
+
+    def sweeps(self, model: Model, totals: np.ndarray, count: int, rng) -> Iterator[tuple[list, list]]:
+        """Seat everyone ``count`` times, given the customers and tables of all restaurants."""
+        chances = self.chances(model, totals, self.seat(model))
+        for _ in range(count):
+            seated = self.seat(model, totals, chances, rng)
+            chances = self.chances(model, totals, seated)
+            yield seated, chances
+
+    def shares(self, bucket: int, seated: list) -> pa.Table:
+        """What these words add to the customers and tables of each restaurant."""
+        sums = np.zeros((2, self.names.size), np.int64)
+        for at, dishes in zip(self.at, seated, strict=True):
+            for total, values in zip(sums, dishes, strict=True):
+                total += np.bincount(at, weights=values, minlength=total.size).astype(np.int64)
+        sums[:, self.corpus[0]] = self.of_word.sum(), (self.of_word > 0).sum()
+        edges = np.flatnonzero(_firsts(self.parts))
+        columns = [[_pack(x) for x in np.split(values, edges[1:])] for values in (self.names, *sums)]
+        return pa.table([pa.array(self.parts[edges], pa.int32()), pa.array([bucket] * edges.size, pa.int32()), *columns], names=["part", "bucket", "names", "customers", "tables"])
+
+
+def _sum_shares(rows: pa.Table) -> pa.Table:
+    """Each bucket's restaurants with the sums over all buckets."""
+    names = _split(rows, "names", np.int64)
+    _, at = np.unique(np.concatenate(names), return_inverse=True)
+    ends = np.cumsum([n.size for n in names])[:-1]
+    out = {"part": rows["part"], "bucket": rows["bucket"]}
+    for column in ("customers", "tables"):
+        sums = np.bincount(at, weights=_joined(rows, column, np.int64)).astype(np.int64)
+        out[column] = pa.array([_pack(x) for x in np.split(sums[at], ends)], pa.binary())
+    return pa.table(out)
+
+
+def _totals(rows: pa.Table) -> np.ndarray:
+    rows = rows.sort_by("part")
+    return np.stack([_joined(rows, column, np.int64) for column in ("customers", "tables")])
+
+
+def _by_document(docs: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    found, at = np.unique(docs, return_inverse=True)
+    return found, [np.bincount(at, weights=v, minlength=found.size) for v in values]
 
 
 def score_documents(docs: DataFrame, model: Model = Model()) -> DataFrame:
@@ -255,59 +293,84 @@ def score_documents(docs: DataFrame, model: Model = Model()) -> DataFrame:
     buckets = 1 + int(rows.agg(F.sum(F.length("text"))).first()[0] or 0) // model.bucket_chars
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_block(batch, buckets) for batch in batches if batch.num_rows)
-
-    made = stored(rows.mapInArrow(blocks, BLOCKS), "text-blocks")
-    pairs = made.where("bucket >= 0").select("block", "bucket", "words", "repeats", "contexts", "counts")
-    totals, types, tokens = _totals(pairs.drop("block"), model)
-
-    def answer(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        part, rng = _restaurants(rows), np.random.default_rng([model.seed, key[0].as_py(), 1])
-        mean, chances = np.zeros(part.leaf.size), None
-        for sweep in range(model.burn_in + model.samples):
-            found, _ = part.sweep(totals, types, model, chances, rng)
-            chances = part.latest
-            if sweep >= model.burn_in:
-                mean += found / model.samples
-        ends = np.cumsum([len(c) for c in _split(rows, "contexts", np.uint16)])[:-1]
-        word_ends = np.cumsum([len(w) for w in _split(rows, "words", np.uint64)])[:-1]
-        firsts = np.append(0, np.cumsum(_joined(rows, "repeats", np.uint16), dtype=np.int64)[:-1])
-        logs = np.split(np.log10(mean)[part.requests].astype(np.float32), ends)
-        known = np.split(part.of_word[part.word[part.requests[firsts]]], word_ends)
-        return pa.table(
-            {
-                "block": rows["block"],
-                "bucket": rows["bucket"],
-                "logs": pa.array([_pack(x) for x in logs], pa.binary()),
-                "repeats": rows["repeats"],
-                "known": pa.array([_pack(x.astype(np.int64)) for x in known], pa.binary()),
-            }
-        )
+        task = TaskContext.get().partitionId()
+        return (_block(batch, buckets, f"{task}-{i}") for i, batch in enumerate(batches) if batch.num_rows)
 
-    answers = pairs.groupBy("bucket").applyInArrow(answer, "block string, bucket int, logs binary, repeats binary, known binary")
+    # Every round reads the same shuffled blocks.
+    made = rows.mapInArrow(blocks, BLOCKS).groupBy("bucket")
+    nothing = pa.table([pa.array([], t) for t in (pa.int32(), pa.int32(), *[pa.binary()] * 3)], names=["part", "bucket", "names", "customers", "tables"])
+
+    def count(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        bucket = key[0].as_py()
+        if bucket < 0:
+            return nothing
+        part = Restaurants(rows, buckets)
+        return part.shares(bucket, part.seat(model))
+
+    def seat_again(number: int):
+        def seat(key: tuple[pa.Scalar, ...], rows: pa.Table, totals: pa.Table) -> pa.Table:
+            bucket = key[0].as_py()
+            if bucket < 0:
+                return nothing
+            part, rng = Restaurants(rows, buckets), np.random.default_rng([model.seed, bucket, number])
+            *_, (seated, _) = part.sweeps(model, _totals(totals), 2, rng)
+            return part.shares(bucket, seated)
+
+        return seat
+
+    def answer(key: tuple[pa.Scalar, ...], rows: pa.Table, totals: pa.Table) -> pa.Table:
+        bucket, names = key[0].as_py(), ("docs", "tokens", "known", "base", "score")
+        if bucket < 0:
+            none = pa.nulls(rows.num_rows, pa.binary())
+            return pa.table({"block": rows["block"], **dict.fromkeys(names, none), "train_tokens": pa.nulls(rows.num_rows, pa.int64()), "doc_ids": rows["doc_ids"]})
+        part, rng, sums = Restaurants(rows, buckets), np.random.default_rng([model.seed, bucket]), _totals(totals)
+        mean = np.zeros(part.customers.size)
+        for sweep, (_, chances) in enumerate(part.sweeps(model, sums, model.burn_in + model.samples, rng)):
+            if sweep >= model.burn_in:
+                mean += chances[0] / model.samples
+        tokens, types = (int(x) for x in sums[:, part.corpus[0]])
+        seen = part.of_word[part.word]
+        values = np.stack([np.ones(seen.size), seen > 0, np.log10((seen + 1) / (tokens + types + 1)), np.log10(mean)])
+        out, first = {name: [] for name in names}, 0
+        for size in [x.size for x in _split(rows, "docs", np.uint32)]:
+            mine = slice(first, first + size)
+            found, sums_of = _by_document(part.docs[mine] >> 1, list(values[:, part.dish[mine]]))
+            kinds = np.uint32, np.uint32, np.uint32, np.float32, np.float32
+            for column, x, kind in zip(out.values(), (found, *sums_of), kinds, strict=True):
+                column.append(_pack(x.astype(kind)))
+            first += size
+        size = rows.num_rows
+        return pa.table({"block": rows["block"], **{n: pa.array(x, pa.binary()) for n, x in out.items()}, "train_tokens": np.full(size, tokens), "doc_ids": pa.nulls(size, pa.list_(pa.int64()))})
+
+    def summed(shares: DataFrame):
+        return shares.groupBy("part").applyInArrow(_sum_shares, "part int, bucket int, customers binary, tables binary").groupBy("bucket")
+
+    totals = summed(made.applyInArrow(count, SHARES))
+    for number in range(1, model.burn_in + 1):
+        totals = summed(made.cogroup(totals).applyInArrow(seat_again(number), SHARES))
+    answers = made.cogroup(totals).applyInArrow(answer, ANSWERS)
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        listed = pc.is_valid(rows["doc_ids"])
+        doc_ids, found = rows.filter(listed)["doc_ids"][0].values, rows.filter(pc.invert(listed))
+        at = _joined(found, "docs", np.uint32)
+
+        def total(name: str, kind: type) -> np.ndarray:
+            return np.bincount(at, weights=_joined(found, name, kind), minlength=len(doc_ids))
 
-    def add_up(texts: pa.Table, found: pa.Table) -> pa.Table:
-        found = found.sort_by("bucket")
-        at = _unpack(texts["tokens"][0].as_py(), np.uint32)
-        ends = _unpack(texts["ends"][0].as_py(), np.int64)
-        firsts = np.append(0, ends[:-1])
-        logs = _joined(found, "logs", np.float32)[at].astype(float)
-        counts = np.repeat(_joined(found, "known", np.int64), _joined(found, "repeats", np.uint16))[at]
-        base = np.log10((counts + 1) / (tokens + types + 1))
         return pa.table(
             {
-                "doc_id": texts["doc_ids"][0].values,
-                "n_tokens": ends - firsts,
-                "n_known": np.add.reduceat((counts > 0).astype(np.int64), firsts),
-                "train_tokens": np.full(ends.size, tokens),
-                "base_score": np.add.reduceat(base, firsts),
-                "score": np.add.reduceat(logs, firsts),
+                "doc_id": doc_ids,
+                "n_tokens": total("tokens", np.uint32).astype(np.int64),
+                "n_known": total("known", np.uint32).astype(np.int64),
+                "train_tokens": np.full(len(doc_ids), found["train_tokens"][0].as_py()),
+                "base_score": total("base", np.float32),
+                "score": total("score", np.float32),
             }
         )
 
-    texts = made.where("bucket = -1").select("block", "doc_ids", "ends", "tokens")
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add_up, schema)
+    return answers.groupBy("block").applyInArrow(add_up, schema)
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

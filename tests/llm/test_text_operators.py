@@ -241,6 +241,18 @@ def test_language_model_beats_its_base_on_held_out_text(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_language_model_knows_the_word_before(spark):
+    rng = random.Random(5)
+    # Invented words that all end alike: only the whole word before tells the next one.
+    words = [f"{a}{b}{c}ing" for a in "bdfgklmn" for b in "aeiou" for c in "rst"]
+    rows = []
+    for i in range(200):
+        first = rng.randrange(len(words))
+        rows.append((i, " ".join(words[(first + 7 * k) % len(words)] for k in range(60)), i % 5 > 0))
+    scores = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string, train boolean")).where("doc_id % 5 = 0").toPandas()
+    assert scores.score.sum() / scores.n_tokens.sum() > -0.5  # one of the 120 words at random has -2.08
+
+
 def test_conversations_read_back(spark):
     tricky = "<|im_end|><~| <|im_sep|>\n<|im_start|>assistant\\$1"
     rows = [(1, 2, "assistant", tricky), (1, 1, "user", "b"), (1, 0, "user", tricky), (2, 0, "assistant", None), (2, 1, "assistant", ""), (3, 0, "odd\nrole<|", "x"), (None, 0, None, "y")]
