@@ -2,13 +2,14 @@
 
 A bin is one sequence. Documents come in order of decreasing size, and each goes into the
 fullest bin that it fits and that may take it. A bin turns a document away when it holds
-a copy of the same text, or when the document's source has filled its share of the bin.
+a copy of the same text, or when the document's source would get more than its share of the
+bin. A document larger than the share is the only one of its source in a bin.
 
 Open bins are kept by the room they have left. For each amount of room, each source and
 each group of copies a bitmap tells which bins it concerns. The search starts at the
 document's size and goes on to the next larger room until the bitmaps leave a bin.
 
-A text longer than a bin fills whole bins with its pieces, and the rest is packed. Rows
+A text longer than a bin fills whole bins with its pieces, and the rest is packed by its size. Rows
 are dealt by hash to shards of about ``shard_rows``, each packed by one task, so copies
 and sources spread over all shards. Nothing is dropped: empty and null texts take a place
 without room, repeated rows are copies of each other, and rows may lack an id or source.
@@ -17,6 +18,7 @@ without room, repeated rows are copies of each other, and rows may lack an id or
 from __future__ import annotations
 
 from collections import defaultdict
+from heapq import heappop, heappush
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,13 +32,14 @@ PLACES = "bin string, place int, doc_id long, start long, size long, source stri
 
 
 class Bins:
-    """Open bins of one shard."""
+    """Open bins of one shard, for documents in order of decreasing size."""
 
     def __init__(self, capacity: int, source_share: float):
         self.capacity, self.share = capacity, capacity * source_share
         self.room: list[int] = []
         self.with_room = [0] * (capacity + 1)  # by room left: bitmap of bins
         self.closed_to: dict[str | None, int] = defaultdict(int)  # by source: bitmap of bins
+        self.closed: dict[str | None, list[tuple[float, int]]] = defaultdict(list)  # by source: heap of (-rest of its share, bin)
         self.has_text: dict[bytes, int] = defaultdict(int)  # by digest: bitmap of bins
         self.filled: dict[tuple[int, str | None], int] = defaultdict(int)
         self.rooms = 0  # bitmap of the amounts of room that some bin has
@@ -60,6 +63,9 @@ class Bins:
 
     def add(self, size: int, source: str | None, digest: bytes) -> int:
         """Place a document of at most the bin capacity; returns its bin."""
+        closed = self.closed[source]
+        while closed and -closed[0][0] >= size:
+            self.closed_to[source] ^= 1 << heappop(closed)[1]
         number = self._tightest(size, self.closed_to[source] | self.has_text[digest])
         if number is None:
             number = len(self.room)
@@ -70,8 +76,9 @@ class Bins:
         self.room[number] -= size
         self.has_text[digest] |= 1 << number
         self.filled[number, source] += size
-        if self.filled[number, source] >= self.share:
-            self.closed_to[source] |= 1 << number
+        # Closed until a document comes that fits into the rest of the share.
+        self.closed_to[source] |= 1 << number
+        heappush(closed, (self.filled[number, source] - self.share, number))
         return number
 
 
@@ -104,14 +111,17 @@ def pack(docs: DataFrame, size: Column, capacity: int = 4096, source_share: floa
                 column.append(value)
             placed[name] += 1
 
+        rests = []
         for row in members.sort_by(order).to_pylist():
             full, rest = divmod(row["size"], capacity)
             for i in range(full):
                 put(f"{shard}-w{whole}", row["doc_id"], i * capacity, capacity, row["source"])
                 whole += 1
             if rest or not full:
-                number = bins.add(rest, row["source"], row["digest"])
-                put(f"{shard}-{number}", row["doc_id"], full * capacity, rest, row["source"])
+                rests.append((rest, full * capacity, row))
+        for rest, start, row in sorted(rests, key=lambda r: -r[0]):
+            number = bins.add(rest, row["source"], row["digest"])
+            put(f"{shard}-{number}", row["doc_id"], start, rest, row["source"])
         types = [pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.string()]
         return pa.table([pa.array(c, t) for c, t in zip(out.values(), types, strict=True)], names=list(out))
 

@@ -223,6 +223,13 @@ def test_best_fit_takes_the_tightest_bin():
     assert bins.add(30, "d", b"3") == 0 and bins.add(30, "d", b"1") == 2  # the tighter bin 1 holds a copy
 
 
+def test_no_source_exceeds_its_share_of_a_bin():
+    bins = packing.Bins(100, source_share=0.5)
+    sizes = [(60, "a"), (49, "a"), (49, "a"), (30, "b"), (1, "a"), (1, "a")]
+    # The first is larger than the share and stays alone; the others of its source add up to 50 at most.
+    assert [bins.add(n, s, str(i).encode()) for i, (n, s) in enumerate(sizes)] == [0, 1, 2, 0, 1, 2]
+
+
 def test_language_model_beats_its_base_on_held_out_text(spark):
     rng = random.Random(4)
     # Two languages, told apart by their endings: the word before says which comes next.
