@@ -260,6 +260,15 @@ def test_language_model_knows_the_word_before(spark):
     assert scores.score.sum() / scores.n_tokens.sum() > -0.5  # one of the 120 words at random has -2.08
 
 
+def test_language_model_does_not_depend_on_the_number_of_buckets(spark):
+    rng = random.Random(6)
+    # Invented texts of one word each, so that one restaurant has most customers.
+    rows = [(i, f"{int(rng.paretovariate(0.7)) % 3000}th", i % 5 > 0) for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, train boolean")
+    one, many = (language_model.score_documents(docs, language_model.Model(bucket_chars=n)).where("doc_id % 5 = 0").toPandas() for n in (10**7, 500))
+    assert many.score.sum() / many.n_tokens.sum() == pytest.approx(one.score.sum() / one.n_tokens.sum(), abs=0.002)
+
+
 def test_conversations_read_back(spark):
     tricky = "<|im_end|><~| <|im_sep|>\n<|im_start|>assistant\\$1"
     rows = [(1, 2, "assistant", tricky), (1, 1, "user", "b"), (1, 0, "user", tricky), (2, 0, "assistant", None), (2, 1, "assistant", ""), (3, 0, "odd\nrole<|", "x"), (None, 0, None, "y")]
