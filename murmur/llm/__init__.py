@@ -5,6 +5,7 @@ Each module holds one operator: ``quality`` (adaptive quality rules), ``bpe``
 perfect-hash index), ``language_model`` (hierarchical Pitman-Yor scoring),
 ``toxicity`` (weighted pattern grammar), ``simhash`` (near-duplicates by vantage
 points), ``exact_dedup`` (persistent digest index), ``warc``
-(dictionary-compressed archives), ``packing`` (conflict-constrained best fit) and
-``chat`` (conversation formatting). ``common`` has what they share.
+(dictionary-compressed archives), ``packing`` (conflict-constrained best fit),
+``chat`` (conversation formatting), ``centroids`` (clustering with exact products),
+``slack_packing`` (token packing by subset sums) and ``phrases`` (collocations). ``common`` has what they share.
 """

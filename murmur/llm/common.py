@@ -17,6 +17,10 @@ SPACES = r"[\x20\x09-\x0D]+"
 #: never more hot keys than this number.
 HOT_KEYS = 1000
 
+#: Byte-level vocabularies write bytes that are no visible Latin-1 character as characters
+#: from 256 on, in order, and all others as the Latin-1 character.
+BYTE_SYMBOLS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b <= 32 or 127 <= b <= 160 or b == 173)}
+
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")

@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm.common import documents, send_small_batches, stored
+from murmur.llm.common import BYTE_SYMBOLS, documents, send_small_batches, stored
 from murmur.llm.files import new_file, open_folder
 from murmur.session import fresh_dir, ship_package
 
@@ -42,10 +42,6 @@ REMEMBERED_WORDS = 400_000
 
 #: Latin letters, then ASCII punctuation; an apostrophe may start a contraction.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
-#: The vocabulary writes bytes that are no visible Latin-1 character as characters from
-#: 256 on, in order, and all others as the Latin-1 character.
-_HIDDEN = [b for b in range(256) if b <= 32 or 127 <= b <= 160 or b == 173]
-_BYTE_SYMBOLS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 
 
 @functools.lru_cache(maxsize=1)
@@ -86,7 +82,7 @@ class WordIds(dict):
         elif word.isascii():
             return self._pack(self.model.tokenize(word.lower()))
         else:
-            symbols = word.lower().encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+            symbols = word.lower().encode().decode("latin-1").translate(BYTE_SYMBOLS)
             return self._pack(self.model.tokenize(symbols))
         return array(self.code, ids).tobytes()
 
