@@ -18,6 +18,7 @@ counted apart. An empty table gives no phrases.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -32,8 +33,8 @@ from murmur.session import ship_package
 
 #: Bits of the map of frequent words and pairs (16 MB).
 MAP_BITS = 1 << 27
-#: Entries a hash table may hold before it bursts, and a trie before it writes subtrees out.
-BURST, TRIE_ENTRIES = 8192, 800_000
+#: Rows that a table may hold before it bursts, and a task's tries before they write subtrees out.
+BURST, TRIE_ROWS = 50_000, 2_000_000
 COUNTS = "lang string, phrase string, size int, n long"
 #: Stands between pieces of text; it cannot be part of a word.
 BREAK = "."
@@ -47,60 +48,82 @@ def mixed(a: np.ndarray, b: np.ndarray | int) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(lang: str, words: list[str]) -> np.ndarray:
-    from xxhash import xxh64_intdigest
+def word_hashes(langs: np.ndarray | np.uint64, words: pa.Array) -> np.ndarray:
+    """A hash of each word (none is empty) and the language number beside it."""
+    if not len(words):
+        return np.empty(0, np.uint64)
+    ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1]
+    letters = np.frombuffer(words.buffers()[2], np.uint8)[ends[0] : ends[-1]].astype(np.uint64)
+    place = np.arange(letters.size) - np.repeat(ends[:-1] - ends[0], np.diff(ends))
+    weights = np.cumprod(np.full(place.max() + 1, 0x9E3779B97F4A7C15, np.uint64))
+    return mixed(np.add.reduceat((letters + np.uint64(1)) * weights[place], ends[:-1] - ends[0]), langs)
 
-    return np.fromiter((xxh64_intdigest(f"{lang} {w}") for w in words), np.uint64, len(words))
 
+def lang_number(lang: str) -> int:
+    return zlib.crc32(lang.encode())
 
-class Branch(dict):
-    """An inner node: what follows, by next word."""
+
+def added_up(counted: list[np.ndarray]) -> np.ndarray:
+    """Rows of word numbers and a count, with the counts of equal phrases added up by a hash table."""
+    rows = np.concatenate(counted)
+    names = [str(i) for i in range(rows.shape[1])]
+    table = pa.table([pa.array(np.ascontiguousarray(c)) for c in rows.T], names=names)
+    sums = table.group_by(names[:-1], use_threads=False).aggregate([(names[-1], "sum")])
+    return np.column_stack([sums[n].to_numpy() for n in (*names[:-1], f"{names[-1]}_sum")])
 
 
 class HatTrie:
-    """Counts of phrases, each a string of word numbers of four bytes."""
-
-    def __init__(self, burst: int = BURST):
-        self.burst = burst
-        self.root = Branch()
-        self.sizes: dict[bytes, int] = defaultdict(int)  # entries by first word
-        self.entries = 0
-
-    def add(self, phrases: list[bytes], counts: list[int]) -> None:
-        for phrase, n in zip(phrases, counts, strict=True):
-            node, depth = self.root, 0
-            while type(node) is Branch:
-                parent, word = node, phrase[depth : depth + 4]
-                node, depth = parent.get(word), depth + 4
-            if node is None:
-                node = parent[word] = {}
-            if phrase in node:
-                node[phrase] += n
-                continue
-            node[phrase] = n
-            self.entries += 1
-            self.sizes[phrase[:4]] += 1
-            if len(node) > self.burst and depth < len(phrase):
-                parent[word] = Branch()
-                for held, count in node.items():
-                    parent[word].setdefault(held[depth : depth + 4], {})[held] = count
-
-    def _held(self, node: dict) -> Iterator[tuple[bytes, int]]:
-        if type(node) is Branch:
-            for below in node.values():
-                yield from self._held(below)
-        else:
-            yield from node.items()
-
-    def take_largest(self, keep: int) -> list[tuple[bytes, int]]:
-        """Remove the largest subtrees until at most ``keep`` entries are left, and return what they held."""
-        out = []
-        for first in sorted(self.sizes, key=self.sizes.get, reverse=True):
-            if self.entries <= keep:
+    """Counts of phrases: rows of word numbers (from 1, filled up with 0) and a count at the end.
+
+    A node is a table of phrases until it outgrows ``burst`` rows; then it branches by the
+    next word. Rows that were added wait until they outnumber the table before they are
+    added up.
+    """
+
+    def __init__(self, burst: int = BURST, depth: int = 0):
+        self.burst, self.depth = burst, depth
+        self.below: dict[int, HatTrie] = {}
+        self.table: list[np.ndarray] = []
+        self.rows = self.settled = 0
+
+    def add(self, counted: np.ndarray) -> None:
+        if not self.below:
+            self.table.append(counted)
+            self.rows += len(counted)
+            if self.rows <= self.burst + self.settled:
+                return
+            counted = added_up(self.table)
+            self.table, self.rows, self.settled = [counted], len(counted), len(counted)
+            if self.rows <= self.burst or self.depth == counted.shape[1] - 1:
+                return
+            self.table = []
+        counted = counted[np.argsort(counted[:, self.depth], kind="stable")]
+        words, starts = np.unique(counted[:, self.depth], return_index=True)
+        for word, part in zip(words.tolist(), np.split(counted, starts[1:]), strict=True):
+            if word not in self.below:
+                self.below[word] = HatTrie(self.burst, self.depth + 1)
+            self.below[word].add(part)
+
+    def size(self) -> int:
+        return sum(t.size() for t in self.below.values()) if self.below else self.rows
+
+    def _held(self) -> list[np.ndarray]:
+        return [rows for t in self.below.values() for rows in t._held()] if self.below else self.table
+
+    def take_largest(self, keep: int) -> np.ndarray:
+        """Remove the largest subtrees until at most ``keep`` rows are left, and return what they held."""
+        if not self.below:
+            out, self.table, self.rows, self.settled = self.table, [], 0, 0
+            return added_up(out)
+        left, out = self.size(), []
+        for word, subtree in sorted(self.below.items(), key=lambda item: -item[1].size()):
+            if left <= keep:
                 break
-            out.extend(self._held(self.root.pop(first)))
-            self.entries -= self.sizes.pop(first)
-        return out
+            left -= subtree.size()
+            out += self.below.pop(word)._held()
+        if not self.below:
+            self.rows = self.settled = 0
+        return added_up(out)
 
 
 def split_words(texts: pa.Array) -> pa.DictionaryArray:
@@ -135,18 +158,18 @@ def count_words(texts: DataFrame) -> DataFrame:
 class FrequentMap:
     """A bitmap that holds a bit for every frequent word or pair."""
 
-    def __init__(self, phrases: DataFrame):
-        """``phrases``: (``lang``, ``phrase``) of one or two words."""
+    def __init__(self, phrases: DataFrame, size: int):
+        """``phrases``: (``lang``, ``phrase``) of ``size`` words, one or two."""
 
         def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                langs, names = batch["lang"].to_pylist(), batch["phrase"].to_pylist()
-                words = [name.split(" ") for name in names]
-                first = np.array([word_hashes(lang, w[:1])[0] for lang, w in zip(langs, words, strict=True)], np.uint64)
-                last = np.array([word_hashes(lang, w[-1:])[0] for lang, w in zip(langs, words, strict=True)], np.uint64)
-                pairs = np.array([len(w) == 2 for w in words], bool)
-                at = np.where(pairs, mixed(first, last), first) % np.uint64(MAP_BITS)
-                yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int64) + 1)], ["at"])
+                langs = np.array([lang_number(lang) for lang in batch["lang"].to_pylist()], np.uint64)
+                words = pc.split_pattern(batch["phrase"], " ")
+                hashes = word_hashes(langs, pc.list_element(words, 0))
+                if size == 2:
+                    hashes = mixed(hashes, word_hashes(langs, pc.list_element(words, 1)))
+                at = (hashes % np.uint64(MAP_BITS)).astype(np.int64) + 1
+                yield pa.RecordBatch.from_arrays([pa.array(at)], ["at"])
 
         parts = (
             phrases.select("lang", "phrase")
@@ -165,13 +188,13 @@ class FrequentMap:
         return (self.shared.value[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
-def phrases_in(codes: np.ndarray, linked: np.ndarray, sizes: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Distinct phrases of word numbers, as rows of a matrix, and their counts, for each of ``sizes``.
+def phrases_in(codes: np.ndarray, linked: np.ndarray, sizes: range) -> Iterator[np.ndarray]:
+    """The distinct phrases of each of ``sizes`` and their counts, as ``HatTrie`` takes them.
 
     ``linked[i]`` tells whether words ``i`` and ``i + 1`` may stand in one phrase.
     """
     at = np.arange(codes.size)
-    node = codes.astype(np.int64)  # number of the phrase so far that starts at each position in ``at``
+    node = codes  # number of the phrase so far that starts at each position in ``at``
     for size in range(2, sizes.stop):
         go_on = at + size - 2 < linked.size
         go_on[go_on] = linked[at[go_on] + size - 2]
@@ -181,56 +204,65 @@ def phrases_in(codes: np.ndarray, linked: np.ndarray, sizes: range) -> Iterator[
         if size in sizes and at.size:
             some = np.empty(len(found.dictionary), np.int64)
             some[node] = at
-            yield codes[some[:, None] + np.arange(size)], np.bincount(node)
+            counted = np.zeros((some.size, sizes.stop), np.int64)
+            counted[:, :size] = codes[some[:, None] + np.arange(size)]
+            counted[:, -1] = np.bincount(node)
+            yield counted
+
+
+def sorted_run(lang: str, names: list[str], counted: np.ndarray) -> pa.RecordBatch:
+    """Counted phrases with their words written out, in the order of their words."""
+    words, phrases = pa.array(names, pa.string()), counted[:, :-1]
+    rank = np.zeros(len(names) + 1, np.int64)
+    rank[pc.sort_indices(words).to_numpy() + 1] = np.arange(len(names)) + 1
+    order = np.lexsort([rank[column] for column in phrases.T[::-1]])
+    phrases = phrases[order]
+    spelled = [words.take(pa.array(column - 1, mask=column == 0)) for column in phrases.T]
+    columns = [
+        pa.array([lang], pa.string()).take(pa.array(np.zeros(len(order), np.int64))),
+        pc.binary_join_element_wise(*spelled, " ", null_handling="skip"),
+        pa.array((phrases > 0).sum(axis=1), pa.int32()),
+        pa.array(counted[order, -1]),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "n"])
 
 
 def count_phrases(
-    texts: DataFrame, sizes: range, trie_entries: int, words: FrequentMap, pairs: FrequentMap | None = None
+    texts: DataFrame, sizes: range, trie_rows: int, words: FrequentMap, pairs: FrequentMap | None = None
 ) -> DataFrame:
     """(``lang``, ``phrase``, ``size``, ``n``) of the phrases made of frequent words and pairs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[str, HatTrie] = defaultdict(HatTrie)
         numbers: dict[str, dict[str, int]] = defaultdict(dict)
-
-        def sorted_run(lang: str, keep: int) -> pa.RecordBatch:
-            names = list(numbers[lang])
-            held = [(np.frombuffer(p, "<u4").tolist(), n) for p, n in tries[lang].take_largest(keep)]
-            run = sorted((" ".join([names[w] for w in p]), len(p), n) for p, n in held)
-            if not tries[lang].entries:
-                numbers[lang].clear()
-            columns = list(zip(*run, strict=True)) or [[], [], []]
-            kinds = (pa.string(), pa.int32(), pa.int64())
-            arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
-            return pa.RecordBatch.from_arrays([pa.array([lang] * len(run), pa.string()), *arrays], ["lang", "phrase", "size", "n"])
-
         for batch in batches:
             for lang, split in _by_language(batch):
-                names = split.dictionary.to_pylist()
-                hashes = word_hashes(lang, names)
-                known = words.has(hashes) & (np.array(names, object) != BREAK)
+                hashes = word_hashes(np.uint64(lang_number(lang)), split.dictionary)
+                known = words.has(hashes) & pc.not_equal(split.dictionary, BREAK).to_numpy(zero_copy_only=False)
                 number, codes = numbers[lang], split.indices.to_numpy()
-                task_codes = np.zeros(len(names), np.uint32)
-                for i in np.nonzero(known)[0].tolist():
-                    task_codes[i] = number.setdefault(names[i], len(number))
+                task_codes = np.zeros(len(known), np.int64)
+                some = split.dictionary.filter(pa.array(known)).to_pylist()
+                task_codes[known] = [number.setdefault(w, len(number) + 1) for w in some]
                 linked = known[codes[:-1]] & known[codes[1:]]
                 if pairs:
                     at = np.nonzero(linked)[0]
                     linked[at] = pairs.has(mixed(hashes[codes[at]], hashes[codes[at + 1]]))
-                for phrases, counts in phrases_in(task_codes[codes], linked, sizes):
-                    keys = np.ascontiguousarray(phrases, "<u4").view(f"V{4 * phrases.shape[1]}").ravel()
-                    tries[lang].add(keys.tolist(), counts.tolist())
-                if sum(t.entries for t in tries.values()) > trie_entries:
-                    largest = max(tries, key=lambda k: tries[k].entries)
-                    yield sorted_run(largest, tries[largest].entries // 4)
-        for lang in list(tries):
-            yield sorted_run(lang, 0)
+                for counted in phrases_in(task_codes[codes], linked, sizes):
+                    tries[lang].add(counted)
+            held = {lang: trie.size() for lang, trie in tries.items()}
+            while sum(held.values()) > trie_rows:
+                lang = max(held, key=held.get)
+                yield sorted_run(lang, list(numbers[lang]), tries[lang].take_largest(held[lang] // 4))
+                held[lang] = tries[lang].size()
+        for lang, trie in tries.items():
+            if trie.size():
+                yield sorted_run(lang, list(numbers[lang]), trie.take_largest(0))
 
     runs = stored(texts.mapInArrow(count, COUNTS), "phrase-runs")
     return runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.first("size").alias("size"), F.sum("n").alias("n"))
 
 
-def frequent_phrases(docs: DataFrame, longest: int, least: int, trie_entries: int = TRIE_ENTRIES) -> tuple[DataFrame, DataFrame]:
+def frequent_phrases(docs: DataFrame, longest: int, least: int, trie_rows: int = TRIE_ROWS) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``longest`` words that occur at least ``least`` times, and the number of words by language."""
     ship_package(docs.sparkSession)
     send_small_batches(docs.sparkSession)
@@ -241,11 +273,11 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int, trie_entries: in
     every_word = stored(count_words(texts), "word-counts")
     often = F.col("n") >= least
     words = every_word.where(often)
-    word_map = FrequentMap(words)
-    pairs = stored(count_phrases(texts, range(2, 3), trie_entries, word_map).where(often), "frequent-pairs")
+    word_map = FrequentMap(words, 1)
+    pairs = stored(count_phrases(texts, range(2, 3), trie_rows, word_map).where(often), "frequent-pairs")
     found = words.unionByName(pairs)
     if longest > 2:
-        longer = count_phrases(texts, range(3, longest + 1), trie_entries, word_map, FrequentMap(pairs))
+        longer = count_phrases(texts, range(3, longest + 1), trie_rows, word_map, FrequentMap(pairs, 2))
         found = found.unionByName(longer.where(often))
     return stored(found, "frequent-phrases"), every_word.groupBy("lang").agg(F.sum("n").alias("words"))
 
@@ -256,7 +288,7 @@ def collocations(
     least: int = 100,
     scale: int = 1000,
     absorb_percent: int = 100,
-    trie_entries: int = TRIE_ENTRIES,
+    trie_rows: int = TRIE_ROWS,
 ) -> DataFrame:
     """Score the frequent phrases of two words or more.
 
@@ -266,7 +298,7 @@ def collocations(
     one that contains it has at least ``absorb_percent`` percent of its occurrences.
     Returns ``lang``, ``phrase``, ``a``, ``l``, ``r``, ``n`` and ``score``.
     """
-    counts, totals = frequent_phrases(docs, longest, least, trie_entries)
+    counts, totals = frequent_phrases(docs, longest, least, trie_rows)
     words = F.split("phrase", " ")
     candidates = counts.where("size > 1").select("lang", "phrase", "size", F.col("n").alias("a"))
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -42,12 +43,12 @@ POOL_TOKENS = 4_000_000
 #: Words that a worker remembers, and how long they may be.
 REMEMBERED, REMEMBERED_CHARS = 500_000, 64
 
-_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-#: Text in which every word, run of marks and line break is tokenized by itself.
-_SIMPLE = re.compile(rf" ?[{_LETTERS}]+[.,;:!?]*(?:\n[{_LETTERS}]+[.,;:!?]*)*")
-_SIMPLE_PART = re.compile(rf" ?[{_LETTERS}]+|[.,;:!?]+|\n")
+#: Marks where a text may be split; a text that contains it is tokenized whole.
+_CUT = "\x00"
+#: A word, some marks or a line break, which the tokenizer takes as one unit.
+_UNIT = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+|[.,;:!?]+|\n")
 #: A space before more white space or the end of the text belongs to what surrounds it.
-_WIDE_SPACE = r" (?:[\s\x0B\x1C-\x1F\x{85}\p{Z}]|$)"
+_WHOLE = r"\x00| (?:[\s\x0B\x1C-\x1F\x{85}\p{Z}]|$)"
 
 
 class Remembered(dict):
@@ -66,9 +67,9 @@ class Remembered(dict):
 
 
 class TextIds:
-    """Token ids of texts by a byte-level BPE tokenizer that never joins across a space and what is before it.
+    """Token ids of texts by a byte-level BPE tokenizer that splits texts into words first.
 
-    Texts are split before each space and every distinct piece is tokenized once.
+    Texts are cut at places where it always splits, and every distinct piece is tokenized once.
     """
 
     def __init__(self, tokenizer: str):
@@ -76,34 +77,33 @@ class TextIds:
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
-        self.parts = Remembered(self._part)
-        self.pieces = Remembered(self._piece)
-
-    def _part(self, part: str) -> bytes:
-        symbols = part.encode().decode("latin-1").translate(BYTE_SYMBOLS)
-        return np.array([t.id for t in self.tokenizer.model.tokenize(symbols)], "<u4").tobytes()
-
-    def _piece(self, piece: str) -> bytes:
-        if _SIMPLE.fullmatch(piece):
-            return b"".join([self.parts[p] for p in _SIMPLE_PART.findall(piece)])
-        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        self.pieces = Remembered(self._tokenize)
+
+    def _tokenize(self, piece: str) -> bytes:
+        if not _UNIT.fullmatch(piece):
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        elif piece.isascii():
+            ids = [t.id for t in self.tokenizer.model.tokenize(piece.replace(" ", "Ġ").replace("\n", "Ċ"))]
+        else:
+            symbols = piece.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+            ids = [t.id for t in self.tokenizer.model.tokenize(symbols)]
+        return array("I", ids).tobytes()
 
     def encode(self, texts: pa.Array, end_id: int) -> list[bytes]:
         """The ids of each text and an end id, as little-endian 32-bit integers."""
         texts = pc.fill_null(texts, "")
-        wide = pc.match_substring_regex(texts, _WIDE_SPACE)
-        split = pc.split_pattern(pc.if_else(wide, "", texts), " ")
+        whole = pc.match_substring_regex(texts, _WHOLE)
+        cut = pc.replace_substring(pc.if_else(whole, "", texts), " ", f"{_CUT} ")
+        cut = pc.replace_substring_regex(cut, r"([a-z])([.,])", rf"\1{_CUT}\2")
+        cut = pc.replace_substring_regex(cut, r"\.\n([A-Z])", f".{_CUT}\n{_CUT}\\1")
+        split = pc.split_pattern(cut, _CUT)
         words = split.flatten().dictionary_encode()
-        known = [self.pieces[f" {w}"] for w in words.dictionary.to_pylist()]
-        at, ends = words.indices.to_pylist(), split.offsets.to_pylist()
-        end, out = np.array([end_id], "<u4").tobytes(), []
-        for i, whole in enumerate(wide.to_pylist()):
-            if whole:
-                out.append(self._piece(texts[i].as_py()) + end)
-                continue
-            # Only the first word of a text has no space before it.
-            first, *rest = at[ends[i] : ends[i + 1]]
-            out.append(b"".join([self.pieces[words.dictionary[first].as_py()], *[known[w] for w in rest], end]))
+        known = [self.pieces[w] for w in words.dictionary.to_pylist()]
+        ids = [known[i] for i in words.indices.to_numpy().tolist()]
+        ends, end = split.offsets.to_numpy().tolist(), array("I", [end_id]).tobytes()
+        out = [b"".join(ids[a:b]) + end for a, b in zip(ends, ends[1:], strict=False)]
+        for i in np.nonzero(whole.to_numpy(zero_copy_only=False))[0].tolist():
+            out[i] = self._tokenize(texts[i].as_py()) + end
         return out
 
 

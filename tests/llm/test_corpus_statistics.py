@@ -148,11 +148,11 @@ def collocations_by_hand(rows, longest, least):
     return found
 
 
-@pytest.mark.parametrize("trie_entries", [10**6, 30])
-def test_collocations_match_brute_force(spark, documents, trie_entries):
+@pytest.mark.parametrize("trie_rows", [10**6, 30])
+def test_collocations_match_brute_force(spark, documents, trie_rows):
     folder, rows = documents
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    found = phrases.collocations(docs, least=20, trie_entries=trie_entries).collect()
+    found = phrases.collocations(docs, least=20, trie_rows=trie_rows).collect()
     assert {(r.lang, r.phrase): (r.a, r.l, r.r, r.n, r.score) for r in found} == collocations_by_hand(rows, 5, 20)
     assert len(found) > 100
     assert phrases.collocations(docs.where("false")).count() == 0
@@ -167,12 +167,14 @@ def test_top_collocations_are_ranked(spark, documents):
 
 
 def test_trie_bursts_and_gives_up_its_largest_subtrees():
-    rng, want, trie = random.Random(1), collections.Counter(), phrases.HatTrie(burst=3)
+    rng, want, trie = np.random.default_rng(1), collections.Counter(), phrases.HatTrie(burst=3)
     for _ in range(50):
-        batch = [bytes(4 * [rng.randint(0, 3)]) + b"".join(bytes(4 * [rng.randint(0, 5)]) for _ in range(rng.randint(1, 4))) for _ in range(40)]
-        trie.add(batch, [2] * 40)
-        want.update({k: 2 * n for k, n in collections.Counter(batch).items()})
-    assert trie.entries == len(want)
-    first = trie.take_largest(len(want) // 2)
-    assert 0 < len(first) == len(want) - trie.entries and trie.entries <= len(want) // 2
-    assert dict(first + trie.take_largest(0)) == want and trie.entries == 0
+        batch = np.unique(rng.integers(1, 5, (40, 3)), axis=0)
+        batch[::3, 2] = 0  # phrases of two words
+        trie.add(np.column_stack([batch, np.full(len(batch), 2)]))
+        want.update({k: 2 * n for k, n in collections.Counter(map(tuple, batch.tolist())).items()})
+    held = trie.size()
+    first = trie.take_largest(held // 2)
+    assert 0 < trie.size() <= held // 2
+    found = [*first.tolist(), *trie.take_largest(0).tolist()]
+    assert {tuple(p): n for *p, n in found} == want and len(found) == len(want) and trie.size() == 0
