@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmur.forecast.compare import compare_feature_sets, weekly_backtest
 from murmur.forecast.model import load_weights, score
-from murmur.forecast.sequences import build_sequences, check_training_data, latest_windows, validate_training_data
+from murmur.forecast.sequences import (
+    build_sequences,
+    check_training_data,
+    latest_windows,
+    log_return,
+    price_windows,
+    sample_windows,
+    split_by_time,
+    validate_training_data,
+)
 from murmur.forecast.train import TrainConfig, train
 from murmur.operators import prices, symbols
 from murmur.operators.market_mood import hourly_prices_and_mood
@@ -112,3 +124,37 @@ def forecast_next_return(spark: SparkSession, tables_dir: str, config: TrainConf
     params = load_weights(spark, f"{work}/best_weights")
     scored = score(latest_windows(ticks), params)
     return scored.select("coin", "last_tick_id", F.element_at("y_hat", -1).alias("predicted"))
+
+
+def forecast_with_sentiment(spark: SparkSession, tables_dir: str, config: TrainConfig = TrainConfig()) -> DataFrame:
+    """Whether post sentiment lowers the error of forecasting a coin's next hourly return.
+
+    Two models learn from the same samples, one from returns and one from returns and the
+    balance of positive and negative posts in each hour.
+    """
+    hours = price_sentiment_hourly(spark, tables_dir).select(
+        "coin",
+        "hour_start",
+        "close",
+        F.when(F.col("posts") > 0, (F.col("positive") - F.col("negative")) / F.col("posts")).otherwise(0.0).alias("balance"),
+    )
+    windows = sample_windows(
+        hours,
+        key="coin",
+        order=("hour_start",),
+        features={"return": log_return("close"), "balance": "balance"},
+        target="return",
+        lookback=1,
+    )
+    feature_sets = {"price": [0], "price_sentiment": [0, 1]}
+    return compare_feature_sets(split_by_time(windows, "hour_start"), feature_sets, fresh_dir(spark, "feature-sets"), config)
+
+
+BACKTEST_WEEKS = (dt.date(2026, 2, 8), dt.date(2026, 2, 15), dt.date(2026, 2, 22))
+
+
+def forecast_weekly_backtest(
+    spark: SparkSession, tables_dir: str, weeks: tuple[dt.date, ...] = BACKTEST_WEEKS, config: TrainConfig = TrainConfig()
+) -> DataFrame:
+    """How the forecaster would have done in each week, trained on what was known at its start."""
+    return weekly_backtest(price_windows(_ticks(spark, tables_dir)), "ts", weeks, fresh_dir(spark, "backtest"), config)
