@@ -7,9 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.session import fresh_dir
+from murmur.session import stored
 from murmur.sources.tables import read_table
 
+__all__ = ["BYTE_SYMBOLS", "HOT_KEYS", "SPACES", "attach_groups", "documents", "free_name", "let", "row_folds", "send_small_batches", "stored"]
+
 #: Words are runs of characters other than these ASCII white-space characters.
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -35,17 +37,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once as Parquet in the shared work folder and read it back.
-
-    Later steps then neither recompute it nor depend on the executors that made it.
-    """
-    spark = df.sparkSession
-    path = fresh_dir(spark, purpose)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def send_small_batches(spark: SparkSession, size: str = "8m") -> None:
     """Limit what Spark hands to Python at a time in this session.
 
