@@ -27,7 +27,7 @@ from murmur.functions.messages import (
 )
 from murmur.functions.prices import price_number
 from murmur.functions.sentiment import label_posts
-from murmur.operators.ordering import global_positions, running_total
+from murmur.operators.ordering import global_positions, running_total, stretch
 from murmur.session import checkpoint_root
 
 TOPIC_ORDER = ("kafka_ts", "kafka_partition", "kafka_offset")
@@ -258,18 +258,9 @@ def dead_letter_summary(feed: DataFrame) -> DataFrame:
     return d.groupBy("reason", "day").agg(F.count(F.lit(1)).alias("dead_letters"))
 
 
-def numbered_records(feed: DataFrame, *cols: str, positions: tuple[int, int] | None = None) -> DataFrame:
-    """Records numbered 1, 2, ... in topic order (broker time, partition, offset).
-
-    With ``positions=(first, last)`` only that stretch is numbered and returned.
-    """
-    return global_positions(
-        feed.select(*TOPIC_ORDER, *cols),
-        [F.col(c).asc() for c in TOPIC_ORDER],
-        F.col("kafka_ts"),
-        key_kind="timestamp",
-        positions=positions,
-    )
+def numbered_records(feed: DataFrame, *cols: str) -> DataFrame:
+    """Records numbered 1, 2, ... in topic order (broker time, partition, offset)."""
+    return global_positions(feed.select(*TOPIC_ORDER, *cols), [F.col(c).asc() for c in TOPIC_ORDER])
 
 
 def topic_snapshot(feed: DataFrame, start: int = 0, n: int = 100) -> DataFrame:
@@ -277,11 +268,11 @@ def topic_snapshot(feed: DataFrame, start: int = 0, n: int = 100) -> DataFrame:
 
     An object gives one row per field with its value as JSON text; any other
     record (or an empty object) gives one row with null field and value. Only the
-    key ranges holding the wanted positions are sorted.
+    records' places in the topic are sorted, not their values.
     """
     if start < 0 or n < 1:
         raise ValueError("start must be >= 0 and n >= 1")
-    numbered = numbered_records(feed, "value", positions=(start + 1, start + n))
+    numbered = stretch(feed.select(*TOPIC_ORDER, "value"), list(TOPIC_ORDER), start + 1, start + n)
     v = numbered.select("position", object_fields(strict_json("value")).alias("_m"))
     x = v.select("position", F.explode_outer("_m").alias("field", "_val"))
     return x.select("position", "field", F.to_json("_val").alias("value_json"))

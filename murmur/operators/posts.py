@@ -138,9 +138,7 @@ def sentiment_trend(points: DataFrame) -> DataFrame:
         warnings.warn("sentiment trend: input has no 'created_utc' or 'timestamp' column", stacklevel=2)
         return empty
     p = points.select(time.alias("time"), "sentiment")
-    numbered = global_positions(
-        p, [F.col("time").asc_nulls_last()], F.col("time"), key_kind="timestamp", out="point"
-    )
+    numbered = global_positions(p, [F.col("time").asc_nulls_last()], out="point")
     return numbered.select("point", "time", "sentiment")
 
 

@@ -9,7 +9,7 @@ yields a null symbol. Payloads are independent, so all of this is per-row work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmur.functions.messages import strict_json, with_parsed
@@ -82,41 +82,23 @@ def latest_catalog(payloads: DataFrame) -> DataFrame:
 def catalog_changes(payloads: DataFrame) -> DataFrame:
     """Symbols added and removed between consecutive successful payloads.
 
-    Successful payloads are numbered in ``(fetched_at, payload_id)`` order by the
-    distributed numbering (no single-task sort); each one's predecessor is the
-    payload numbered one lower, found by an equi-join, and the symbol sets are
-    then compared by one join on id.
+    Successful payloads are numbered in ``(fetched_at, payload_id)`` order, which also stores
+    their parsed symbol sets once. Each one meets the payload before it by an equi-join on
+    that number, and both kinds of change come out of one comparison.
     """
-    s = _successful(payloads)
-    numbered = global_positions(
-        s.select("payload_id", "fetched_at"),
-        [F.col("fetched_at").asc(), F.col("payload_id").asc()],
-        F.col("fetched_at"),
-        key_kind="timestamp",
-    )
-    before_pos = numbered.select(F.col("position").alias("_prev_pos"), F.col("payload_id").alias("previous_payload_id"))
-    prev = numbered.join(before_pos, F.col("_prev_pos") == F.col("position") - 1, "left").select(
-        "payload_id", "previous_payload_id"
-    )
-    sets = s.select("payload_id", "symbol_set")
-    cur = prev.join(sets, "payload_id")
-    before = sets.select(
-        F.col("payload_id").alias("previous_payload_id"), F.col("symbol_set").alias("prev_set")
-    )
-    both = cur.join(before, "previous_payload_id", "left").withColumn(
-        "prev_set", F.coalesce("prev_set", F.array().cast("array<string>"))
+    sets = _successful(payloads).select("payload_id", "fetched_at", "symbol_set")
+    numbered = global_positions(sets, [F.col("fetched_at").asc(), F.col("payload_id").asc()])
+    before = numbered.select(
+        (F.col("position") + 1).alias("position"), F.col("payload_id").alias("previous_payload_id"), F.col("symbol_set").alias("old")
     )
-    added = both.select(
-        "payload_id", "previous_payload_id",
-        F.explode(F.array_except("symbol_set", "prev_set")).alias("symbol"),
-        F.lit("added").alias("change"),
-    )
-    removed = both.select(
-        "payload_id", "previous_payload_id",
-        F.explode(F.array_except("prev_set", "symbol_set")).alias("symbol"),
-        F.lit("removed").alias("change"),
-    )
-    return added.unionByName(removed)
+    both = numbered.join(before, "position", "left")
+    old = F.coalesce("old", F.array().cast("array<string>"))
+
+    def changes(symbols: Column, change: str) -> Column:
+        return F.transform(symbols, lambda s: F.struct(s.alias("symbol"), F.lit(change).alias("change")))
+
+    found = F.concat(changes(F.array_except("symbol_set", old), "added"), changes(F.array_except(old, "symbol_set"), "removed"))
+    return both.select("payload_id", "previous_payload_id", F.inline(found))
 
 
 # Reference SQL (DuckDB) for the catalogue queries.

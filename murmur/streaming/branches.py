@@ -24,15 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructField, StructType
 
-from murmur.functions.messages import PUBLISH_TIMESTAMP_FORMAT, POST_FIELDS, POST_SCHEMA, decode_posts, encode_json
+from murmur.functions.messages import POST_FIELDS, POST_SCHEMA, decode_posts, encode_json
 from murmur.functions.sentiment import label_posts
 from murmur.operators.feed import strict_post_decode
 from murmur.sinks import files
 from murmur.sinks.tables import RESULT_COLUMNS, append_results, create_results_table
 from murmur.sinks.topics import Topics, TopicConnector, dead_letter_message
-
-# JSON archive files keep timestamps to the microsecond, in UTC.
-ARCHIVE_OPTIONS = {"timestampFormat": PUBLISH_TIMESTAMP_FORMAT, "timeZone": "UTC"}
+from murmur.streaming.compaction import ARCHIVE_OPTIONS, VERSIONS, read_compacted
 
 
 def decoded(records: DataFrame, strict: bool = False) -> DataFrame:
@@ -77,7 +75,10 @@ def start_archive(
 
 
 def read_archive(spark: SparkSession, path: str, *, partitioned: bool = False) -> DataFrame:
-    """Read an archive back; a partitioned archive also yields its ``day`` column."""
+    """Read an archive back, compacted or not; a partitioned archive also yields its ``day`` column."""
+    if files.exists(spark, f"{path.rstrip('/')}/{VERSIONS}"):
+        posts = read_compacted(spark, path)
+        return posts.withColumn("day", F.to_date("timestamp")) if partitioned else posts
     schema = StructType([*POST_SCHEMA.fields, StructField("day", DateType())]) if partitioned else POST_SCHEMA
     return spark.read.schema(schema).options(**ARCHIVE_OPTIONS).json(path)
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from murmur.operators.handlers import apply_handler, require_post_id
-from murmur.operators.ordering import global_positions, running_total
+from murmur.operators.ordering import global_positions, running_total, stretch
 from murmur.operators.posts import newest_posts, sentiment_trend
 from murmur.operators.symbols import symbol_catalog, symbol_preview
 from murmur.operators.training_logs import best_checkpoint, early_stopping
@@ -18,7 +18,7 @@ def test_global_positions_match_a_sort(spark):
     rng = random.Random(3)
     rows = [(i, rng.choice([None, rng.randint(0, 50)])) for i in range(400)]
     df = spark.createDataFrame(rows, "id BIGINT, k BIGINT")
-    got = global_positions(df, [F.col("k").asc_nulls_last(), F.col("id")], F.col("k"), buckets=7).collect()
+    got = global_positions(df, [F.col("k").asc_nulls_last(), F.col("id")], ranges=7).collect()
     want = sorted(rows, key=lambda r: (r[1] is None, r[1] if r[1] is not None else 0, r[0]))
     assert sorted((r.position, r.id) for r in got) == [(i + 1, r[0]) for i, r in enumerate(want)]
 
@@ -27,15 +27,21 @@ def test_global_positions_match_a_sort(spark):
 def test_global_positions_range(spark, first, last):
     rows = [(i, (i * 7919) % 401) for i in range(400)]
     df = spark.createDataFrame(rows, "id BIGINT, k BIGINT")
-    got = global_positions(df, [F.col("k"), F.col("id")], F.col("k"), buckets=9, positions=(first, last)).collect()
+    got = stretch(df, ["k", "id"], first, last, ranges=9).collect()
     want = sorted(rows, key=lambda r: (r[1], r[0]))
     expect = [(i + 1, r[0]) for i, r in enumerate(want) if first <= i + 1 <= last]
     assert sorted((r.position, r.id) for r in got) == expect
 
 
+def test_stretch_numbers_repeated_rows(spark):
+    df = spark.createDataFrame([(i // 3, i) for i in range(30)], "k BIGINT, v BIGINT")
+    got = sorted((r.position, r.k) for r in stretch(df, ["k"], 5, 11).collect())
+    assert got == [(p, (p - 1) // 3) for p in range(5, 12)]
+
+
 def test_running_total_matches_a_loop(spark):
     rows = [(b, random.Random(b).randint(1, 9)) for b in range(0, 300, 3)]
-    got = running_total(spark.createDataFrame(rows, "b BIGINT, n BIGINT"), "b", "n", buckets=5).collect()
+    got = running_total(spark.createDataFrame(rows, "b BIGINT, n BIGINT"), "b", "n", ranges=5).collect()
     total, want = 0, {}
     for b, n in rows:
         total += n
@@ -113,10 +119,10 @@ def test_sentiment_trend_without_columns_warns(spark):
 
 def test_ordering_on_empty_and_all_null_keys(spark):
     empty = spark.createDataFrame([], "id BIGINT, k BIGINT")
-    assert global_positions(empty, [F.col("k")], F.col("k")).count() == 0
+    assert global_positions(empty, [F.col("k")]).count() == 0
     assert running_total(empty.withColumnRenamed("id", "n"), "k", "n").count() == 0
     nulls = spark.createDataFrame([(i, None) for i in range(5)], "id BIGINT, k BIGINT")
-    got = global_positions(nulls, [F.col("k").asc_nulls_last(), F.col("id")], F.col("k")).collect()
+    got = global_positions(nulls, [F.col("k").asc_nulls_last(), F.col("id")]).collect()
     assert sorted((r.position, r.id) for r in got) == [(i + 1, i) for i in range(5)]
 
 

@@ -44,25 +44,25 @@ def test_outcomes_conserve_records(spark, values):
     st.lists(st.one_of(st.none(), st.integers(-5, 30)), min_size=1, max_size=60),
     st.integers(1, 12),
 )
-def test_global_positions_is_a_stable_sort(spark, keys, buckets):
+def test_global_positions_is_a_stable_sort(spark, keys, ranges):
     from pyspark.sql import functions as F
 
     from murmur.operators.ordering import global_positions
 
     rows = list(enumerate(keys))
     df = spark.createDataFrame(rows, "id BIGINT, k BIGINT")
-    got = global_positions(df, [F.col("k").asc_nulls_last(), F.col("id")], F.col("k"), buckets=buckets).collect()
+    got = global_positions(df, [F.col("k").asc_nulls_last(), F.col("id")], ranges=ranges).collect()
     want = sorted(rows, key=lambda r: (r[1] is None, r[1] if r[1] is not None else 0, r[0]))
     assert sorted((r.position, r.id) for r in got) == [(i + 1, r[0]) for i, r in enumerate(want)]
 
 
 @SLOW
 @given(st.lists(st.integers(0, 9), min_size=1, max_size=60), st.integers(1, 12))
-def test_running_total_matches_prefix_sums(spark, values, buckets):
+def test_running_total_matches_prefix_sums(spark, values, ranges):
     from murmur.operators.ordering import running_total
 
     rows = [(i * 3, v) for i, v in enumerate(values)]
-    got = {r.b: r.running_total for r in running_total(spark.createDataFrame(rows, "b BIGINT, n BIGINT"), "b", "n", buckets=buckets).collect()}
+    got = {r.b: r.running_total for r in running_total(spark.createDataFrame(rows, "b BIGINT, n BIGINT"), "b", "n", ranges=ranges).collect()}
     total, want = 0, {}
     for b, n in rows:
         total += n

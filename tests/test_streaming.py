@@ -114,7 +114,7 @@ def test_trend_rounds_replace_each_other(spark, scratch):
         bodies = [_post(part * 10 + i, "good" if i % 2 else "bad", f"2026-02-0{part + 1} 0{i}:00:00") for i in range(5)]
         _records(spark, part * 100, bodies).coalesce(1).write.mode("append").parquet(landing)
     src = TopicSource(format="parquet", path=landing, max_files_per_trigger=1)
-    q = start_trend_rounds(src.read_stream(spark), f"{scratch}/rounds", f"{scratch}/c", trigger={"availableNow": True})
+    q = start_trend_rounds(src.read_stream(spark), f"{scratch}/rounds", f"{scratch}/c", round_size=5, trigger={"availableNow": True})
     _run(q)
     every = read_all_rounds(spark, f"{scratch}/rounds").collect()
     assert len(every) == 15 and {r.round for r in every} == {0, 1, 2}
@@ -123,6 +123,76 @@ def test_trend_rounds_replace_each_other(spark, scratch):
     assert [r.time for r in latest] == sorted(r.time for r in latest)
 
 
+@pytest.mark.parametrize("arrivals", [[300] * 4, [1200], [1, 499, 100, 600]])
+def test_rounds_carry_records_over(spark, scratch, arrivals):
+    from murmur.streaming.aggregates import read_all_rounds, read_latest_round, start_trend_rounds
+
+    landing, start = f"{scratch}/landing", 0
+    src = TopicSource(format="parquet", path=landing)
+    for n in arrivals:
+        bodies = [_post(i, "good", f"2026-02-01 {i % 24:02}:00:00") for i in range(start, start + n)]
+        _records(spark, start, bodies).coalesce(1).write.mode("append").parquet(landing)
+        start += n
+        _run(start_trend_rounds(src.read_stream(spark), f"{scratch}/rounds", f"{scratch}/c", trigger={"availableNow": True}))
+    found = read_all_rounds(spark, f"{scratch}/rounds").collect()
+    assert sorted((r.round, r.point) for r in found) == [(n, p) for n in (0, 1) for p in range(1, 501)]
+    hours = [0] * 24
+    for r in found:
+        hours[r.time.hour] += 1
+    assert hours == [sum(i % 24 == h for i in range(1000)) for h in range(24)]
+    assert {r.round for r in read_latest_round(spark, f"{scratch}/rounds").collect()} == {1}
+
+
+def _archive(spark, scratch, batches):
+    """An archive by day of made-up posts, one micro-batch for each list of days."""
+    landing, start = f"{scratch}/landing", 1000 * len(list(spark.sparkContext._jvm.java.io.File(f"{scratch}/landing").list() or []))
+    src = TopicSource(format="parquet", path=landing, max_files_per_trigger=1)
+    for days in batches:
+        posts = [_post(start + i, f"b{i}", f"2026-02-0{d} 00:00:00") if d else "{oops" for i, d in enumerate(days)]
+        _records(spark, start, posts).coalesce(1).write.mode("append").parquet(landing)
+        start += 1000
+    _run(branches.start_archive(src.read_stream(spark), f"{scratch}/a", f"{scratch}/c", partition_by_day=True, trigger={"availableNow": True}))
+    return f"{scratch}/a"
+
+
+def test_compaction_keeps_every_record_once(spark, scratch, monkeypatch):
+    from murmur.sinks import files
+    from murmur.streaming import compaction
+
+    path = _archive(spark, scratch, [[1, 1, 2, 0], [1, 2, 2], [1, 0, 0], [3]])
+
+    def posts():
+        return sorted(map(str, branches.read_archive(spark, path, partitioned=True).collect()))
+
+    before = posts()
+    with monkeypatch.context() as m:
+        m.setattr(files, "write_once", lambda *_: (_ for _ in ()).throw(OSError("stopped half-way")))
+        with pytest.raises(OSError):
+            compaction.compact_archive(spark, path)
+    assert posts() == before
+    report = {str(r.day): tuple(r)[1:] for r in compaction.compact_archive(spark, path).collect()}
+    assert report == {"2026-02-01": (4, 3, 1), "2026-02-02": (3, 2, 1), "2026-02-03": (1, 1, 1), "None": (3, 2, 1)}
+    assert posts() == before and compaction.replaced_files(spark, path).count() == 7
+    again = {str(r.day): tuple(r)[1:] for r in compaction.compact_archive(spark, path).collect()}
+    assert again == {day: (n, after, after) for day, (n, _, after) in report.items()}
+    assert compaction.latest_version(spark, path)[0] == 1
+    _archive(spark, scratch, [[1, 3]])
+    assert len(posts()) == len(before) + 2
+    later = {str(r.day): tuple(r)[1:] for r in compaction.compact_archive(spark, path).collect()}
+    assert later["2026-02-01"] == (5, 2, 1) and later["2026-02-03"] == (2, 2, 1) and len(posts()) == len(before) + 2
+
+
+def test_compaction_fills_files_to_the_target(spark, scratch):
+    from murmur.streaming import compaction
+
+    path = _archive(spark, scratch, [[1] * 5] * 9)
+    report = compaction.compact_archive(spark, path, target_bytes=1000).first()
+    sizes = [r.bytes for r in compaction.latest_version(spark, path)[1].where("current").collect()]
+    assert (report.records, report.files_before, report.files_after) == (45, 9, len(sizes))
+    assert 2 <= len(sizes) < 9 and sum(2 * s < 1000 for s in sizes) <= 1
+    assert branches.read_archive(spark, path).distinct().count() == 45
+
+
 def test_stream_branches_agree_with_batch_decoding(spark, scratch, data_root):
     import os
 
