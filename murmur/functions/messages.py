@@ -2,12 +2,11 @@
 
 Two readings of a message's bytes are used:
 
-- **Post decoding** (the main job's): the bytes as UTF-8 text, parsed by
-  ``from_json`` with the post schema. Single quotes are accepted, field names are
+- **Post decoding** (the main job's): valid UTF-8 holding one JSON object. Single quotes are accepted, field names are
   case-sensitive, other fields are ignored, a non-text JSON value in a text field
   is kept as its JSON text, and ``timestamp`` is read from date-time text (UTC
-  unless an offset is given) or integer epoch seconds. A value that is not a JSON
-  object gives all-null fields; a field that cannot be read is null while the
+  unless an offset is given) or integer epoch seconds. Any other value, text behind
+  the object included, gives all-null fields; a field that cannot be read is null while the
   others are kept.
 - **Strict JSON** (the consumer's and the dashboard's): valid UTF-8 holding one
   standard JSON document, parsed into a ``VARIANT``.
@@ -18,6 +17,8 @@ generation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -34,21 +35,10 @@ POST_SCHEMA = StructType(
     ]
 )
 
-# The same fields read as raw text, plus the price-update marker, with the
-# parser's corrupt-record column: it tells "not a JSON object" apart from "an
-# object whose timestamp cannot be read".
-_CORRUPT = "_corrupt_record"
-ENVELOPE_SCHEMA = StructType(
-    [
-        StructField("id", StringType()),
-        StructField("subreddit", StringType()),
-        StructField("title", StringType()),
-        StructField("body", StringType()),
-        StructField("timestamp", StringType()),
-        StructField("event", StringType()),
-        StructField(_CORRUPT, StringType()),
-    ]
-)
+# A message is parsed between these, so that what follows its first document is seen: the
+# list then has another element, or the parser never gets to the mark at the end.
+_BEFORE, _AFTER = '{"found":[', '],"whole":true}'
+_MESSAGE = "found ARRAY<STRUCT<id STRING, subreddit STRING, title STRING, body STRING, timestamp VARIANT, event STRING>>, whole BOOLEAN"
 
 _UTC = {"timeZone": "UTC"}
 
@@ -58,8 +48,8 @@ RESULTS_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 PUBLISH_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-# A timestamp member whose text starts with a time of day instead of a date.
-_TIME_ONLY = r"""["']timestamp["']\s*:\s*["']\s*T?\d{1,2}:"""
+# A JSON text that starts with a time of day instead of a date.
+_TIME_ONLY = r'^"\s*T?\d{1,2}:'
 
 
 def value_text(value: str | Column = "value") -> Column:
@@ -68,20 +58,47 @@ def value_text(value: str | Column = "value") -> Column:
     return c.cast("string")
 
 
-def parse_post(value: str | Column = "value") -> Column:
-    """Struct of the five post fields parsed permissively from message bytes.
+def _once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once per row, as a lambda variable is."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
 
-    A timestamp that is only a time of day gives null: Spark would read it as a time
-    on the day the job runs.
+def _read_time(value: Column) -> Column:
+    """The time that a JSON value gives: date-time text (UTC unless it has an offset) or whole epoch seconds.
+
+    A time of day alone gives null: Spark would read it as a time on the day the job runs.
+    """
+    json = F.to_json(value)
+    read = F.from_json(F.concat(F.lit('{"t":'), json, F.lit("}")), "t TIMESTAMP", _UTC)["t"]
+    return F.when(F.schema_of_variant(value).isin("STRING", "BIGINT") & ~json.rlike(_TIME_ONLY), read)
+
+
+def parse_message(value: str | Column = "value") -> Column:
+    """Struct of the post fields, ``event`` and ``bad_timestamp``; null unless the bytes hold one JSON object.
+
+    The message is parsed once. ``timestamp`` is judged by itself: ``bad_timestamp`` tells that
+    there is one, not null, that cannot be read (empty, unparsable or fractional).
     """
     text = value_text(value)
-    time_only = F.coalesce(text.rlike(_TIME_ONLY), F.lit(False))
-    # Inside transform the parsed struct is a variable, so the text is parsed once.
-    checked = F.transform(
-        F.array(F.from_json(text, POST_SCHEMA, _UTC)),
-        lambda p: F.when(time_only, p.withField("timestamp", F.lit(None).cast("timestamp"))).otherwise(p),
-    )
-    return F.element_at(checked, 1)
+    parsed = F.from_json(F.concat(F.lit(_BEFORE), text, F.lit(_AFTER)), _MESSAGE)
+
+    def post(m: Column) -> Column:
+        one = F.is_valid_utf8(text) & m["whole"] & (F.size(m["found"]) == 1)
+        return F.when(one, F.element_at(F.when(one, m["found"]), 1))
+
+    def read(p: Column) -> Column:
+        given = p["timestamp"].isNotNull() & ~F.is_variant_null(p["timestamp"])
+        return _once(
+            _read_time(p["timestamp"]),
+            lambda time: F.struct(
+                *[p[f].alias(f) for f in POST_FIELDS[:-1]],
+                time.alias("timestamp"),
+                p["event"].alias("event"),
+                (given & time.isNull()).alias("bad_timestamp"),
+            ),
+        )
+
+    return _once(_once(parsed, post), lambda p: F.when(p.isNotNull(), read(p)))
 
 
 def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
@@ -100,41 +117,24 @@ def decode_posts(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()
 
     The message is parsed once even when later steps filter on decoded fields.
     """
-    return df.select(*keep, F.inline(F.array(parse_post(value))))
+    parsed = df.select(*keep, F.explode(F.array(parse_message(value))).alias("_message"))
+    return parsed.select(*keep, *[F.col(f"_message.{f}").alias(f) for f in POST_FIELDS])
 
 
 def with_envelope(df: DataFrame, value: str = "value") -> DataFrame:
     """Add the decoded post fields and the envelope checks to ``df``.
 
-    Added columns: the five post fields, ``is_object`` (the value is a JSON object,
-    single quotes accepted), ``timestamp_raw`` (the timestamp field as text, null
-    when missing or JSON null), ``event_raw`` and ``bad_timestamp`` (a timestamp is
-    present and not null but cannot be read: empty, unparsable or fractional).
+    Added columns: the five post fields, ``is_object`` (the value is one JSON object, single
+    quotes accepted), ``event_raw`` and ``bad_timestamp`` (see :func:`parse_message`).
     """
-    text = value_text(value)
-    env = F.from_json(text, ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    both = F.struct(parse_post(value).alias("_post"), env.alias("_env"))
-    out = df.select("*", F.inline(F.array(both)))
-    is_object = (
-        F.col(value).isNotNull()
-        & (F.length(text) > 0)
-        & F.col("_env").isNotNull()
-        & F.col(f"_env.{_CORRUPT}").isNull()
-        # The parser stops after the first document; text behind it makes two elements or none.
-        & F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
-    )
-    out = out.select(
-        "*",
-        *[F.when(is_object, F.col(f"_post.{f}")).alias(f) for f in POST_FIELDS],
-        is_object.alias("is_object"),
-        F.when(is_object, F.col("_env.timestamp")).alias("timestamp_raw"),
-        F.when(is_object, F.col("_env.event")).alias("event_raw"),
-    )
-    out = out.withColumn(
-        "bad_timestamp",
-        F.col("is_object") & F.col("timestamp_raw").isNotNull() & F.col("timestamp").isNull(),
+    out = with_parsed(df, "_message", parse_message(value))
+    return out.select(
+        *df.columns,
+        *[F.col(f"_message.{f}").alias(f) for f in POST_FIELDS],
+        F.col("_message").isNotNull().alias("is_object"),
+        F.col("_message.event").alias("event_raw"),
+        F.coalesce("_message.bad_timestamp", F.lit(False)).alias("bad_timestamp"),
     )
-    return out.drop("_post", "_env")
 
 
 def is_price_update(event: str | Column) -> Column:

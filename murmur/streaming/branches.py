@@ -28,7 +28,7 @@ from murmur.functions.messages import POST_FIELDS, POST_SCHEMA, decode_posts, en
 from murmur.functions.sentiment import label_posts
 from murmur.operators.feed import strict_post_decode
 from murmur.sinks import files
-from murmur.sinks.tables import RESULT_COLUMNS, append_results, create_results_table
+from murmur.sinks.tables import RESULT_COLUMNS, append_results, create_results_table, has_load, unseen_results
 from murmur.sinks.topics import Topics, TopicConnector, dead_letter_message
 from murmur.streaming.compaction import ARCHIVE_OPTIONS, VERSIONS, read_compacted
 
@@ -140,22 +140,32 @@ def start_warehouse(
     table_path: str,
     checkpoint: str,
     *,
+    table: str | None = None,
     run_name: str | None = None,
     watermark: str | None = None,
+    keys_in_table: bool = False,
     strict: bool = False,
     trigger: dict | None = None,
     name: str = "warehouse",
 ) -> StreamingQuery:
-    """Append deduplicated labelled posts to the results table, replay-safe per batch."""
+    """Append deduplicated labelled posts to the results table, replay-safe per batch.
+
+    ``table`` is the table's name in the catalog, if it has one. With ``keys_in_table`` each
+    micro-batch looks its keys up in the table instead of keeping them in the stream's
+    state: the state then holds nothing, and a key of any age is still refused.
+    """
     spark = records.sparkSession
-    create_results_table(spark, table_path)
+    create_results_table(spark, table_path, table)
     prefix = run_name or default_run_name(checkpoint)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if not append_results(batch, table_path, f"{prefix}-{batch_id:012d}"):
+        load_id = f"{prefix}-{batch_id:012d}"
+        if keys_in_table and not has_load(spark, table_path, load_id):
+            batch = unseen_results(batch, table_path)
+        if not append_results(batch, table_path, load_id, table) and not keys_in_table:
             files.drain(batch)
 
-    rows = warehouse_rows(records, watermark, strict)
+    rows = labelled(records, strict) if keys_in_table else warehouse_rows(records, watermark, strict)
     return _writer(rows, name, checkpoint, trigger).foreachBatch(write_batch).start()
 
 

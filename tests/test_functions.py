@@ -3,10 +3,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from murmur.functions.messages import decode_posts, json_kind, object_keys, strict_json, with_envelope
 from murmur.functions.prices import price_number
 from murmur.functions.sentiment import custom_classifier, sentiment_label
+from murmur.operators.feed import strict_post_decode
 
 NOON = dt.datetime(2025, 1, 10, 12, 0, 0)
 
@@ -134,8 +136,29 @@ def test_strict_json_is_one_document(spark, text, kind):
         ('{"id": "1"} junk', False, False),
         ("{'id': '1'}", True, False),
         ('{"id": "1", "id": "2"}', True, False),
+        # What a body quotes, or a nested field holds, says nothing about the post's own time.
+        ("""{"id": "1", "body": "'timestamp': '12:30'", "timestamp": "2026-02-03 12:30:00"}""", True, True),
+        ('{"id": "1", "old": {"timestamp": "12:30"}, "timestamp": 1770121800}', True, True),
+        ('{"id": "1", "timestamp": null}', True, False),
+        ('{"id": "1"} {"id": "2"}', False, False),
+        ('{"id": "1"}, {"id": "2"}', False, False),
+        ('{"id": "1"}] junk', False, False),
+        ('{"id": "1"}]} junk', False, False),
+        (b'{"id": "1", "body": "\xff"}', False, False),
+        ('[{"id": "1"}]', False, False),
+        ('"{}"', False, False),
+        (" ", False, False),
+        (' {"id": "1"}\n', True, False),
+        ("{}", True, False),
     ],
 )
-def test_envelope_wants_one_document_and_a_date(spark, value, accepted, timed):
-    row = with_envelope(spark.createDataFrame([(value.encode(),)], "value BINARY")).first()
+def test_a_post_is_one_document_with_its_own_time(spark, value, accepted, timed):
+    # The messages above are made up for the test; several are deliberately malformed.
+    table = spark.createDataFrame([(value if isinstance(value, bytes) else value.encode(),)], "value BINARY")
+    row, post = with_envelope(table).first(), decode_posts(table).first()
     assert (row.is_object, row.timestamp is not None) == (accepted, timed)
+    assert tuple(post) == (row.id, row.subreddit, row.title, row.body, row.timestamp)
+    assert accepted or tuple(post) == (None,) * 5
+    strict = strict_post_decode(table.withColumn("record_id", F.lit(1))).first()
+    bad = accepted and not timed and '"12:30"' in str(value)
+    assert strict.reason == ("malformed" if not accepted else "bad_field" if bad else "no_id" if value == "{}" else None)

@@ -6,7 +6,7 @@ import json
 import pytest
 
 from murmur.sinks import files
-from murmur.sinks.tables import append_results, create_results_table, read_results
+from murmur.sinks.tables import RESULT_COLUMNS, append_results, create_results_table, read_results
 from murmur.sinks.topics import TopicConnector, Topics, post_message, price_update_message, publish_by_key
 
 T0 = dt.datetime(2026, 2, 3, 4, 5, 6, 123456)
@@ -91,3 +91,33 @@ def test_kafka_paths_need_the_connector(spark):
     df = spark.createDataFrame([("{}",)], "value STRING")
     with pytest.raises(Exception, match="(?i)kafka"):
         TopicConnector(options={"kafka.bootstrap.servers": "localhost:9092"}).write(df, "t")
+
+
+def _daily_feed(spark, days):
+    """Made-up topic records: (day of arrival, post id, post time) each."""
+    rows = []
+    for n, (day, ident, at) in enumerate(days):
+        value = json.dumps({"id": ident, "subreddit": "s", "title": "t", "body": "good", "timestamp": at}).encode()
+        rows.append((n, dt.datetime(2026, 2, day, 12), value))
+    return spark.createDataFrame(rows, "record_id BIGINT, kafka_ts TIMESTAMP, value BINARY")
+
+
+def test_daily_loads_are_visible_by_name_and_never_repeat_a_key(spark, scratch):
+    from murmur.plans.warehouse_jobs import load_days
+
+    old, new = "2026-01-01 00:00:00", "2026-02-03 00:00:00"
+    feed = _daily_feed(spark, [(1, "a", old), (1, "a", old), (1, None, None), (2, "a", old), (2, None, None), (2, "a", new), (9, "a", old), (9, "b", old)])
+    path, name = f"{scratch}/table", "results_of_test_" + scratch[-12:].replace("-", "_")
+    report = [tuple(r)[1:] for r in load_days(feed, path, name).orderBy("day").collect()]
+    assert report == [(3, 2, 2), (3, 1, 3), (2, 1, 4)]
+    again = [tuple(r)[1:] for r in load_days(feed, path, name).orderBy("day").collect()]
+    assert again == [(3, 0, 4), (3, 0, 4), (2, 0, 4)]
+    assert spark.table(name).columns[:6] == list(RESULT_COLUMNS)
+    # A second name for the same folder finds all loads.
+    create_results_table(spark, path, f"{name}_too")
+    assert spark.table(f"{name}_too").count() == 4
+    # A load that stopped before it was entered in the catalog is entered when repeated.
+    spark.sql(f"ALTER TABLE {name} DROP PARTITION (load_id='day-2026-02-09')")
+    assert spark.table(name).count() == 3
+    load_days(feed, path, name)
+    assert spark.table(name).count() == 4

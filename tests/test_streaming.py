@@ -427,3 +427,14 @@ def test_hourly_sentiment_ignores_posts_from_the_future(spark, scratch):
         _run(aggregates.start_hourly_sentiment(stream(), *args, trigger={"availableNow": True}))
     rows = {(r.hour_start, r.sentiment): r.records for r in aggregates.read_hourly_sentiment(spark, args[0]).collect()}
     assert rows == {(T0, "neutral"): 1, (T0, "positive"): 1, (T0 + dt.timedelta(hours=1), "neutral"): 1}
+
+
+def test_keys_in_the_table_refuse_posts_of_any_age(spark, scratch):
+    landing, table = f"{scratch}/landing", f"{scratch}/table"
+    src = TopicSource(format="parquet", path=landing)
+    # Made-up posts for the test; "{oops" is deliberately broken.
+    for start, posts in ((0, [_post(1), _post(1), _post(2), "{oops"]), (100, [_post(1, "edited"), _post(3), "{oops"]), (200, [_post(2), _post(2, ts="2026-02-02 00:00:00")])):
+        _records(spark, start, posts).coalesce(1).write.mode("append").parquet(landing)
+        _run(branches.start_warehouse(src.read_stream(spark), table, f"{scratch}/c", keys_in_table=True, trigger={"availableNow": True}))
+    found = sorted((r.id or "", str(r.timestamp)) for r in read_results(spark, table).collect())
+    assert found == [("", "None"), ("p1", "2026-02-01 00:00:00"), ("p2", "2026-02-01 00:00:00"), ("p2", "2026-02-02 00:00:00"), ("p3", "2026-02-01 00:00:00")]
