@@ -14,6 +14,7 @@ from murmur.functions.messages import POST_FIELDS
 from murmur.functions.sentiment import label_posts
 from murmur.operators import feed
 from murmur.operators.handlers import apply_handler, dead_letters, require_post_id
+from murmur.operators.wide_table import describe_wide_table, land_wide_table
 from murmur.session import fresh_dir, use_utc
 from murmur.sinks.topics import TopicConnector, Topics, dead_letter_message
 from murmur.sources.tables import FEED_MESSAGES, read_table
@@ -85,6 +86,11 @@ def topic_snapshot(spark: SparkSession, tables_dir: str, start: int = 0, n: int
     return feed.topic_snapshot(_feed(spark, tables_dir), start, n)
 
 
+def topic_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic landed as a wide table with a column per field; returns a row for each column."""
+    return describe_wide_table(land_wide_table(_feed(spark, tables_dir), f"{fresh_dir(spark, 'wide-table')}/table"))
+
+
 def strict_post_decode(spark: SparkSession, tables_dir: str, *, publish: bool = True) -> DataFrame:
     """Strict decoding with a rejection reason.
 

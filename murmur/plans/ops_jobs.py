@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from murmur.operators import ops_metrics, training_logs
+from murmur.operators.running_metrics import RunningMetrics
 from murmur.session import fresh_dir, use_utc
 from murmur.sources.tables import SERVICE_OPS, TRAINING_HISTORY, read_table
 
@@ -24,6 +26,16 @@ def ops_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops_metrics.ops_counters(_ops(spark, tables_dir))
 
 
+def service_metrics_running(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The service's metrics at the end of each day, from a log that is added week by week."""
+    ops = _ops(spark, tables_dir)
+    metrics = RunningMetrics(spark, fresh_dir(spark, "service-metrics"))
+    week = F.to_date(F.date_trunc("week", "ts"))
+    for (start,) in ops.select(week.alias("week")).distinct().orderBy("week").collect():
+        metrics.add(ops.where(week == F.lit(start)), f"week-{start}")
+    return metrics.by_day()
+
+
 def latency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative latency histograms of message processing and writes."""
     return ops_metrics.latency_histogram(_ops(spark, tables_dir))
