@@ -170,8 +170,10 @@ def encode_documents(
 ) -> DataFrame:
     """Add the token ids of ``text`` as the column ``out``.
 
-    Texts longer than ``chunk_chars`` are encoded in pieces, copies of one only once.
+    Texts longer than ``chunk_chars`` are encoded in pieces, copies of one only once. A column
+    that has the name already is replaced.
     """
+    docs = docs.drop(out)
     ship_package(docs.sparkSession)
     send_small_batches(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))

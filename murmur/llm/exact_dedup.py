@@ -8,17 +8,26 @@ load the smallest ``doc_id`` does.
 
 Texts are equal when they are identical after every run of ASCII white space is
 replaced by one space. A null text equals an empty one. Rows without a ``doc_id``
-stay only where no row of the same text has one. Rows repeated with the same
+stay only where no row of the same text has one, and only in the first load that brings the
+text. Rows repeated with the same
 ``doc_id`` and text count as copies, and one of them stays.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.llm.common import SPACES, attach_groups, documents, free_name, stored
 from murmur.session import fresh_dir
+from murmur.sinks import files
+
+#: Texts of the first load to a bucket of a new index, and its fewest buckets.
+ROWS_PER_BUCKET, LEAST_BUCKETS = 1_000_000, 64
+#: The file in an index that holds its number of buckets.
+_BUCKETS = "_buckets"
 
 #: States what ``deduplicated_documents`` returns over a ``documents`` view (DuckDB).
 EXACT_GROUPS_SQL = r"""
@@ -41,31 +50,43 @@ def text_digest(text: str) -> Column:
 class DigestIndex:
     """A digest table at ``path`` with columns ``digest`` and ``keep_id``.
 
-    ``buckets`` is fixed when the table is made; choose it so that a bucket fits a
-    task once the index is full. The catalog entry is made anew from the files when
-    a later session opens the same path.
+    The number of buckets is fixed by the first load: ``buckets``, or one for each
+    ``ROWS_PER_BUCKET`` texts of that load. Name it for an index that will grow far beyond
+    its first load, so that a bucket still fits a task. The catalog entry, named by the whole
+    path, is made anew from the files when a later session opens the index.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.spark, self.path, self.buckets = spark, path, buckets
-        self.table = "digest_index_" + "".join(c if c.isalnum() else "_" for c in path.rsplit("/", 1)[-1])
-        spark.sql(
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        self.spark, self.path, self.buckets = spark, path.rstrip("/"), buckets
+        self.table = f"digest_index_{hashlib.sha256(self.path.encode()).hexdigest()[:32]}"
+        if files.exists(spark, f"{self.path}/{_BUCKETS}"):
+            self.buckets = int(files.read_text(spark, f"{self.path}/{_BUCKETS}"))
+            self._enter()
+
+    def _enter(self) -> None:
+        self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id BIGINT) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'"
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{self.path}'"
         )
 
     def read(self) -> DataFrame:
         return self.spark.table(self.table)
 
-    def add(self, groups: DataFrame) -> None:
-        """Append the (digest, keep_id) rows whose digest the index lacks.
+    def add(self, groups: DataFrame) -> DataFrame:
+        """Append the (digest, keep_id) rows whose digest the index lacks, and return them.
 
         Adding the same rows again changes nothing.
         """
+        if not files.exists(self.spark, f"{self.path}/{_BUCKETS}"):
+            self.buckets = self.buckets or max(LEAST_BUCKETS, -(-groups.count() // ROWS_PER_BUCKET))
+            files.write_text(self.spark, f"{self.path}/{_BUCKETS}", str(self.buckets))
+            self._enter()
         new = groups.select("digest", "keep_id").join(self.read().hint("merge"), "digest", "left_anti")
+        new = stored(new, "new-digests")
         # One file per bucket: rows are dealt by the function that buckets them.
-        stored(new, "new-digests").repartition(self.buckets, "digest").write.insertInto(self.table)
+        new.repartition(self.buckets, "digest").write.insertInto(self.table)
         self.spark.catalog.refreshTable(self.table)
+        return new
 
 
 def exact_groups(docs: DataFrame, index: DigestIndex) -> DataFrame:
@@ -79,12 +100,16 @@ def exact_groups(docs: DataFrame, index: DigestIndex) -> DataFrame:
         rows.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")),
         "digest-groups",
     )
-    index.add(groups)
-    owners = stored(groups.drop("keep_id").join(index.read().hint("merge"), "digest"), "digest-owners")
+    unnamed = index.add(groups).where("keep_id is null").select("digest", F.lit(True).alias("stays"))
+    owners = groups.drop("keep_id").join(index.read().hint("merge"), "digest")
+    # A text that no row names by an id stays in the load that brought it, and only there.
+    stays = F.col("keep_id").isNotNull()
+    if not unnamed.isEmpty():
+        owners, stays = owners.join(unnamed, "digest", "left"), stays | F.coalesce("stays", F.lit(False))
+    owners = stored(owners.select("digest", "keep_id", "group_size", stays.alias("stays")), "digest-owners")
     found = attach_groups(rows, owners, "digest", "group_size", "doc_id")
-    return found.select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest"
-    )
+    kept = F.col("stays") & F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    return found.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
 
 
 def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:

@@ -55,8 +55,8 @@ def fingerprint(text: str, shingle_words: int) -> int:
     return int(np.packbits(votes * 2 > hashes.size, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(``doc_id``, ``fp``) of every row; ``fp`` holds the 64 bits as a signed number."""
+def fingerprints(docs: DataFrame, shingle_words: int, names: tuple[str, ...] = ()) -> DataFrame:
+    """(``doc_id``, ``fp``) of every row and the text columns ``names``; ``fp`` holds the 64 bits as a signed number."""
     ship_package(docs.sparkSession)
     send_small_batches(docs.sparkSession)
 
@@ -64,10 +64,11 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
         for batch in batches:
             bits = [fingerprint(t.as_py() or "", shingle_words) for t in batch["text"]]
             signed = np.array(bits, np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(signed)], ["doc_id", "fp"])
+            columns = [batch["doc_id"], pa.array(signed), *[batch[name] for name in names]]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "fp", *names])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(compute, "doc_id long, fp long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *names)
+    return rows.mapInArrow(compute, ", ".join(["doc_id long", "fp long", *[f"`{name}` string" for name in names]]))
 
 
 def _distances(fps: np.ndarray, vantage: np.uint64) -> np.ndarray:
@@ -196,29 +197,31 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
-    """(``doc_id``, ``fp``, ``component_id``) of every row."""
-    rows = stored(fingerprints(docs, shingle_words), "fingerprints")
+def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int, names: tuple[str, ...] = ()) -> DataFrame:
+    """(``doc_id``, ``fp``, ``component_id``) of every row, the ``root`` fingerprint of its component and the columns ``names``."""
+    rows = stored(fingerprints(docs, shingle_words, names), "fingerprints")
     distinct = stored(rows.groupBy("fp").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n")), "distinct-fingerprints")
     stars = components(links(distinct, max_bits))
     groups = distinct.join(stars, distinct["fp"] == stars["node"], "left").select(
         "fp", "least", "n", F.coalesce("root", "fp").alias("root")
     )
     ids = groups.groupBy("root").agg(F.min("least").alias("component_id"))
-    groups = stored(groups.join(ids, "root").select("fp", "n", "component_id"), "fingerprint-groups")
-    return attach_groups(rows, groups, "fp", "n", "doc_id").select("doc_id", "fp", "component_id")
+    groups = stored(groups.join(ids, "root").select("fp", "n", "component_id", "root"), "fingerprint-groups")
+    return attach_groups(rows, groups, "fp", "n", "doc_id").select("doc_id", "fp", "component_id", "root", *names)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """The document with the smallest ``doc_id`` of each component, with all its columns.
 
-    Documents without a ``doc_id`` cannot be named by a component, and all stay.
+    Texts that share an id are told apart. Documents without a ``doc_id`` cannot be named by a
+    component, and all stay.
     """
-    key, owner = free_name(docs, "_id"), free_name(docs, "_keep")
-    found = near_duplicates(docs, shingle_words, max_bits)
-    keep = found.select(F.col("component_id").alias(owner)).distinct()
-    marked = docs.withColumn(key, F.col("doc_id").cast("long"))
-    kept = marked.join(keep, marked[key] == keep[owner], "left_semi").dropDuplicates([key])
+    key = free_name(docs, "_text_of_id")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    marked = docs.withColumn(key, F.concat(F.sha2(text, 256), F.lit(":"), F.col("doc_id").cast("long").cast("string")))
+    found = near_duplicates(marked, shingle_words, max_bits, (key,))
+    keep = found.where("doc_id = component_id").groupBy("root").agg(F.min(key).alias(key)).select(key)
+    kept = marked.join(keep, key, "left_semi").dropDuplicates([key])
     return kept.unionByName(marked.where(F.col(key).isNull())).select(*docs.columns)
 
 

@@ -283,7 +283,7 @@ def read_token_files(keys: DataFrame, shards: DataFrame, uri: str, dtype: str =
             yield pa.RecordBatch.from_pydict(rows, pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary())]))
 
     wanted = keys.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"))
-    placed = wanted.mapInArrow(place, "doc_id long, shard long").repartition("shard").sortWithinPartitions("shard", "doc_id")
+    placed = wanted.mapInArrow(place, "doc_id long, shard long").repartition(max(1, len(names)), "shard").sortWithinPartitions("shard", "doc_id")
     return placed.mapInArrow(look_up, "doc_id long, start long, ids binary")
 
 

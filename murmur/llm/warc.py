@@ -35,6 +35,9 @@ DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_BYTES = 64 * 1024
 #: Bytes of records that a dictionary is trained on.
 TRAINING_BYTES = 2 * 1024 * 1024
+#: A dictionary is learned from this many records at least, unless they exceed ``HELD_BYTES``,
+#: and from this many slices of each at most.
+LEAST_RECORDS, HELD_BYTES, SLICE_BYTES, MOST_SLICES = 32, 64 << 20, 16 << 10, 8
 READ_BYTES = 64 * 1024
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MIN_REVISIT_BYTES = 1000
@@ -73,11 +76,13 @@ def write_archive(out, records: Iterator[bytes]) -> int:
     """Write records to a binary stream as one archive; returns how many."""
     import zstandard
 
-    sample, size = [], 0
+    held, sample, size = [], [], 0
     for record in records:
-        sample.append(record)
+        held.append(record)
+        # Long records are sampled in slices, so that the first one is never the whole sample.
+        sample += [record[i : i + SLICE_BYTES] for i in range(0, min(len(record), MOST_SLICES * SLICE_BYTES), SLICE_BYTES)]
         size += len(record)
-        if size >= TRAINING_BYTES:
+        if size >= TRAINING_BYTES and len(held) >= LEAST_RECORDS or size >= HELD_BYTES:
             break
     try:
         dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, sample)
@@ -87,7 +92,7 @@ def write_archive(out, records: Iterator[bytes]) -> int:
     except zstandard.ZstdError:  # too few or too short records to learn from
         compressor = zstandard.ZstdCompressor()
     count = 0
-    for count, record in enumerate(itertools.chain(sample, records), 1):
+    for count, record in enumerate(itertools.chain(held, records), 1):
         out.write(compressor.compress(record))
     return count
 

@@ -72,6 +72,14 @@ def test_index_drops_texts_of_earlier_loads(spark, docs, rows):
     assert exact_dedup.drop_copies(later, exact_dedup.DigestIndex(spark, path, 2)).count() == 0
 
 
+def test_each_index_has_its_own_digests(spark, docs):
+    here, there = (f"{fresh_dir(spark, name)}/index" for name in ("here", "there"))
+    first = exact_dedup.drop_copies(docs, exact_dedup.DigestIndex(spark, here)).count()
+    assert exact_dedup.drop_copies(docs, exact_dedup.DigestIndex(spark, there)).count() == first > 0
+    # Also texts without an id count as known from then on.
+    assert exact_dedup.drop_copies(docs, exact_dedup.DigestIndex(spark, there)).where("doc_id is null").count() == 0
+
+
 def test_quality_counts_match_brute_force(docs):
     for row in quality.measure(docs).collect():
         words = WORD.findall(row.text or "")
@@ -95,6 +103,7 @@ def test_quality_limits_follow_their_group(spark):
 def test_chunks_encode_like_whole_texts(docs):
     ranks = bpe.read_ranks(os.path.join(TOKENIZERS, bpe.RANKS_FILE))
     encoder, _ = bpe._vocabulary(ranks)
+    docs = docs.withColumn("token_ids", F.lit("replaced"))
     long = docs.withColumn("text", F.when(F.col("doc_id") == 7, F.repeat(F.lit("endless"), 90)).otherwise(F.col("text")))
     found = bpe.encode_documents(long, ranks, chunk_chars=100, overlap=30)
     assert found.count() == docs.count()
@@ -159,6 +168,14 @@ def test_near_duplicates_keep_one_of_each_text(docs, rows):
     assert {r.doc_id for r in kept.collect()} == {r.component_id for r in found} | {None}
 
 
+def test_near_duplicates_tell_texts_with_one_id_apart(spark):
+    rng = random.Random(9)
+    one, two, three = (some_text(rng, 80) for _ in range(3))
+    rows = [(7, one), (7, two), (7, two), (8, one), (9, three), (None, three)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(7, one), (7, two), (9, three), (None, three)], key=str)
+
+
 def test_grammar_reads_clauses():
     insults = (("fool", 3.0),)
 
@@ -195,6 +212,16 @@ def test_archives_round_trip():
         assert [b.split(b"\r\n\r\n", 1)[1] for _, b in read] == [b"" if p[3] else p[2] for p in part]
 
 
+def test_a_long_first_page_does_not_cost_the_dictionary():
+    pages = [(0, "u", some_text(random.Random(0), 600_000).encode(), None)]
+    pages += [(i, "u", some_text(random.Random(i), 300).encode(), None) for i in range(1, 60)]
+    out = io.BytesIO()
+    warc.write_archive(out, (warc.page_record(*p, "2026-01-01T00:00:00Z") for p in pages))
+    assert len(pages[0][2]) > warc.TRAINING_BYTES and out.getvalue()[:4] == warc.DICTIONARY_FRAME.to_bytes(4, "little")
+    out.seek(0)
+    assert [b.split(b"\r\n\r\n", 1)[1] for _, b in warc.read_archive(out)] == [p[2] for p in pages]
+
+
 def test_copied_pages_are_revisits(spark):
     html = "<p>" + "long page " * 200
     rows = [(1, "a", html), (2, "b", html), (9, "c", html), (3, "d", "short"), (4, "e", "short"), (5, None, None)]
