@@ -9,7 +9,7 @@ from murmur.plans import market_jobs
 
 TABLES = ("feed_messages", "fetched_posts", "price_ticks", "exchange_payloads", "service_ops", "training_history")
 # Jobs that must refuse empty input instead of returning rows.
-REFUSE = {"training_data_validate", "lstm_forecast_train", "forecast_next_return"}
+REFUSE = {"training_data_validate", "lstm_forecast_train", "forecast_next_return", "forecast_with_sentiment"}
 
 
 @pytest.fixture(scope="module")
