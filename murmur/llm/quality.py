@@ -2,10 +2,11 @@
 
 Four ratios are measured per document: word length, symbols per word, repeated lines
 and repeated words. What is normal differs by language and by source, so their limits
-come from quantile sketches, one per language and source. Sketches merge: a source
-with few documents of a language borrows the sketch of all sources of that language,
-and a rare language the sketch of everything. Limits are joined back to the documents,
-which then pass or fail.
+come from quantile sketches, one per language and source. Sketches merge: what is normal
+comes from the source itself, how far a document may lie from it from the merged sketch
+of the whole language, and a source full of junk cannot move far from its language.
+A source with few documents borrows its language's sketch, and a rare language the sketch
+of everything. Limits are joined back to the documents, which then pass or fail.
 
 A null text has no words. Null languages and sources are groups of their own. Every
 row gets its own verdict, repeated rows and rows with null ids included.
@@ -28,17 +29,20 @@ RATIOS = ("word_length", "symbol_ratio", "dup_line_ratio", "repeat_word_ratio")
 class Rules:
     """Fixed limits that need no context, and how far from the middle a ratio may lie.
 
-    A ratio may exceed the upper quartile of its group by ``spread`` times the distance
-    between the quartiles, and by ``slack`` at least, so that groups where nearly all
-    documents are alike do not reject a harmless difference. Word length has a lower
-    limit of the same form. Groups of fewer than ``min_group`` documents use the next
-    wider sketch. ``sketch_k`` sets the sketches' size and so their precision.
+    A ratio may exceed the upper quartile of its group by ``spread`` times the reach of its
+    language's sketch: the distance from the median to the quantile ``tails`` of the ratio.
+    Most documents have no symbols or repeats at all, so those ratios are measured further
+    out. ``slack`` is the least distance allowed, for groups where nearly all documents are
+    alike. A source's quartile counts only up to half that distance from its language's.
+    Word length has a lower limit of the same form. Groups of fewer than ``min_group``
+    documents use the next wider sketch. ``sketch_k`` sets the sketches' precision.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    spread: float = 3.0
-    slack: tuple[float, ...] = (1.5, 0.1, 0.4, 0.35)
+    spread: float = 5.0
+    tails: tuple[float, ...] = (0.9, 0.9, 0.98, 0.98)
+    slack: tuple[float, ...] = (0.5, 0.1, 0.2, 0.2)
     min_group: int = 200
     sketch_k: int = 800
 
@@ -109,13 +113,17 @@ def measure(docs: DataFrame, name: str = "measures") -> DataFrame:
     return docs.withColumn(name, let(counts, measures))
 
 
+def _base_failed(m: Column, rules: Rules) -> Column:
+    return (m["n_words"] < rules.min_words) | (100 * m["n_repeat_words"] > rules.max_repeat_percent * m["n_words"])
+
+
 def limits(measured: DataFrame, rules: Rules, name: str = "measures") -> DataFrame:
     """The least and most of each ratio per (``lang``, ``source``).
 
-    Only documents with enough words shape the sketches; ratios of a few words say little.
+    Documents that fail the fixed limits do not shape the sketches.
     """
     sketches = stored(
-        measured.where(F.col(name)["n_words"] >= rules.min_words)
+        measured.where(~_base_failed(F.col(name), rules))
         .groupBy("lang", "source")
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -137,13 +145,20 @@ def limits(measured: DataFrame, rules: Rules, name: str = "measures") -> DataFra
         .join(by_lang, F.col("lang").eqNullSafe(F.col("_lang")), "left")
         .join(F.broadcast(overall), how="left")  # one row
     )
-    enough = [F.when(F.col(c)["n"] >= rules.min_group, F.col(c)) for c in ("_own", "_by_lang")]
-    chosen = found.select("lang", "source", F.coalesce(*enough, "_overall").alias("sketch"))
+    own_sketch, by_language = (F.when(F.col(c)["n"] >= rules.min_group, F.col(c)) for c in ("_own", "_by_lang"))
+    wide = F.coalesce(by_language, "_overall")
+    chosen = found.select("lang", "source", F.coalesce(own_sketch, wide).alias("sketch"), wide.alias("wide"))
     bounds = []
-    for ratio, slack in zip(RATIOS, rules.slack, strict=True):
+    for ratio, tail, slack in zip(RATIOS, rules.tails, rules.slack, strict=True):
         low, high = (F.kll_sketch_get_quantile_double(F.col("sketch")[ratio], F.lit(q)) for q in (0.25, 0.75))
-        reach = F.greatest(rules.spread * (high - low), F.lit(slack))
-        bounds += [(low - reach).alias(f"least_{ratio}"), (high + reach).alias(f"most_{ratio}")]
+        wide_low, middle, wide_high, far = (
+            F.kll_sketch_get_quantile_double(F.col("wide")[ratio], F.lit(q)) for q in (0.25, 0.5, 0.75, tail)
+        )
+        reach = F.greatest(rules.spread * (far - middle), F.lit(slack))
+        bounds += [
+            (F.greatest(low, wide_low - reach / 2) - reach).alias(f"least_{ratio}"),
+            (F.least(high, wide_high + reach / 2) + reach).alias(f"most_{ratio}"),
+        ]
     return chosen.select("lang", "source", F.struct(*bounds).alias("limits"))
 
 
@@ -156,9 +171,7 @@ def judge(measured: DataFrame, rules: Rules, name: str = "measures") -> DataFram
         groups, F.col("lang").eqNullSafe(F.col(lang)) & F.col("source").eqNullSafe(F.col(source)), "left"
     )
     m, most = F.col(name), F.col(found)
-    base_failed = (m["n_words"] < rules.min_words) | (
-        100 * m["n_repeat_words"] > rules.max_repeat_percent * m["n_words"]
-    )
+    base_failed = _base_failed(m, rules)
     usual = m["word_length"] >= most["least_word_length"]
     for ratio in RATIOS:
         usual = usual & (m[ratio] <= most[f"most_{ratio}"])

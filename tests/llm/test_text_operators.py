@@ -99,6 +99,19 @@ def test_quality_limits_follow_their_group(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(400))
 
 
+def test_a_source_full_of_junk_does_not_raise_its_own_limit(spark):
+    rng = random.Random(2)
+    # Invented texts: one source consists of little but symbols, ten others have none.
+    rows = [(i, " ".join(f"{rng.choice('abcdef')}{rng.random():.{4 + i % 3}f}" for _ in range(60)), "en", f"s{i % 10}") for i in range(3000)]
+    rows += [(5000 + i, r[1].replace(" ", " ## "), "en", "junk") for i, r in enumerate(rows[:300])]
+    measured = quality.measure(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    found = {r.source: r.limits for r in quality.limits(measured, quality.Rules()).collect()}
+    assert found["junk"].most_symbol_ratio < 0.2
+    # The sketches, not the least distances, set the limits of word length.
+    assert found["s1"].most_word_length - found["s1"].least_word_length > 2 * quality.Rules().slack[0] + 1
+    assert {r.doc_id for r in quality.judge(measured, quality.Rules()).where("measures.kept").collect()} == set(range(3000))
+
+
 @needs_tokenizers
 def test_chunks_encode_like_whole_texts(docs):
     ranks = bpe.read_ranks(os.path.join(TOKENIZERS, bpe.RANKS_FILE))
