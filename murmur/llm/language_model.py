@@ -10,13 +10,16 @@ Seating is sampled by Gibbs sweeps in blocks: in turn, all customers of one word
 restaurant and sit down again one by one, each at a new or an old table, given how
 everyone else sits. Probabilities are averaged over the last sweeps.
 
-All restaurants' customers of one word are in one task, whatever the size of the corpus:
+Each word is seated in one task, from counts, so a frequent word costs no more than the
+number of different words before it:
 
-1. tasks turn documents into blocks, and deal each block's tokens by word to buckets;
-2. buckets seat their words and tell the customers and tables of each restaurant they use;
-3. these are summed over all buckets, by restaurant, and sent back to the buckets;
-4. after some rounds of this, buckets score their tokens and add them up by document;
-5. blocks add up the scores of their documents.
+1. tasks turn documents into blocks, and count each block's pairs of a word and the word before;
+2. buckets of pairs add up the counts of all blocks; the pairs of frequent words are dealt
+   over all buckets;
+3. buckets of words seat the customers and tell those and the tables of each restaurant they use;
+4. these are summed over all buckets, by restaurant, and sent back;
+5. after some rounds of this, the probabilities return by way of the pairs' buckets to the
+   blocks, which add them up by document.
 
 Words are told apart by 64-bit hashes, and as contexts by 36 bits and their last two
 characters. A null text is empty and consists of an end token; repeated rows count as often
@@ -48,6 +51,8 @@ HASH_BITS = 36
 END_WORD, START_CONTEXT = 1, 0
 #: Restaurants are numbered by context; those of each level above start at a multiple of this.
 LEVEL = 1 << 50
+#: A word that follows this many different words in a block is dealt over all buckets.
+FREQUENT = 256
 
 
 @dataclass(frozen=True)
@@ -62,9 +67,12 @@ class Model:
     bucket_chars: int = 16_000_000
 
 
-BLOCKS = "block string, bucket int, words binary, repeats binary, contexts binary, uses binary, docs binary, doc_ids array<long>"
+PAIRS = "words binary, repeats binary, contexts binary, customers binary"
+BLOCKS = f"block string, bucket int, {PAIRS}, uses binary, docs binary, doc_ids array<long>"
+COUNTS = f"part int, bucket int, {PAIRS}"
 SHARES = "part int, bucket int, names binary, customers binary, tables binary"
-ANSWERS = "block string, docs binary, tokens binary, known binary, base binary, score binary, train_tokens long, doc_ids array<long>"
+CHANCES = "part int, bucket int, seen binary, scores binary, tokens long, types long"
+ANSWERS = "block string, bucket int, seen binary, scores binary, tokens long, types long, uses binary, docs binary, doc_ids array<long>"
 
 
 def _describe(word: str) -> tuple[int, int]:
@@ -104,47 +112,58 @@ def _lengths(starts: np.ndarray, size: int) -> np.ndarray:
     return np.diff(np.append(starts, size)).astype(np.uint32)
 
 
+def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return ((hashes >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
+
+
+def _pack_pairs(edges: np.ndarray, words: np.ndarray, contexts: np.ndarray, customers: np.ndarray) -> dict[str, list]:
+    """Pairs as one row per part between ``edges``; a word's pairs are neighbours and share its hash."""
+    out = {name: [] for name in ("words", "repeats", "contexts", "customers")}
+    for first, last in zip(edges, np.append(edges, words.size)[1:], strict=True):
+        runs = np.flatnonzero(_firsts(words[first:last]))
+        parts = words[first:last][runs], _lengths(runs, last - first), contexts[first:last], customers[first:last]
+        for column, values in zip(out.values(), parts, strict=True):
+            column.append(_pack(values))
+    return out
+
+
 def _block(batch: pa.RecordBatch, buckets: int, name: str) -> pa.RecordBatch:
-    """One row per bucket with the tokens of a batch of documents, and one with the ids."""
+    """One row per bucket with the pairs of a batch of documents, and one that says which documents use them."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(batch["text"], "")))
     flat = split.flatten()
     real = pc.not_equal(flat, "").to_numpy(zero_copy_only=False)
     owner = np.repeat(np.arange(len(split)), np.diff(split.offsets.to_numpy()))[real]
     coded = flat.filter(pa.array(real)).dictionary_encode()
     known = np.array([*map(_describe, coded.dictionary.to_pylist()), (END_WORD, START_CONTEXT)], np.uint64)
-    # Words are numbered in the order of their buckets.
-    bucket = (known[:, 0] >> np.uint64(20)) % np.uint64(buckets)
-    order = np.lexsort((known[:, 0], bucket))
-    number = np.empty(order.size, np.int64)
-    number[order] = np.arange(order.size)
-    known, bucket = known[order], bucket[order].astype(np.int64)
     # Every document's words and then its end, which is also what comes before the next one.
     sizes = np.bincount(owner, minlength=len(split)) + 1
-    codes = np.full(sizes.sum(), number[-1], np.int64)
-    codes[np.arange(owner.size) + owner] = number[coded.indices.to_numpy()]
-    pairs = codes * order.size + np.append(number[-1], codes[:-1])
-    docs = np.arange(len(split)) * 2 + batch["train"].to_numpy(zero_copy_only=False)
-    by_pair = np.argsort(pairs, kind="stable")
-    pairs, docs = pairs[by_pair], np.repeat(docs, sizes)[by_pair].astype(np.uint32)
-
-    starts = np.flatnonzero(_firsts(pairs))
-    word, before = np.divmod(pairs[starts], order.size)
-    uses = _lengths(starts, pairs.size)
-    edges = np.flatnonzero(_firsts(bucket[word]))
-    out = {column: [] for column in ("words", "repeats", "contexts", "uses", "docs")}
-    for first, last in zip(edges, np.append(edges[1:], word.size), strict=True):
-        # The pairs of a word are neighbours: its hash is stored once.
-        runs = np.flatnonzero(_firsts(word[first:last]))
-        end = starts[last] if last < starts.size else pairs.size
-        parts = known[word[first:last][runs], 0], _lengths(runs, last - first), known[before[first:last], 1], uses[first:last], docs[starts[first] : end]
-        for column, values in zip(out.values(), parts, strict=True):
-            column.append(_pack(values))
+    end = len(known) - 1
+    codes = np.full(sizes.sum(), end, np.int64)
+    codes[np.arange(owner.size) + owner] = coded.indices.to_numpy()
+    pairs, used = np.unique(codes * len(known) + np.append(end, codes[:-1]), return_inverse=True)
+
+    word, before = np.divmod(pairs, len(known))
+    frequent = np.bincount(word)[word] >= FREQUENT
+    bucket = _bucket(known[word, 0] ^ np.where(frequent, known[before, 1] * np.uint64(0x9E3779B97F4A7C15), np.uint64(0)), buckets)
+    order = np.argsort(bucket, kind="stable")
+    place = np.empty(order.size, np.int64)
+    place[order] = np.arange(order.size)
+    used, word, before, bucket = place[used], word[order], before[order], bucket[order]
+    train = np.repeat(batch["train"].to_numpy(zero_copy_only=False), sizes)
+    customers = np.bincount(used, weights=train, minlength=order.size).astype(np.int64)
+    docs = np.repeat(np.arange(len(split), dtype=np.uint32), sizes)[np.argsort(used, kind="stable")]
+
+    edges = np.flatnonzero(_firsts(bucket))
+    packed = _pack_pairs(edges, known[word, 0], known[before, 1], customers)
+    none = [None] * edges.size
     return pa.RecordBatch.from_pydict(
         {
             "block": [name] * (edges.size + 1),
-            "bucket": pa.array([*bucket[word[edges]].tolist(), -1 - zlib.crc32(name.encode()) % buckets], pa.int32()),
-            **{column: pa.array([*values, None], pa.binary()) for column, values in out.items()},
-            "doc_ids": pa.array([*[None] * edges.size, batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
+            "bucket": pa.array([*bucket[edges].tolist(), -1 - zlib.crc32(name.encode()) % buckets], pa.int32()),
+            **{column: pa.array([*values, None], pa.binary()) for column, values in packed.items()},
+            "uses": pa.array([*none, _pack(np.bincount(used).astype(np.uint32))], pa.binary()),
+            "docs": pa.array([*none, _pack(docs)], pa.binary()),
+            "doc_ids": pa.array([*none, batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
         }
     )
 
@@ -176,6 +195,27 @@ def _joined(rows: pa.Table, name: str, kind: type) -> np.ndarray:
     return np.concatenate([np.zeros(0, kind), *_split(rows, name, kind)])
 
 
+def _add_up_pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Word, context and customers of each different pair, by word; and which of them each pair of ``rows`` is."""
+    words = np.repeat(_joined(rows, "words", np.uint64), _joined(rows, "repeats", np.uint32))
+    contexts, customers = _joined(rows, "contexts", np.uint64), _joined(rows, "customers", np.int64)
+    order = np.lexsort((contexts, words))
+    words, contexts = words[order], contexts[order]
+    new = _firsts(words, contexts)
+    at = np.empty(order.size, np.int64)
+    at[order] = np.cumsum(new) - 1
+    words, contexts = words[new], contexts[new]
+    return words, contexts, np.bincount(at, weights=customers, minlength=words.size).astype(np.int64), at
+
+
+def _by_word_bucket(words: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of pairs by their words' buckets, where each bucket starts there, and its number."""
+    bucket = _bucket(words, buckets)
+    order = np.argsort(bucket, kind="stable")
+    edges = np.flatnonzero(_firsts(bucket[order]))
+    return order, edges, bucket[order][edges]
+
+
 class Restaurants:
     """All customers of some words, in every restaurant from the words before up to the root.
 
@@ -184,17 +224,8 @@ class Restaurants:
     """
 
     def __init__(self, rows: pa.Table, buckets: int):
-        words = np.repeat(_joined(rows, "words", np.uint64), _joined(rows, "repeats", np.uint32))
-        contexts, uses = _joined(rows, "contexts", np.uint64), _joined(rows, "uses", np.uint32)
-        self.docs = _joined(rows, "docs", np.uint32)
-        order = np.lexsort((contexts, words))
-        words, contexts = words[order], contexts[order]
-        new = _firsts(words, contexts)
-        dish = np.empty(order.size, np.int64)
-        dish[order] = np.cumsum(new) - 1
-        self.dish = np.repeat(dish, uses)  # of each token
-        words, contexts = words[new], contexts[new].astype(np.int64)
-        self.customers = np.bincount(self.dish, weights=self.docs & 1, minlength=words.size).astype(np.int64)
+        words, contexts, self.customers, self.dish = _add_up_pairs(rows)
+        contexts = contexts.astype(np.int64)
 
         self.up, names, self.word = [], [contexts], np.arange(words.size)
         for level, bits in enumerate((HASH_BITS, HASH_BITS + 6, HASH_BITS + 12), 1):
@@ -276,11 +307,6 @@ def _totals(rows: pa.Table) -> np.ndarray:
     return np.stack([_joined(rows, column, np.int64) for column in ("customers", "tables")])
 
 
-def _by_document(docs: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-    found, at = np.unique(docs, return_inverse=True)
-    return found, [np.bincount(at, weights=v, minlength=found.size) for v in values]
-
-
 def score_documents(docs: DataFrame, model: Model = Model()) -> DataFrame:
     """Score (``doc_id``, ``text``, ``train``) rows; rows with ``train`` make up the model.
 
@@ -296,76 +322,91 @@ def score_documents(docs: DataFrame, model: Model = Model()) -> DataFrame:
         task = TaskContext.get().partitionId()
         return (_block(batch, buckets, f"{task}-{i}") for i, batch in enumerate(batches) if batch.num_rows)
 
-    # Every round reads the same shuffled blocks.
+    # The plan reuses the shuffled blocks, and every round the shuffled counts.
     made = rows.mapInArrow(blocks, BLOCKS).groupBy("bucket")
-    nothing = pa.table([pa.array([], t) for t in (pa.int32(), pa.int32(), *[pa.binary()] * 3)], names=["part", "bucket", "names", "customers", "tables"])
 
     def count(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        bucket = key[0].as_py()
-        if bucket < 0:
-            return nothing
+        """The pairs of one bucket, summed over all blocks, for the buckets of their words."""
+        part = key[0].as_py()
+        words, contexts, customers, _ = _add_up_pairs(rows if part >= 0 else rows.slice(0, 0))
+        order, edges, bucket = _by_word_bucket(words, buckets)
+        packed = _pack_pairs(edges, words[order], contexts[order], customers[order])
+        columns = [pa.array(values, pa.binary()) for values in packed.values()]
+        return pa.table([pa.array([part] * edges.size, pa.int32()), pa.array(bucket, pa.int32()), *columns], names=["part", "bucket", *packed])
+
+    counted = made.applyInArrow(count, COUNTS).groupBy("bucket")
+
+    def open_restaurants(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         part = Restaurants(rows, buckets)
-        return part.shares(bucket, part.seat(model))
+        return part.shares(key[0].as_py(), part.seat(model))
 
     def seat_again(number: int):
         def seat(key: tuple[pa.Scalar, ...], rows: pa.Table, totals: pa.Table) -> pa.Table:
             bucket = key[0].as_py()
-            if bucket < 0:
-                return nothing
             part, rng = Restaurants(rows, buckets), np.random.default_rng([model.seed, bucket, number])
             *_, (seated, _) = part.sweeps(model, _totals(totals), 2, rng)
             return part.shares(bucket, seated)
 
         return seat
 
-    def answer(key: tuple[pa.Scalar, ...], rows: pa.Table, totals: pa.Table) -> pa.Table:
-        bucket, names = key[0].as_py(), ("docs", "tokens", "known", "base", "score")
-        if bucket < 0:
-            none = pa.nulls(rows.num_rows, pa.binary())
-            return pa.table({"block": rows["block"], **dict.fromkeys(names, none), "train_tokens": pa.nulls(rows.num_rows, pa.int64()), "doc_ids": rows["doc_ids"]})
-        part, rng, sums = Restaurants(rows, buckets), np.random.default_rng([model.seed, bucket]), _totals(totals)
+    def chances(key: tuple[pa.Scalar, ...], rows: pa.Table, totals: pa.Table) -> pa.Table:
+        """For each pair that was asked for, in the same order, its word's count and its score."""
+        part, rng, sums = Restaurants(rows, buckets), np.random.default_rng([model.seed, key[0].as_py()]), _totals(totals)
         mean = np.zeros(part.customers.size)
-        for sweep, (_, chances) in enumerate(part.sweeps(model, sums, model.burn_in + model.samples, rng)):
+        for sweep, (_, found) in enumerate(part.sweeps(model, sums, model.burn_in + model.samples, rng)):
             if sweep >= model.burn_in:
-                mean += chances[0] / model.samples
-        tokens, types = (int(x) for x in sums[:, part.corpus[0]])
-        seen = part.of_word[part.word]
-        values = np.stack([np.ones(seen.size), seen > 0, np.log10((seen + 1) / (tokens + types + 1)), np.log10(mean)])
-        out, first = {name: [] for name in names}, 0
-        for size in [x.size for x in _split(rows, "docs", np.uint32)]:
-            mine = slice(first, first + size)
-            found, sums_of = _by_document(part.docs[mine] >> 1, list(values[:, part.dish[mine]]))
-            kinds = np.uint32, np.uint32, np.uint32, np.float32, np.float32
-            for column, x, kind in zip(out.values(), (found, *sums_of), kinds, strict=True):
-                column.append(_pack(x.astype(kind)))
-            first += size
-        size = rows.num_rows
-        return pa.table({"block": rows["block"], **{n: pa.array(x, pa.binary()) for n, x in out.items()}, "train_tokens": np.full(size, tokens), "doc_ids": pa.nulls(size, pa.list_(pa.int64()))})
+                mean += found[0] / model.samples
+        ends = np.cumsum([x.size for x in _split(rows, "contexts", np.uint64)])[:-1]
+        seen, scores = (
+            pa.array([_pack(x) for x in np.split(values[part.dish], ends)], pa.binary())
+            for values in (part.of_word[part.word], np.log10(mean).astype(np.float32))
+        )
+        tokens, types = (np.full(rows.num_rows, x) for x in sums[:, part.corpus[0]])
+        return pa.table({"part": rows["part"], "bucket": rows["bucket"], "seen": seen, "scores": scores, "tokens": tokens, "types": types})
+
+    def answer(key: tuple[pa.Scalar, ...], rows: pa.Table, found: pa.Table) -> pa.Table:
+        """Each block's pairs with what was found out about them."""
+        size, sent = rows.num_rows, ("block", "bucket", "uses", "docs", "doc_ids")
+        if key[0].as_py() < 0:
+            nothing = {"seen": pa.binary(), "scores": pa.binary(), "tokens": pa.int64(), "types": pa.int64()}
+            values = {name: pa.nulls(size, kind) for name, kind in nothing.items()}
+        else:
+            words, _, _, at = _add_up_pairs(rows)
+            order, _, _ = _by_word_bucket(words, buckets)
+            found, ends = found.sort_by("bucket"), np.cumsum([x.size for x in _split(rows, "contexts", np.uint64)])[:-1]
+            values = {name: pa.array([found[name][0].as_py()] * size, pa.int64()) for name in ("tokens", "types")}
+            for name, kind in (("seen", np.int64), ("scores", np.float32)):
+                of_pair = np.empty(words.size, kind)
+                of_pair[order] = _joined(found, name, kind)
+                values[name] = pa.array([_pack(x) for x in np.split(of_pair[at], ends)], pa.binary())
+        return pa.table({**{name: rows[name] for name in sent}, **values}).select([field.split()[0] for field in ANSWERS.split(", ")])
 
     def summed(shares: DataFrame):
         return shares.groupBy("part").applyInArrow(_sum_shares, "part int, bucket int, customers binary, tables binary").groupBy("bucket")
 
-    totals = summed(made.applyInArrow(count, SHARES))
+    totals = summed(counted.applyInArrow(open_restaurants, SHARES))
     for number in range(1, model.burn_in + 1):
-        totals = summed(made.cogroup(totals).applyInArrow(seat_again(number), SHARES))
-    answers = made.cogroup(totals).applyInArrow(answer, ANSWERS)
+        totals = summed(counted.cogroup(totals).applyInArrow(seat_again(number), SHARES))
+    found = counted.cogroup(totals).applyInArrow(chances, CHANCES)
+    answers = made.cogroup(found.groupBy("part")).applyInArrow(answer, ANSWERS)
 
     def add_up(rows: pa.Table) -> pa.Table:
         listed = pc.is_valid(rows["doc_ids"])
-        doc_ids, found = rows.filter(listed)["doc_ids"][0].values, rows.filter(pc.invert(listed))
-        at = _joined(found, "docs", np.uint32)
+        block, found = rows.filter(listed), rows.filter(pc.invert(listed)).sort_by("bucket")
+        doc_ids, uses, docs = block["doc_ids"][0].values, _joined(block, "uses", np.uint32), _joined(block, "docs", np.uint32)
+        seen, tokens, types = _joined(found, "seen", np.int64), found["tokens"][0].as_py(), found["types"][0].as_py()
 
-        def total(name: str, kind: type) -> np.ndarray:
-            return np.bincount(at, weights=_joined(found, name, kind), minlength=len(doc_ids))
+        def total(of_pair: np.ndarray) -> np.ndarray:
+            return np.bincount(docs, weights=np.repeat(of_pair, uses), minlength=len(doc_ids))
 
         return pa.table(
             {
                 "doc_id": doc_ids,
-                "n_tokens": total("tokens", np.uint32).astype(np.int64),
-                "n_known": total("known", np.uint32).astype(np.int64),
-                "train_tokens": np.full(len(doc_ids), found["train_tokens"][0].as_py()),
-                "base_score": total("base", np.float32),
-                "score": total("score", np.float32),
+                "n_tokens": np.bincount(docs, minlength=len(doc_ids)),
+                "n_known": total(seen > 0).astype(np.int64),
+                "train_tokens": np.full(len(doc_ids), tokens),
+                "base_score": total(np.log10((seen + 1) / (tokens + types + 1))),
+                "score": total(_joined(found, "scores", np.float32)),
             }
         )
 
