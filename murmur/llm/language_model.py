@@ -38,6 +38,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from murmur.llm.common import documents, row_folds, send_small_batches
 from murmur.session import ship_package
@@ -51,7 +52,7 @@ HASH_BITS = 36
 END_WORD, START_CONTEXT = 1, 0
 #: Restaurants are numbered by context; those of each level above start at a multiple of this.
 LEVEL = 1 << 50
-#: A word that follows this many different words in a block is dealt over all buckets.
+#: A word that occurs this often in a block is dealt over all buckets.
 FREQUENT = 256
 
 
@@ -77,8 +78,6 @@ ANSWERS = "block string, bucket int, seen binary, scores binary, tokens long, ty
 
 def _describe(word: str) -> tuple[int, int]:
     """A word's hash, and the context that it is for the next word."""
-    from xxhash import xxh64_intdigest
-
     last, before = ord(word[-1]), ord(word[-2]) if len(word) > 1 else 0
     known = xxh64_intdigest(word)
     return known | 2, (last % LETTERS * LETTERS + before % LETTERS) << HASH_BITS | known >> (64 - HASH_BITS)
@@ -140,18 +139,20 @@ def _block(batch: pa.RecordBatch, buckets: int, name: str) -> pa.RecordBatch:
     end = len(known) - 1
     codes = np.full(sizes.sum(), end, np.int64)
     codes[np.arange(owner.size) + owner] = coded.indices.to_numpy()
-    pairs, used = np.unique(codes * len(known) + np.append(end, codes[:-1]), return_inverse=True)
-
-    word, before = np.divmod(pairs, len(known))
-    frequent = np.bincount(word)[word] >= FREQUENT
-    bucket = _bucket(known[word, 0] ^ np.where(frequent, known[before, 1] * np.uint64(0x9E3779B97F4A7C15), np.uint64(0)), buckets)
-    order = np.argsort(bucket, kind="stable")
-    place = np.empty(order.size, np.int64)
-    place[order] = np.arange(order.size)
-    used, word, before, bucket = place[used], word[order], before[order], bucket[order]
-    train = np.repeat(batch["train"].to_numpy(zero_copy_only=False), sizes)
-    customers = np.bincount(used, weights=train, minlength=order.size).astype(np.int64)
-    docs = np.repeat(np.arange(len(split), dtype=np.uint32), sizes)[np.argsort(used, kind="stable")]
+    before = np.append(end, codes[:-1])
+
+    bucket = _bucket(known[:, 0], buckets)[codes]
+    frequent = np.flatnonzero((np.bincount(codes) >= FREQUENT)[codes])
+    mixed = known[before[frequent], 1] * np.uint64(0x9E3779B97F4A7C15)  # an odd number spreads the bits
+    bucket[frequent] = _bucket(known[codes[frequent], 0] ^ mixed, buckets)
+    # One sort puts buckets, their words and each word's pairs side by side.
+    pairs = (bucket * len(known) + codes) * len(known) + before
+    by_pair = np.argsort(pairs, kind="stable")
+    starts = np.flatnonzero(_firsts(pairs[by_pair]))
+    train, docs = (np.repeat(x, sizes)[by_pair] for x in (batch["train"].to_numpy(zero_copy_only=False), np.arange(len(split), dtype=np.uint32)))
+    customers = np.add.reduceat(train.astype(np.int64), starts)
+    first = by_pair[starts]
+    word, before, bucket = codes[first], before[first], bucket[first]
 
     edges = np.flatnonzero(_firsts(bucket))
     packed = _pack_pairs(edges, known[word, 0], known[before, 1], customers)
@@ -161,7 +162,7 @@ def _block(batch: pa.RecordBatch, buckets: int, name: str) -> pa.RecordBatch:
             "block": [name] * (edges.size + 1),
             "bucket": pa.array([*bucket[edges].tolist(), -1 - zlib.crc32(name.encode()) % buckets], pa.int32()),
             **{column: pa.array([*values, None], pa.binary()) for column, values in packed.items()},
-            "uses": pa.array([*none, _pack(np.bincount(used).astype(np.uint32))], pa.binary()),
+            "uses": pa.array([*none, _pack(_lengths(starts, pairs.size))], pa.binary()),
             "docs": pa.array([*none, _pack(docs)], pa.binary()),
             "doc_ids": pa.array([*none, batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
         }
