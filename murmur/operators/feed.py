@@ -26,7 +26,7 @@ from murmur.functions.messages import (
     with_parsed,
 )
 from murmur.functions.prices import price_number
-from murmur.functions.sentiment import label_posts
+from murmur.functions.sentiment import label_posts, sentiment_label
 from murmur.operators.ordering import global_positions, running_total, stretch
 from murmur.session import checkpoint_root
 
@@ -414,25 +414,24 @@ SELECT day, CAST(rank AS INTEGER) AS rank, community, CAST(posts AS BIGINT) AS p
 """
 
 
-def community_sentiment_hourly(feed: DataFrame) -> DataFrame:
-    """Batch form of the streaming count: distinct posts per community, post hour and
-    sentiment, each post counted by its latest version (greatest broker time, then
-    partition, then offset). Useful for backfills and to check the stream."""
-    d = decoded_feed(feed, "kafka_ts", "kafka_partition", "kafka_offset").where(
+def latest_posts(feed: DataFrame, *fields: Column) -> DataFrame:
+    """Distinct posts by ``id`` and ``timestamp``, each with ``fields`` of its latest version
+    (greatest broker time, then partition, then offset)."""
+    posts = decoded_feed(feed, "kafka_ts", "kafka_partition", "kafka_offset").where(
         F.col("id").isNotNull() & F.col("timestamp").isNotNull()
     )
-    d = label_posts(d)
-    latest = d.groupBy("id", "timestamp").agg(
-        F.max_by(
-            F.struct(community().alias("community"), "sentiment"),
-            F.struct("kafka_ts", "kafka_partition", "kafka_offset"),
-        ).alias("_v")
+    version = F.max_by(F.struct(*fields), F.struct("kafka_ts", "kafka_partition", "kafka_offset"))
+    return posts.groupBy("id", "timestamp").agg(version.alias("_v")).select("id", "timestamp", "_v.*")
+
+
+def community_sentiment_hourly(feed: DataFrame) -> DataFrame:
+    """Batch form of the streaming count: distinct posts per community, post hour and
+    sentiment, each post counted by its latest version. Useful for backfills and to check the stream."""
+    latest = latest_posts(feed, community().alias("community"), sentiment_label("body").alias("sentiment"))
+    return latest.groupBy("community", F.date_trunc("hour", "timestamp").alias("hour_start"), "sentiment").agg(
+        F.count(F.lit(1)).alias("posts")
     )
-    return latest.groupBy(
-        F.col("_v.community").alias("community"),
-        F.date_trunc("hour", "timestamp").alias("hour_start"),
-        F.col("_v.sentiment").alias("sentiment"),
-    ).agg(F.count(F.lit(1)).alias("posts"))
+
 
 RAW_ARCHIVE_PARTITIONED_SQL = TIMED_POSTS_CTE + """
 SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, CAST(count(*) AS BIGINT) AS records FROM posts GROUP BY 1

@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmur.functions.messages import strict_json, with_parsed
+from murmur.functions.prices import normal_coin
 from murmur.operators.ordering import global_positions
 
-_ENTRIES = "_entries"
-
 
 def _entries(payloads: DataFrame) -> DataFrame:
     parsed = with_parsed(payloads, "_body", strict_json("body"))
@@ -29,12 +28,20 @@ def _entries(payloads: DataFrame) -> DataFrame:
         & F.map_contains_key(e.cast("map<string,variant>"), "symbol"),
     )
     valid = (F.col("http_status") == 200) & is_obj & F.coalesce(good, F.lit(False))
+    none = F.array().cast("array<string>")
     symbols = F.transform(arr, lambda e: F.try_variant_get(e, "$.symbol", "string"))
-    return parsed.withColumn(
-        "symbols", F.coalesce(F.when(valid, symbols), F.array().cast("array<string>"))
+    coins = F.transform(arr, _base_coin)
+    return parsed.withColumns(
+        {"symbols": F.coalesce(F.when(valid, symbols), none), "coins": F.coalesce(F.when(valid, coins), none)}
     ).drop("_body")
 
 
+def _base_coin(entry: Column) -> Column:
+    """The coin that an entry trades; null unless ``baseAsset`` is text that names one."""
+    base = F.try_variant_get(entry, "$.baseAsset", "variant")
+    return F.when(F.schema_of_variant(base) == "STRING", normal_coin(base.cast("string")))
+
+
 def payload_symbols(payloads: DataFrame) -> DataFrame:
     """Per payload: ``payload_id``, ``fetched_at`` and the ordered ``symbols`` array."""
     return _entries(payloads).select("payload_id", "fetched_at", "symbols")
@@ -48,6 +55,13 @@ def symbol_catalog(payloads: DataFrame) -> DataFrame:
     )
 
 
+def listed_coins(payloads: DataFrame) -> DataFrame:
+    """Coins that each catalogue lists: ``payload_id``, ``fetched_at``, ``coin`` and ``pairs``, its distinct symbols."""
+    pairs = F.array_distinct(F.arrays_zip("coins", "symbols"))
+    listed = _entries(payloads).select("payload_id", "fetched_at", F.inline(pairs).alias("coin", "symbol"))
+    return listed.where(F.col("coin").isNotNull()).groupBy("payload_id", "fetched_at", "coin").agg(F.count("symbol").alias("pairs"))
+
+
 def symbol_preview(payloads: DataFrame, first: int = 10) -> DataFrame:
     """Per payload (failures included): the number of symbols and the first ``first``."""
     s = payload_symbols(payloads)
@@ -103,7 +117,7 @@ def catalog_changes(payloads: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) for the catalogue queries.
 
-_CATALOG_CTE = """
+CATALOG_CTE = """
 WITH ok AS (
   SELECT payload_id, fetched_at, body FROM exchange_payloads
   WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
@@ -115,30 +129,31 @@ e AS (
   FROM ok),
 bad AS (SELECT DISTINCT payload_id FROM e
         WHERE json_type(entry) <> 'OBJECT' OR NOT list_contains(json_keys(entry), 'symbol')),
-catalog AS (SELECT payload_id, fetched_at, pos, json_extract_string(entry, '$.symbol') AS symbol
+catalog AS (SELECT payload_id, fetched_at, pos, json_extract_string(entry, '$.symbol') AS symbol,
+                   CASE WHEN json_type(entry, '$.baseAsset') = 'VARCHAR' THEN json_extract_string(entry, '$.baseAsset') END AS base
             FROM e WHERE payload_id NOT IN (SELECT payload_id FROM bad)),
 sets AS (SELECT payload_id, any_value(fetched_at) AS fetched_at,
                 list_distinct(list(symbol) FILTER (WHERE symbol IS NOT NULL)) AS s
          FROM catalog GROUP BY payload_id HAVING count(symbol) > 0)
 """
 
-SYMBOL_CATALOG_LOAD_SQL = _CATALOG_CTE + "SELECT payload_id, pos, symbol FROM catalog"
+SYMBOL_CATALOG_LOAD_SQL = CATALOG_CTE + "SELECT payload_id, pos, symbol FROM catalog"
 
-SYMBOL_PREVIEW_SQL = _CATALOG_CTE + """
+SYMBOL_PREVIEW_SQL = CATALOG_CTE + """
 SELECT p.payload_id, CAST(count(c.pos) AS INTEGER) AS n_symbols,
        coalesce(list(c.symbol ORDER BY c.pos) FILTER (WHERE c.pos <= 10), []) AS first_ten
 FROM exchange_payloads p LEFT JOIN catalog c ON c.payload_id = p.payload_id
 GROUP BY p.payload_id
 """
 
-SYMBOL_CATALOG_LATEST_SQL = _CATALOG_CTE + """
+SYMBOL_CATALOG_LATEST_SQL = CATALOG_CTE + """
 , chosen AS (SELECT payload_id FROM sets ORDER BY fetched_at DESC, payload_id DESC LIMIT 1)
 SELECT symbol, CAST(min(pos) AS INTEGER) AS pos, payload_id FROM catalog
 WHERE payload_id = (SELECT payload_id FROM chosen) AND symbol IS NOT NULL
 GROUP BY symbol, payload_id
 """
 
-SYMBOL_CATALOG_CHANGES_SQL = _CATALOG_CTE + """
+SYMBOL_CATALOG_CHANGES_SQL = CATALOG_CTE + """
 , o AS (SELECT payload_id, s, lag(payload_id) OVER (ORDER BY fetched_at, payload_id) AS prev FROM sets),
 pairs AS (SELECT o.payload_id, o.prev AS previous_payload_id, o.s, coalesce(q.s, []) AS ps
           FROM o LEFT JOIN sets q ON q.payload_id = o.prev)

@@ -7,7 +7,7 @@ own names; timestamps are returned as UTC wall-clock values.
 
 from __future__ import annotations
 
-from murmur.operators import feed, market_mood, ops_metrics, posts, prices, symbols, training_logs
+from murmur.operators import feed, listed_prices, market_mood, ops_metrics, posts, prices, symbols, training_logs
 
 ORACLE_SQL: dict[str, str] = {
     "ops_counters": ops_metrics.OPS_COUNTERS_SQL,
@@ -23,6 +23,8 @@ ORACLE_SQL: dict[str, str] = {
     "price_ticks_clean": prices.PRICE_TICKS_CLEAN_SQL,
     "latest_price_per_coin": prices.LATEST_PRICE_PER_COIN_SQL,
     "price_sentiment_hourly": market_mood.PRICE_SENTIMENT_HOURLY_SQL,
+    "word_market_reaction": market_mood.WORD_REACTIONS_SQL,
+    "listed_coin_prices": listed_prices.LISTED_COIN_PRICES_SQL,
     "price_tick_rejections": prices.PRICE_TICK_REJECTIONS_SQL,
     "label_fetched_posts": posts.LABEL_FETCHED_POSTS_SQL,
     "post_created_at": posts.POST_CREATED_AT_SQL,

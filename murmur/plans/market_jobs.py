@@ -20,8 +20,8 @@ from murmur.forecast.sequences import (
     validate_training_data,
 )
 from murmur.forecast.train import TrainConfig, train
-from murmur.operators import prices, symbols
-from murmur.operators.market_mood import hourly_prices_and_mood
+from murmur.operators import listed_prices, prices, symbols
+from murmur.operators.market_mood import hourly_prices_and_mood, word_reactions
 from murmur.session import fresh_dir, use_utc
 from murmur.sinks.topics import TopicConnector, Topics, price_update_message, publish_by_key
 from murmur.sources.tables import EXCHANGE_PAYLOADS, FEED_MESSAGES, PRICE_TICKS, read_table
@@ -57,6 +57,16 @@ def price_sentiment_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_prices_and_mood(_ticks(spark, tables_dir), read_table(spark, tables_dir, FEED_MESSAGES))
 
 
+def word_market_reaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every word in posts, how the market moved in the hour after they were written."""
+    return word_reactions(_ticks(spark, tables_dir), read_table(spark, tables_dir, FEED_MESSAGES))
+
+
+def listed_coin_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listed coin's latest price when each exchange catalogue was fetched, and its age."""
+    return listed_prices.listed_coin_prices(_payloads(spark, tables_dir), _ticks(spark, tables_dir))
+
+
 def price_updates_publish(spark: SparkSession, tables_dir: str, key: str = "main") -> DataFrame:
     """Publish each tick as a price-update message to the topic of ``key``; read it back."""
     topic = Topics().resolve(key)

@@ -10,6 +10,8 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 
+from murmur.operators.listed_prices import listed_coin_prices
+from murmur.operators.market_mood import word_reactions
 from murmur.plans import feed_jobs, market_jobs, ops_jobs, post_jobs
 
 UTC = dt.timezone.utc
@@ -145,3 +147,62 @@ def test_topic_snapshot_first_hundred(spark, tables):
     rows = feed_jobs.topic_snapshot(spark, tables).collect()
     got = collections.Counter((r.position, r.field, None if r.value_json is None else json.dumps(json.loads(r.value_json), sort_keys=True)) for r in rows)
     assert got == want
+
+
+def test_listed_coin_prices_take_the_latest_tick_up_to_the_fetch(spark):
+    """A tick at the very time of the fetch counts, a later one never; copies and unlisted coins change nothing."""
+    def at(*clock):
+        return dt.datetime(2026, 2, 1, *clock, tzinfo=UTC)
+
+    def catalogue(*entries):
+        return json.dumps({"symbols": [{"symbol": s, "baseAsset": b} for s, b in entries]})
+
+    payloads = [
+        (1, at(10, 0, 30), 200, catalogue(("AX", " a "), ("AY", "A"), ("AY", "A"), ("BX", "B"), ("N", None), ("M", 5), (None, "C"))),
+        (2, at(10, 0, 40), 200, catalogue(("AX", "A"))),
+        (3, at(11), 200, catalogue(("AX", "A"))),
+        (4, at(11), 503, catalogue(("AX", "A"))),
+        (5, at(11), 200, '{"symbols": [{"baseAsset": "A"}]}'),
+    ]
+    ticks = [
+        (1, at(9, 59, 59), "1"), (2, at(10, 0, 30), "2"), (3, at(10, 0, 30), "3"), (3, at(10, 0, 30), "3"),
+        (4, at(10, 0, 30, 1), "4"), (5, at(10, 0, 50), "5"), (6, at(11, 0, 0, 1), "6"), (7, at(10, 59), "none"),
+    ]
+    ticks = [(i, "price_update", "a", price, ts) for i, ts, price in ticks] + [(8, "price_update", "D", "8", at(1))]
+    got = listed_coin_prices(
+        spark.createDataFrame(payloads, "payload_id long, fetched_at timestamp, http_status int, body string"),
+        spark.createDataFrame(ticks, "tick_id long, event string, coin string, price string, ts timestamp"),
+    )
+    assert {tuple(r)[:5] + (r.age_seconds,) for r in got.collect()} == {
+        (1, "A", 2, 3, 3.0, 0.0),
+        (1, "B", 1, None, None, None),
+        (1, "C", 0, None, None, None),
+        (2, "A", 1, 4, 4.0, 9.999999),
+        (3, "A", 1, 5, 5.0, 3550.0),
+    }
+
+
+def test_word_reactions_count_each_post_once(spark):
+    """Made-up posts: words in any case and repeated, an edited post, and hours without a later price."""
+    def post(ident, clock, body):
+        return json.dumps({"id": ident, "timestamp": f"2026-02-01 {clock}", "body": body}).encode()
+
+    values = [
+        post("1", "10:05:00", "Moon moon, MOON!"), post("2", "11:59:59", "moon x2"), post("3", "13:00:00", "moon late"),
+        post("4", "10:10:00", "gone"), post("4", "10:10:00", "edited Moon"), post("5", "10:10:00", None), b"junk",
+    ]
+    start = dt.datetime(2026, 2, 1, 12, tzinfo=UTC)
+    feed = [(v, start + dt.timedelta(seconds=i), 0, i) for i, v in enumerate(values)]
+    hours = {"A": {10: 1.0, 11: 2.0, 12: 2.0}, "B": {10: 1.0, 11: 1.0, 13: 9.0}}
+    ticks = [(c, h, p) for c, prices in hours.items() for h, p in prices.items()]
+    ticks = [(i, "price_update", c, str(p), dt.datetime(2026, 2, 1, h, 30, tzinfo=UTC)) for i, (c, h, p) in enumerate(ticks)]
+    got = word_reactions(
+        spark.createDataFrame(ticks, "tick_id long, event string, coin string, price string, ts timestamp"),
+        spark.createDataFrame(feed, "value binary, kafka_ts timestamp, kafka_partition int, kafka_offset long"),
+    )
+    up = 50 * math.log(2)
+    want = {"moon": (3, 2, up * 2 / 3), "edited": (1, 1, up), "x2": (1, 1, 0.0)}
+    rows = {r.word: (r.posts, r.hours, r.mean_move) for r in got.collect()}
+    assert rows.keys() == want.keys()
+    for word, (posts, in_hours, move) in want.items():
+        assert rows[word][:2] == (posts, in_hours) and math.isclose(rows[word][2], move, abs_tol=1e-12)
