@@ -18,8 +18,8 @@ number of different words before it:
    over all buckets;
 3. buckets of words seat the customers and tell those and the tables of each restaurant they use;
 4. these are summed over all buckets, by restaurant, and sent back;
-5. after some rounds of this, the probabilities return by way of the pairs' buckets to the
-   blocks, which add them up by document.
+5. after some rounds of this, the probabilities return by way of the pairs' buckets to where
+   it is kept which documents of a block use them, and are added up by document.
 
 Words are told apart by 64-bit hashes, and as contexts by 36 bits and their last two
 characters. A null text is empty and consists of an end token; repeated rows count as often
@@ -35,10 +35,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from murmur.llm.common import documents, row_folds, send_small_batches
 from murmur.session import ship_package
@@ -73,14 +73,22 @@ BLOCKS = f"block string, bucket int, {PAIRS}, uses binary, docs binary, doc_ids
 COUNTS = f"part int, bucket int, {PAIRS}"
 SHARES = "part int, bucket int, names binary, customers binary, tables binary"
 CHANCES = "part int, bucket int, seen binary, scores binary, tokens long, types long"
-ANSWERS = "block string, bucket int, seen binary, scores binary, tokens long, types long, uses binary, docs binary, doc_ids array<long>"
+ANSWERS = "home int, block string, bucket int, seen binary, scores binary, tokens long, types long"
+NO_ANSWERS = pa.schema(
+    [("home", pa.int32()), ("block", pa.string()), ("bucket", pa.int32()), ("seen", pa.binary()), ("scores", pa.binary()), ("tokens", pa.int64()), ("types", pa.int64())]
+).empty_table()
+SCORES = pa.schema([(name, pa.int64()) for name in ("doc_id", "n_tokens", "n_known", "train_tokens")] + [(name, pa.float64()) for name in ("base_score", "score")])
+#: Scores of pairs travel as whole numbers of this part of a power of ten.
+SCORE_STEP = 0.001
 
 
-def _describe(word: str) -> tuple[int, int]:
-    """A word's hash, and the context that it is for the next word."""
-    last, before = ord(word[-1]), ord(word[-2]) if len(word) > 1 else 0
-    known = xxh64_intdigest(word)
-    return known | 2, (last % LETTERS * LETTERS + before % LETTERS) << HASH_BITS | known >> (64 - HASH_BITS)
+def _describe(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's hash, and the context that it is for the next word."""
+    hashes = hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
+    ends = pc.utf8_slice_codeunits(words, -2).dictionary_encode()
+    classes = [ord(end[-1]) % LETTERS * LETTERS + (ord(end[-2]) % LETTERS if len(end) > 1 else 0) for end in ends.dictionary.to_pylist()]
+    letters = np.array(classes, np.uint64)[ends.indices.to_numpy()]
+    return hashes | np.uint64(2), letters << np.uint64(HASH_BITS) | hashes >> np.uint64(64 - HASH_BITS)
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -115,6 +123,11 @@ def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
 
 
+def _home(block: str, buckets: int) -> int:
+    """The bucket, below zero, that holds which documents use a block's pairs."""
+    return -1 - zlib.crc32(block.encode()) % buckets
+
+
 def _pack_pairs(edges: np.ndarray, words: np.ndarray, contexts: np.ndarray, customers: np.ndarray) -> dict[str, list]:
     """Pairs as one row per part between ``edges``; a word's pairs are neighbours and share its hash."""
     out = {name: [] for name in ("words", "repeats", "contexts", "customers")}
@@ -133,7 +146,7 @@ def _block(batch: pa.RecordBatch, buckets: int, name: str) -> pa.RecordBatch:
     real = pc.not_equal(flat, "").to_numpy(zero_copy_only=False)
     owner = np.repeat(np.arange(len(split)), np.diff(split.offsets.to_numpy()))[real]
     coded = flat.filter(pa.array(real)).dictionary_encode()
-    known = np.array([*map(_describe, coded.dictionary.to_pylist()), (END_WORD, START_CONTEXT)], np.uint64)
+    known = np.column_stack([np.append(x, np.uint64(end)) for x, end in zip(_describe(coded.dictionary), (END_WORD, START_CONTEXT), strict=True)])
     # Every document's words and then its end, which is also what comes before the next one.
     sizes = np.bincount(owner, minlength=len(split)) + 1
     end = len(known) - 1
@@ -160,7 +173,7 @@ def _block(batch: pa.RecordBatch, buckets: int, name: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(
         {
             "block": [name] * (edges.size + 1),
-            "bucket": pa.array([*bucket[edges].tolist(), -1 - zlib.crc32(name.encode()) % buckets], pa.int32()),
+            "bucket": pa.array([*bucket[edges].tolist(), _home(name, buckets)], pa.int32()),
             **{column: pa.array([*values, None], pa.binary()) for column, values in packed.items()},
             "uses": pa.array([*none, _pack(_lengths(starts, pairs.size))], pa.binary()),
             "docs": pa.array([*none, _pack(docs)], pa.binary()),
@@ -200,7 +213,8 @@ def _add_up_pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     """Word, context and customers of each different pair, by word; and which of them each pair of ``rows`` is."""
     words = np.repeat(_joined(rows, "words", np.uint64), _joined(rows, "repeats", np.uint32))
     contexts, customers = _joined(rows, "contexts", np.uint64), _joined(rows, "customers", np.int64)
-    order = np.lexsort((contexts, words))
+    order = np.argsort(contexts)
+    order = order[np.argsort(words[order], kind="stable")]
     words, contexts = words[order], contexts[order]
     new = _firsts(words, contexts)
     at = np.empty(order.size, np.int64)
@@ -209,10 +223,15 @@ def _add_up_pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return words, contexts, np.bincount(at, weights=customers, minlength=words.size).astype(np.int64), at
 
 
+def _by_part(parts: np.ndarray, buckets: int) -> np.ndarray:
+    """The order of rows by part, keeping that within each; short integers are sorted fastest."""
+    return np.argsort(parts.astype(np.min_scalar_type(buckets)), kind="stable")
+
+
 def _by_word_bucket(words: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order of pairs by their words' buckets, where each bucket starts there, and its number."""
     bucket = _bucket(words, buckets)
-    order = np.argsort(bucket, kind="stable")
+    order = _by_part(bucket, buckets)
     edges = np.flatnonzero(_firsts(bucket[order]))
     return order, edges, bucket[order][edges]
 
@@ -239,7 +258,7 @@ class Restaurants:
         self.of_word = np.bincount(self.word, weights=self.customers, minlength=words.size).astype(np.int64)
         # The last name stands for the whole corpus: its tokens and its known words.
         found, at = np.unique(np.concatenate([*names, [4 * LEVEL]]), return_inverse=True)
-        order = np.argsort(found % buckets, kind="stable")
+        order = _by_part(found % buckets, buckets)
         place = np.empty(order.size, np.int64)
         place[order] = np.arange(order.size)
         self.names, self.parts = found[order], found[order] % buckets
@@ -360,27 +379,24 @@ def score_documents(docs: DataFrame, model: Model = Model()) -> DataFrame:
         ends = np.cumsum([x.size for x in _split(rows, "contexts", np.uint64)])[:-1]
         seen, scores = (
             pa.array([_pack(x) for x in np.split(values[part.dish], ends)], pa.binary())
-            for values in (part.of_word[part.word], np.log10(mean).astype(np.float32))
+            for values in (part.of_word[part.word], np.rint(np.log10(mean) / SCORE_STEP).astype(np.int16))
         )
         tokens, types = (np.full(rows.num_rows, x) for x in sums[:, part.corpus[0]])
         return pa.table({"part": rows["part"], "bucket": rows["bucket"], "seen": seen, "scores": scores, "tokens": tokens, "types": types})
 
     def answer(key: tuple[pa.Scalar, ...], rows: pa.Table, found: pa.Table) -> pa.Table:
-        """Each block's pairs with what was found out about them."""
-        size, sent = rows.num_rows, ("block", "bucket", "uses", "docs", "doc_ids")
+        """Each block's pairs with what was found out about them, for the block's home."""
         if key[0].as_py() < 0:
-            nothing = {"seen": pa.binary(), "scores": pa.binary(), "tokens": pa.int64(), "types": pa.int64()}
-            values = {name: pa.nulls(size, kind) for name, kind in nothing.items()}
-        else:
-            words, _, _, at = _add_up_pairs(rows)
-            order, _, _ = _by_word_bucket(words, buckets)
-            found, ends = found.sort_by("bucket"), np.cumsum([x.size for x in _split(rows, "contexts", np.uint64)])[:-1]
-            values = {name: pa.array([found[name][0].as_py()] * size, pa.int64()) for name in ("tokens", "types")}
-            for name, kind in (("seen", np.int64), ("scores", np.float32)):
-                of_pair = np.empty(words.size, kind)
-                of_pair[order] = _joined(found, name, kind)
-                values[name] = pa.array([_pack(x) for x in np.split(of_pair[at], ends)], pa.binary())
-        return pa.table({**{name: rows[name] for name in sent}, **values}).select([field.split()[0] for field in ANSWERS.split(", ")])
+            return NO_ANSWERS
+        words, _, _, at = _add_up_pairs(rows)
+        order, _, _ = _by_word_bucket(words, buckets)
+        found, ends = found.sort_by("bucket"), np.cumsum([x.size for x in _split(rows, "contexts", np.uint64)])[:-1]
+        values = {"home": pa.array([_home(name.as_py(), buckets) for name in rows["block"]], pa.int32()), "block": rows["block"], "bucket": rows["bucket"]}
+        for name, kind in (("seen", np.int64), ("scores", np.int16)):
+            of_pair = np.empty(words.size, kind)
+            of_pair[order] = _joined(found, name, kind)
+            values[name] = pa.array([_pack(x) for x in np.split(of_pair[at], ends)], pa.binary())
+        return pa.table(values | {name: pa.array([found[name][0].as_py()] * rows.num_rows, pa.int64()) for name in ("tokens", "types")})
 
     def summed(shares: DataFrame):
         return shares.groupBy("part").applyInArrow(_sum_shares, "part int, bucket int, customers binary, tables binary").groupBy("bucket")
@@ -391,28 +407,31 @@ def score_documents(docs: DataFrame, model: Model = Model()) -> DataFrame:
     found = counted.cogroup(totals).applyInArrow(chances, CHANCES)
     answers = made.cogroup(found.groupBy("part")).applyInArrow(answer, ANSWERS)
 
-    def add_up(rows: pa.Table) -> pa.Table:
-        listed = pc.is_valid(rows["doc_ids"])
-        block, found = rows.filter(listed), rows.filter(pc.invert(listed)).sort_by("bucket")
-        doc_ids, uses, docs = block["doc_ids"][0].values, _joined(block, "uses", np.uint32), _joined(block, "docs", np.uint32)
+    def add_up(block: dict, found: pa.Table) -> pa.Table:
+        """The scores of one block's documents."""
+        found, size = found.sort_by("bucket"), len(block["doc_ids"])
+        uses, docs = _unpack(block["uses"], np.uint32), _unpack(block["docs"], np.uint32)
         seen, tokens, types = _joined(found, "seen", np.int64), found["tokens"][0].as_py(), found["types"][0].as_py()
 
         def total(of_pair: np.ndarray) -> np.ndarray:
-            return np.bincount(docs, weights=np.repeat(of_pair, uses), minlength=len(doc_ids))
-
-        return pa.table(
-            {
-                "doc_id": doc_ids,
-                "n_tokens": np.bincount(docs, minlength=len(doc_ids)),
-                "n_known": total(seen > 0).astype(np.int64),
-                "train_tokens": np.full(len(doc_ids), tokens),
-                "base_score": total(np.log10((seen + 1) / (tokens + types + 1))),
-                "score": total(_joined(found, "scores", np.float32)),
-            }
+            return np.bincount(docs, weights=np.repeat(of_pair, uses), minlength=size)
+
+        values = (
+            block["doc_ids"],
+            np.bincount(docs, minlength=size),
+            total(seen > 0).astype(np.int64),
+            np.full(size, tokens),
+            total(np.log10((seen + 1) / (tokens + types + 1))),
+            total(_joined(found, "scores", np.int16)) * SCORE_STEP,
         )
+        return pa.table([pa.array(x, field.type) for x, field in zip(values, SCORES, strict=True)], schema=SCORES)
+
+    def add_up_all(key: tuple[pa.Scalar, ...], rows: pa.Table, found: pa.Table) -> pa.Table:
+        blocks = rows.select(["block", "uses", "docs", "doc_ids"]).to_pylist() if key[0].as_py() < 0 else []
+        return pa.concat_tables([SCORES.empty_table(), *(add_up(b, found.filter(pc.equal(found["block"], b["block"]))) for b in blocks)])
 
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return answers.groupBy("block").applyInArrow(add_up, schema)
+    return made.cogroup(answers.groupBy("home")).applyInArrow(add_up_all, schema)
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
