@@ -86,11 +86,13 @@ LOG_SCHEMA = "epoch INT, loss DOUBLE, mae DOUBLE, val_loss DOUBLE, val_mae DOUBL
 def write_training_logs(history: DataFrame, path: str) -> None:
     """Write one CSV log per run under ``path/run_id=<id>/``, header first, epochs ascending.
 
-    Each run's rows are sent to one task, so each run folder holds one file.
+    Each run's rows are sent to one task, so each run folder holds one file. The number of
+    tasks is given, as by volume Spark would have very few of them create all the files.
     """
     e = latest_epochs(history)
+    tasks = 2 * history.sparkSession.sparkContext.defaultParallelism
     (
-        e.repartition("run_id")
+        e.repartition(tasks, "run_id")
         .sortWithinPartitions("run_id", "epoch")
         .select("run_id", *LOG_HEADER)
         .write.mode("errorifexists")

@@ -10,7 +10,7 @@ from murmur.operators.handlers import apply_handler, require_post_id
 from murmur.operators.ordering import global_positions, running_total, stretch
 from murmur.operators.posts import newest_posts, sentiment_trend
 from murmur.operators.symbols import symbol_catalog, symbol_preview
-from murmur.operators.training_logs import best_checkpoint, early_stopping
+from murmur.operators.training_logs import best_checkpoint, early_stopping, read_training_logs, write_training_logs
 from murmur.streaming.budget import budget_admissions
 
 
@@ -157,3 +157,15 @@ def test_delivery_audit_shows_lost_doubled_and_altered_messages(spark):
     assert audit(["x", "x", "y"], ["x", "y", "y"]) == (3, 3, 1, 1)
     assert audit(["x", ""], ["X", None]) == (2, 2, 2, 2)
     assert audit([], []) == (0, 0, 0, 0)
+
+
+def test_many_short_training_logs_are_written_by_several_tasks(spark, scratch):
+    history = spark.range(200).selectExpr(
+        "id DIV 2 AS run_id", "CAST(id % 2 AS INT) AS epoch", "0.5D AS loss", "0.5D AS mae", "1D AS val_loss", "1D AS val_mae",
+        "timestamp_seconds(id) AS logged_at",
+    )
+    write_training_logs(history, scratch)
+    logs = read_training_logs(spark, scratch)
+    assert logs.count() == 200
+    files = [f.rsplit("/", 1)[1] for f in logs.inputFiles()]
+    assert len(files) == 100 and len({f[:10] for f in files}) > 1
