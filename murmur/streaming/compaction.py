@@ -30,9 +30,9 @@ VERSION_SCHEMA = "file string, day date, records long, bytes long, current boole
 DEFAULT_TARGET = 128 << 20
 
 
-def _file_name() -> Column:
-    """The file a row was read from, as a URL."""
-    return F.regexp_replace("_metadata.file_path", "^file:/+", "file:/")
+def _url(path: str) -> Column:
+    """A file's path as the URL that lists of files hold."""
+    return F.regexp_replace(path, "^file:/+", "file:/")
 
 
 def _written_files(spark: SparkSession, path: str) -> set[str]:
@@ -47,15 +47,27 @@ def _read_files(spark: SparkSession, names: list[str]) -> DataFrame:
     return spark.read.schema(POST_SCHEMA).options(**ARCHIVE_OPTIONS, recursiveFileLookup="true").json([unquote(n) for n in names])
 
 
+def _lines(spark: SparkSession, names: list[str]) -> DataFrame:
+    """The records of some files as they are written, one JSON object a line."""
+    # Every file is looked up, by default in a task of its own.
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(before), 4 * spark.sparkContext.defaultParallelism)))
+    try:
+        lines = spark.read.option("recursiveFileLookup", "true").text([unquote(n) for n in names])
+    finally:
+        spark.conf.set(setting, before)
+    return lines.where("value <> ''")
+
+
 def _described(spark: SparkSession, names: list[str]) -> DataFrame:
-    """Day, records and bytes of each file that holds records."""
+    """Day, records and bytes of each file that holds records. The day is that of its folder."""
     if not names:
         return spark.createDataFrame([], VERSION_SCHEMA)
-    rows = _read_files(spark, names).select(
-        F.to_date("timestamp").alias("day"), _file_name().alias("file"), F.col("_metadata.file_size").alias("bytes")
-    )
-    sizes = rows.groupBy("file", "day", "bytes").agg(F.count(F.lit(1)).alias("records"))
-    return sizes.select("file", "day", "records", "bytes", F.lit(True).alias("current"))
+    found = _lines(spark, names).select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes"))
+    sizes = found.groupBy("path", "bytes").agg(F.count(F.lit(1)).alias("records"))
+    day = F.regexp_extract("path", "^.*/day=([^/]+)/", 1).try_cast("date")
+    return sizes.select(_url("path").alias("file"), day.alias("day"), "records", "bytes", F.lit(True).alias("current"))
 
 
 def latest_version(spark: SparkSession, path: str) -> tuple[int, DataFrame]:
@@ -100,14 +112,14 @@ def compact_archive(spark: SparkSession, path: str, target_bytes: int = DEFAULT_
     earlier = F.sum("bytes").over(day.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
     parts = F.greatest(F.lit(1), F.floor(F.col("total") / target_bytes))
     part = F.floor(F.coalesce(earlier, F.lit(0)) * parts / F.col("total"))
-    plan = small.select("file", part.alias("part"))
+    plan = small.select("file", "day", part.alias("part"))
 
     names = [r.file for r in plan.select("file").collect()]
     after = before
     if names:
-        rows = _read_files(spark, names).select("*", F.to_date("timestamp").alias("day"), _file_name().alias("file"))
-        whole = rows.join(plan, "file").drop("file").repartition("day", "part")
-        whole.write.partitionBy("day", "part").options(**ARCHIVE_OPTIONS).json(f"{folder}/files")
+        # Lines are copied as they are, so no record changes.
+        whole = _lines(spark, names).select("value", _url("_metadata.file_path").alias("file")).join(plan, "file").drop("file")
+        whole.repartition("day", "part").write.partitionBy("day", "part").text(f"{folder}/files")
         made = _described(spark, sorted(_written_files(spark, f"{folder}/files")))
         gone = plan.select("file", F.lit(True).alias("gone"))
         kept = before.join(gone, "file", "left").withColumn("current", F.col("current") & F.col("gone").isNull()).drop("gone")

@@ -182,6 +182,21 @@ def test_compaction_keeps_every_record_once(spark, scratch, monkeypatch):
     assert later["2026-02-01"] == (5, 2, 1) and later["2026-02-03"] == (2, 2, 1) and len(posts()) == len(before) + 2
 
 
+def test_compaction_copies_lines_without_parsing_them(spark, scratch, monkeypatch):
+    from murmur.streaming import compaction
+
+    path = _archive(spark, scratch, [[1, 2, 0], [1, 2, 2], [0]])
+
+    def lines(names):
+        return sorted(r.value for r in spark.read.option("recursiveFileLookup", "true").text(names).collect())
+
+    before = lines(sorted(compaction._written_files(spark, path)))
+    with monkeypatch.context() as m:
+        m.setattr(compaction, "_read_files", lambda *_: pytest.fail("parsed the archive"))
+        compaction.compact_archive(spark, path)
+    assert lines([r.file for r in compaction.latest_version(spark, path)[1].where("current").collect()]) == before
+
+
 def test_compaction_fills_files_to_the_target(spark, scratch):
     from murmur.streaming import compaction
 
