@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 from murmur.operators.handlers import apply_handler, require_post_id
 from murmur.operators.ordering import global_positions, running_total, stretch
 from murmur.operators.posts import newest_posts, sentiment_trend
+from murmur.operators.prices import valid_ticks
 from murmur.operators.symbols import symbol_catalog, symbol_preview
 from murmur.operators.training_logs import best_checkpoint, early_stopping, read_training_logs, write_training_logs
 from murmur.streaming.budget import budget_admissions
 
+NOON = dt.datetime(2026, 2, 1, 12)
+TICKS = "tick_id BIGINT, event STRING, coin STRING, price STRING, ts TIMESTAMP"
+
 
 def test_global_positions_match_a_sort(spark):
     rng = random.Random(3)
@@ -169,3 +173,11 @@ def test_many_short_training_logs_are_written_by_several_tasks(spark, scratch):
     assert logs.count() == 200
     files = [f.rsplit("/", 1)[1] for f in logs.inputFiles()]
     assert len(files) == 100 and len({f[:10] for f in files}) > 1
+
+
+def test_a_price_is_parsed_once_however_often_it_is_checked(spark, capsys):
+    ticks = spark.createDataFrame([(1, "price_update", "abc", "1,024.5", NOON), (2, "price_update", "abc", "-1", NOON)], TICKS)
+    kept = valid_ticks(ticks)
+    kept.explain()
+    assert capsys.readouterr().out.count("RLIKE") == 1
+    assert [(r.tick_id, r.coin, r.price) for r in kept.collect()] == [(1, "ABC", 1024.5)]
